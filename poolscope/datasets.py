@@ -12,7 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poolscope.plans import compute, storage
+from poolscope.plans import capacity, chargeback, compute, inventory, storage, tags, topology
 from poolscope.sources.tables import Tables
 
 # Run date stamped on the report and storage map when none is given.
@@ -100,3 +100,228 @@ def vm_storage_unmatched(spark: SparkSession, root: str) -> DataFrame:
 def excluded_storage_capacity(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return storage.excluded_storage_capacity(t.chargeback_fact, t.storage_dim, t.date_dim)
+
+
+# Inventory hygiene
+
+
+def hosts_in_several_vcenters(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.hosts_in_several_vcenters(Tables(spark, root).host_hw)
+
+
+def busiest_hosts(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    t = Tables(spark, root)
+    return inventory.busiest_hosts(t.host_hw, t.vm_inventory, k)
+
+
+def cluster_vm_density(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return inventory.cluster_vm_density(t.host_hw, t.vm_inventory)
+
+
+def memory_per_vm(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return inventory.memory_per_vm(t.host_hw, t.vm_inventory)
+
+
+def vm_moves(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.vm_moves(Tables(spark, root).vm_cluster)
+
+
+def placement_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return inventory.placement_mismatch(t.vm_inventory, t.vm_cluster)
+
+
+def stale_inventory_rows(spark: SparkSession, root: str, max_age_hours: float = 24.0) -> DataFrame:
+    t = Tables(spark, root)
+    return inventory.stale_inventory_rows(t.vm_inventory, t.host_hw, max_age_hours)
+
+
+def duplicate_vm_uuids(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.duplicate_vm_uuids(Tables(spark, root).vm_inventory)
+
+
+def hardware_census(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.hardware_census(Tables(spark, root).host_hw)
+
+
+def host_name_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return inventory.host_name_reconcile(t.host_hw, t.host_dim)
+
+
+def idle_hosts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return inventory.idle_hosts(t.host_hw, t.vm_inventory)
+
+
+def orphan_vms(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return inventory.orphan_vms(t.host_hw, t.vm_inventory)
+
+
+def mixed_hardware_clusters(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return inventory.mixed_hardware_clusters(t.host_hw, t.vm_inventory)
+
+
+def cross_vcenter_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.cross_vcenter_clusters(Tables(spark, root).host_hw)
+
+
+def approx_vms_per_cluster(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return inventory.approx_vms_per_cluster(t.host_hw, t.vm_inventory)
+
+
+# Tags
+
+
+def tag_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return tags.tag_conflicts(Tables(spark, root).tag_assignment)
+
+
+def clusters_without_fault_zone(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return tags.clusters_without_fault_zone(t.host_hw, t.tag_assignment)
+
+
+def fault_zone_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return tags.fault_zone_coverage(Tables(spark, root).tag_assignment)
+
+
+def host_fault_zone_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return tags.host_fault_zone_mismatch(t.host_hw, t.tag_assignment)
+
+
+def tag_orphans(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return tags.tag_orphans(t.tag_assignment, t.host_hw, t.vm_inventory)
+
+
+def vm_os_mix(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return tags.vm_os_mix(t.host_hw, t.vm_inventory, t.tag_assignment)
+
+
+# Capacity feed
+
+
+def site_headroom(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return capacity.site_headroom(t.host_hw, t.vm_inventory, t.capacity_feed)
+
+
+def feed_only_clusters(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return capacity.feed_only_clusters(t.capacity_feed, t.host_hw)
+
+
+def inventory_only_clusters(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return capacity.inventory_only_clusters(t.capacity_feed, t.host_hw)
+
+
+def capacity_export_changes(spark: SparkSession, root: str) -> DataFrame:
+    return capacity.capacity_export_changes(Tables(spark, root).capacity_feed)
+
+
+def clusters_missing_from_latest_export(spark: SparkSession, root: str) -> DataFrame:
+    return capacity.clusters_missing_from_latest_export(Tables(spark, root).capacity_feed)
+
+
+def capacity_trend(spark: SparkSession, root: str) -> DataFrame:
+    return capacity.capacity_trend(Tables(spark, root).capacity_feed)
+
+
+def vcpu_density_by_site(spark: SparkSession, root: str) -> DataFrame:
+    return capacity.vcpu_density_by_site(Tables(spark, root).capacity_feed)
+
+
+def memory_exhaustion_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return capacity.memory_exhaustion_forecast(Tables(spark, root).capacity_feed)
+
+
+# Chargeback
+
+
+def array_utilisation_latest(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return chargeback.array_utilisation_latest(t.chargeback_fact, t.storage_dim, t.date_dim)
+
+
+def storage_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return chargeback.storage_daily_trend(t.chargeback_fact, t.storage_dim, t.date_dim)
+
+
+def array_growth_30d(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    t = Tables(spark, root)
+    return chargeback.array_growth(t.chargeback_fact, t.storage_dim, t.date_dim, days)
+
+
+def late_chargeback_rows(spark: SparkSession, root: str, max_delay_hours: float = 48.0) -> DataFrame:
+    t = Tables(spark, root)
+    return chargeback.late_chargeback_rows(t.chargeback_fact, t.date_dim, max_delay_hours)
+
+
+def chargeback_orphans(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return chargeback.chargeback_orphans(t.chargeback_fact, t.host_dim, t.storage_dim, t.date_dim)
+
+
+def storage_hosts_not_in_inventory(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return chargeback.storage_hosts_not_in_inventory(t.host_hw, t.chargeback_fact, t.host_dim,
+                                                     t.date_dim)
+
+
+def hosts_without_storage(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return chargeback.hosts_without_storage(t.host_hw, t.vm_inventory, t.chargeback_fact,
+                                            t.host_dim, t.storage_dim, t.date_dim)
+
+
+def approx_hosts_per_array(spark: SparkSession, root: str) -> DataFrame:
+    return chargeback.approx_hosts_per_array(Tables(spark, root).chargeback_fact)
+
+
+def approx_used_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return chargeback.approx_used_percentiles(t.chargeback_fact, t.date_dim)
+
+
+def sampled_tier_usage(spark: SparkSession, root: str, fraction: float = 0.01) -> DataFrame:
+    t = Tables(spark, root)
+    return chargeback.sampled_tier_usage(t.chargeback_fact, t.storage_dim, t.date_dim, fraction)
+
+
+def storage_used_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return chargeback.storage_used_forecast(t.chargeback_fact, t.storage_dim, t.date_dim)
+
+
+def chargeback_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return chargeback.chargeback_anomalies(t.chargeback_fact, t.storage_dim, t.date_dim)
+
+
+# Cluster-to-array topology
+
+
+def array_cluster_fanout(spark: SparkSession, root: str) -> DataFrame:
+    return topology.array_cluster_fanout(cluster_storage(spark, root))
+
+
+def shared_storage_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return topology.shared_storage_clusters(cluster_storage(spark, root))
+
+
+def storage_domains(spark: SparkSession, root: str) -> DataFrame:
+    return topology.storage_domains(cluster_storage(spark, root))
+
+
+def tier_capacity_by_site(spark: SparkSession, root: str) -> DataFrame:
+    return topology.tier_capacity_by_site(storage_by_tier(spark, root))

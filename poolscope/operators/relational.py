@@ -101,10 +101,30 @@ def count_distinct_ci(col: str) -> Column:
     return F.count_distinct(F.lower(F.col(col)))
 
 
-def newest_rows(df: DataFrame, ts: str) -> DataFrame:
-    """Rows whose ``ts`` equals the table's greatest ``ts``.
+def newest_value(df: DataFrame, ts: str) -> Column:
+    """The table's greatest ``ts`` as a scalar subquery: computed once, then used
+    as a literal, and pushed into the Parquet scan as a filter."""
+    return df.select(F.max(ts)).scalar()
+
 
-    The maximum is a one-row aggregate, so broadcasting it is bounded."""
-    newest = df.agg(F.max(ts).alias("__newest"))
-    return (df.join(F.broadcast(newest), F.col(ts) == F.col("__newest"), "inner")
-            .drop("__newest"))
+def newest_rows(df: DataFrame, ts: str) -> DataFrame:
+    """Rows whose ``ts`` equals the table's greatest ``ts``."""
+    return df.where(F.col(ts) == newest_value(df, ts))
+
+
+def newest_per_key(df: DataFrame, key: Sequence[str], ts: str,
+                   tiebreak: Sequence[Column | str]) -> DataFrame:
+    """One row per ``key``: the row with the greatest ``ts``; among rows sharing
+    it, the smallest ``tiebreak`` tuple in binary order with NULLs first.
+
+    Written as one ``min`` over a struct that leads with the negated
+    timestamp, so the choice combines map-side like any aggregate and a hot
+    key never has to sit in a single window partition."""
+    key = list(key)
+    rest = [c for c in df.columns if c not in key]
+    tb = [_col(c) for c in tiebreak]
+    order = F.struct((-F.unix_micros(F.col(ts))).alias("__neg_ts"),
+                     *[c.alias(f"__tb{i}") for i, c in enumerate(tb)],
+                     F.struct(*rest).alias("__row"))
+    return (df.groupBy(*key).agg(F.min(order).alias("__pick"))
+            .select(*key, "__pick.__row.*"))
