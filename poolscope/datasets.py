@@ -12,12 +12,20 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poolscope.plans import capacity, chargeback, compute, inventory, storage, tags, topology
-from poolscope.sources.tables import Tables
+from poolscope.plans import capacity, chargeback, compute, inventory, jobs, storage, tags, topology
+from poolscope.session import run_folder
+from poolscope.sources.tables import Tables, read_table
+from poolscope.streaming import capacity as capacity_stream
+from poolscope.streaming import chargeback as chargeback_stream
+from poolscope.streaming import tags as tags_stream
 
 # Run date stamped on the report and storage map when none is given.
 DEFAULT_RUN_DATE = _dt.date(2024, 1, 31)
 
+# Run dates of the history datasets when none are given: three runs, the
+# last repeating the first to show that a rerun replaces its date.
+DEFAULT_HISTORY_DATES = (_dt.date(2024, 1, 31), _dt.date(2024, 2, 29), _dt.date(2024, 1, 31))
+
 
 def vm_host_inventory(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
@@ -325,3 +333,108 @@ def storage_domains(spark: SparkSession, root: str) -> DataFrame:
 
 def tier_capacity_by_site(spark: SparkSession, root: str) -> DataFrame:
     return topology.tier_capacity_by_site(storage_by_tier(spark, root))
+
+
+# Jobs with outputs: each run writes into a new folder under the session's
+# checkpoint folder and returns what a reader of its outputs now sees.
+
+
+def compute_report_job(spark: SparkSession, root: str,
+                       as_of: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    t = Tables(spark, root)
+    out = run_folder(spark, "compute_report")
+    return jobs.compute_report_job(spark, t.host_hw, t.vm_inventory, t.capacity_feed,
+                                   t.tag_assignment, as_of, f"{out}/report",
+                                   f"{out}/cluster_tags_tsv")
+
+
+def storage_map_job(spark: SparkSession, root: str,
+                    as_of: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    t = Tables(spark, root)
+    out = run_folder(spark, "storage_map")
+    return jobs.storage_map_job(spark, t.chargeback_fact, t.host_dim, t.storage_dim, t.date_dim,
+                                t.vm_cluster, as_of, f"{out}/cluster_storage_csv",
+                                f"{out}/cluster_storage_table")
+
+
+def storage_table_reload(spark: SparkSession, root: str,
+                         as_of: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Loads an earlier run's map into the table, then replaces it from the
+    staged file of this run's map."""
+    t = Tables(spark, root)
+    out = run_folder(spark, "storage_reload")
+    target = f"{out}/cluster_storage_table"
+    earlier = storage.cluster_storage(t.chargeback_fact, t.host_dim, t.storage_dim, t.date_dim,
+                                      t.vm_cluster, as_of - _dt.timedelta(days=1))
+    jobs.write_delimited(earlier, f"{out}/earlier_csv", "csv", single_file=True)
+    jobs.reload_from_file(spark, f"{out}/earlier_csv", target)
+    rows = storage.cluster_storage(t.chargeback_fact, t.host_dim, t.storage_dim, t.date_dim,
+                                   t.vm_cluster, as_of)
+    jobs.write_delimited(rows, f"{out}/staged_csv", "csv", single_file=True)
+    return jobs.reload_from_file(spark, f"{out}/staged_csv", target)
+
+
+def cluster_report_history(spark: SparkSession, root: str,
+                           run_dates=DEFAULT_HISTORY_DATES) -> DataFrame:
+    t = Tables(spark, root)
+    out = run_folder(spark, "report_history")
+    return jobs.cluster_report_history(spark, t.host_hw, t.vm_inventory, t.capacity_feed,
+                                       t.tag_assignment, run_dates, f"{out}/history",
+                                       f"{out}/staging")
+
+
+def cluster_storage_history(spark: SparkSession, root: str,
+                            run_dates=DEFAULT_HISTORY_DATES) -> DataFrame:
+    t = Tables(spark, root)
+    out = run_folder(spark, "storage_history")
+    return jobs.cluster_storage_history(spark, t.chargeback_fact, t.host_dim, t.storage_dim,
+                                        t.date_dim, t.vm_cluster, run_dates, f"{out}/history",
+                                        f"{out}/staging")
+
+
+def host_hw_current(spark: SparkSession, root: str) -> DataFrame:
+    out = run_folder(spark, "host_hw_current")
+    return jobs.upsert_host_hw(spark, Tables(spark, root).host_hw, f"{out}/current")
+
+
+def vm_inventory_merge(spark: SparkSession, root: str) -> DataFrame:
+    out = run_folder(spark, "vm_inventory_current")
+    return jobs.upsert_vm_inventory(spark, Tables(spark, root).vm_inventory, f"{out}/current",
+                                    f"{out}/rejects", "full-table")
+
+
+def capacity_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
+    out = run_folder(spark, "feed_ingest")
+    return jobs.ingest_capacity_feed(spark, Tables(spark, root).capacity_feed, f"{out}/good",
+                                     f"{out}/quarantine")
+
+
+# Streams over the landed table files.
+
+
+def capacity_feed_incremental(spark: SparkSession, root: str) -> DataFrame:
+    return capacity_stream.capacity_feed_incremental(
+        spark, root, run_folder(spark, "feed_incremental"), glob="capacity_feed.parquet")
+
+
+def capacity_shortfall_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return capacity_stream.capacity_shortfall_alerts(
+        spark, root, run_folder(spark, "shortfall_alerts"), glob="capacity_feed.parquet")
+
+
+def cluster_tags_stream(spark: SparkSession, root: str) -> DataFrame:
+    return tags_stream.cluster_tags_stream(
+        spark, root, run_folder(spark, "tags_stream"), glob="tag_assignment.parquet")
+
+
+def chargeback_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    out = run_folder(spark, "chargeback_ingest")
+    return chargeback_stream.chargeback_stream_ingest(
+        spark, root, f"{out}/table", f"{out}/state", glob="chargeback_fact.parquet")
+
+
+def chargeback_daily_stream_totals(spark: SparkSession, root: str,
+                                   allowed_delay_hours: float = 72.0) -> DataFrame:
+    return chargeback_stream.chargeback_daily_stream_totals(
+        spark, root, read_table(spark, root, "date_dim"), run_folder(spark, "daily_totals"),
+        allowed_delay_hours, glob="chargeback_fact.parquet")
