@@ -71,11 +71,12 @@ def _cluster_storage_schema():
 
 
 def reload_from_file(spark: SparkSession, staged_file: str, target_store: str,
-                     null_tokens=("",)) -> DataFrame:
+                     null_tokens=()) -> DataFrame:
     """Replace the target table's content with a staged comma-separated file.
 
-    Columns match by name; a file whose header names other columns than the
-    table's fails before anything changes, as does any line that does not
+    Columns match by name and an unquoted empty field loads as NULL; a file
+    whose header names other columns than the table's fails before anything
+    changes, as does any line that does not
     load.  The new content becomes visible in one commit."""
     store = VersionedStore(spark, target_store)
     schema = _cluster_storage_schema()

@@ -1,5 +1,8 @@
 """Header-led delimited files: tab-separated by default, comma on request.
 
+An unquoted empty field is a missing value; a quoted empty field is empty
+text.
+
 Reading declares the schema instead of inferring it.  Every field is first
 read as text, so a field equal to one of the null tokens becomes NULL and
 every other field keeps its exact text (blanks and case included) before it
@@ -36,14 +39,15 @@ def separator(fmt: str) -> str:
 def write_delimited(df: DataFrame, path: str, fmt: str = "tsv", single_file: bool = False) -> None:
     """Write ``df`` with a header row, replacing what ``path`` held.
 
-    Empty text and missing values are both written as an empty field, blanks
-    are kept, and quotes are escaped by doubling."""
+    Empty text is written as an empty quoted field (``""``) and a missing
+    value as nothing, so a reader can tell them apart; blanks are kept and
+    quotes are escaped by doubling."""
     sep = separator(fmt)
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite")
      .option("header", True).option("sep", sep)
      .option("quote", '"').option("escape", '"')
-     .option("emptyValue", "").option("nullValue", "")
+     .option("nullValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .csv(path))

@@ -11,9 +11,9 @@ from pyspark.sql import types as T
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files landing in ``folder`` (optionally only
-    file names matching ``glob``), with a declared schema."""
-    reader = spark.readStream.format("parquet").schema(schema)
+    """A stream of the Parquet files landing in ``folder`` or its subfolders
+    (optionally only file names matching ``glob``), with a declared schema."""
+    reader = spark.readStream.format("parquet").schema(schema).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
