@@ -12,7 +12,8 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poolscope.plans import capacity, chargeback, compute, inventory, jobs, storage, tags, topology
+from poolscope.plans import (capacity, chargeback, compliance, compute, inventory, jobs, storage,
+                             tags, topology)
 from poolscope.session import run_folder
 from poolscope.sources.tables import Tables, read_table
 from poolscope.streaming import capacity as capacity_stream
@@ -335,6 +336,14 @@ def tier_capacity_by_site(spark: SparkSession, root: str) -> DataFrame:
     return topology.tier_capacity_by_site(storage_by_tier(spark, root))
 
 
+def placement_compliance_verdict(spark: SparkSession, root: str,
+                                 as_of: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    t = Tables(spark, root)
+    return compliance.placement_compliance_verdict(t.host_hw, t.tag_assignment, t.chargeback_fact,
+                                                   t.host_dim, t.storage_dim, t.date_dim,
+                                                   t.vm_cluster, as_of)
+
+
 # Jobs with outputs: each run writes into a new folder under the session's
 # checkpoint folder and returns what a reader of its outputs now sees.
 
