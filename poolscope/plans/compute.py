@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.functions.names import site_bucket, with_split_name
 from poolscope.functions.units import (bytes_to_unit, extra_hosts, field_ok, format_bytes,
                                        parse_number, stamp_date, unit_exponent)
-from poolscope.operators.relational import (blank_to_null, distinct_keys, drop_all_duplicates,
+from poolscope.operators.relational import (blank_to_null, drop_all_duplicates,
                                             exclude_names, newest_rows, pivot_tags, preview)
 
 # Clusters outside the audit's scope, matched exactly against the base name.
@@ -85,23 +85,41 @@ def hosts_per_config(host_hw: DataFrame, vm_inventory: DataFrame) -> DataFrame:
     return hosts_per_config_from(unique_uuid_inventory(vm_host_inventory(host_hw, vm_inventory)))
 
 
+def _config_order(left, right):
+    """Comparator: greater cpu_model first, then greater memory_gb, then smaller model."""
+    return (F.when(left.cpu_model > right.cpu_model, -1).when(left.cpu_model < right.cpu_model, 1)
+            .when(left.memory_gb > right.memory_gb, -1).when(left.memory_gb < right.memory_gb, 1)
+            .when(left.model < right.model, -1).when(left.model > right.model, 1)
+            .otherwise(0))
+
+
 def audit_from_inventory(inv: DataFrame, excluded=OUT_OF_SCOPE_CLUSTERS) -> DataFrame:
-    """Cluster audit from de-duplicated inventory rows."""
-    grain = distinct_keys(inv, ["vcenter", "cluster_name", "evc"])
-    sizes = (inv.groupBy("cluster_name")
-             .agg(F.count_distinct("host_name").alias("host_count"),
-                  F.count("vm_uuid").alias("vm_count")))
-    configs = hosts_per_config_from(inv)
-    # A cluster has few configurations, so this window sorts a small table.
-    ordered = Window.partitionBy("cluster_name").orderBy(
-        F.desc("cpu_model"), F.desc("memory_gb"), F.asc("model"))
-    top = (configs
-           .withColumn("config_count", F.count(F.lit(1)).over(Window.partitionBy("cluster_name")))
-           .withColumn("__rn", F.row_number().over(ordered))
-           .where(F.col("__rn") == 1)
-           .select("cluster_name", "config_count", "model", "cpu_model", "memory_gb"))
-    audit = (grain.join(sizes, "cluster_name", "left")
-             .join(top, "cluster_name", "left"))
+    """Cluster audit from de-duplicated inventory rows, in one aggregation per
+    cluster name.
+
+    Besides the counts, the aggregation gathers two small sets: the complete
+    hardware configurations (bounded by hardware variety, not by rows) and
+    the (vcenter, EVC) pairs.  Both combine map-side, so a cluster holding a
+    large share of the rows still costs one partial row per task.  The top
+    configuration is the first of the sorted set; the pairs become the
+    output rows."""
+    complete = (F.col("model").isNotNull() & F.col("cpu_model").isNotNull()
+                & F.col("memory_gb").isNotNull())
+    keyed = F.col("vcenter").isNotNull() & F.col("evc").isNotNull()
+    per_cluster = (inv.groupBy("cluster_name")
+                   .agg(F.count_distinct("host_name").alias("host_count"),
+                        F.count("vm_uuid").alias("vm_count"),
+                        F.collect_set(F.when(complete, F.struct("cpu_model", "memory_gb", "model")))
+                        .alias("__configs"),
+                        F.collect_set(F.when(keyed, F.struct("vcenter", "evc"))).alias("__grain")))
+    top = F.get(F.array_sort("__configs", _config_order), 0)
+    audit = (per_cluster
+             .withColumn("__g", F.explode("__grain"))
+             .select("cluster_name", F.col("__g.vcenter").alias("vcenter"),
+                     F.col("__g.evc").alias("evc"), "host_count", "vm_count",
+                     F.when(F.size("__configs") > 0, F.size("__configs")).alias("config_count"),
+                     top.model.alias("model"), top.cpu_model.alias("cpu_model"),
+                     top.memory_gb.alias("memory_gb")))
     audit = with_split_name(audit, "cluster_name")
     audit = exclude_names(audit, "cluster_base", excluded)
     return audit.select(

@@ -112,3 +112,15 @@ def test_report_order(spark):
     host_hw, vms, *_ = inputs(spark)
     top = compute.report_preview(host_hw, vms, n=1).collect()
     assert [r.cluster_base for r in top] == ["KC01"]
+
+
+def test_cluster_without_complete_configuration(spark):
+    host_hw = frame(spark, "host_hw", [
+        ("vc1", "KC09-x", "h1", None, "Xeon 10", 512.0, "e1"),
+        ("vc1", "KC09-x", "h2", "M1", "Xeon 10", None, "e1"),
+        ("vc2", "KC09-x", "h3", "M1", "Xeon 10", 512.0, None),
+    ], ["vcenter", "cluster_name", "host_name", "model", "cpu_model", "memory_gb", "evc"])
+    vms = frame(spark, "vm_inventory", [("v1", "u1", "h1", 1), ("v2", "u2", "h2", 1)],
+                ["vm_name", "vm_uuid", "host_name", "is_active"])
+    assert rows(compute.cluster_audit(host_hw, vms)) == [
+        ("vc1", "KC09", None, "x", None, None, None, 2, 2, "e1")]
