@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from poolscope.functions.names import site_bucket, with_split_name
 from poolscope.functions.units import (bytes_to_unit, extra_hosts, field_ok, format_bytes,
                                        parse_number, stamp_date, unit_exponent)
-from poolscope.operators.relational import (blank_to_null, drop_all_duplicates,
+from poolscope.operators.relational import (blank_to_null, drop_all_duplicates, exclude_like,
                                             exclude_names, newest_rows, pivot_tags, preview)
 
 # Clusters outside the audit's scope, matched exactly against the base name.
@@ -57,8 +57,7 @@ def vm_host_inventory(host_hw: DataFrame, vm_inventory: DataFrame) -> DataFrame:
     Host names match ignoring case; clusters whose name contains ESXC (any
     case) and unassigned hosts are left out.  Repeated rows on either side
     multiply, like the SQL join they replace."""
-    h = (host_hw.where(F.col("cluster_name").isNotNull()
-                       & ~F.lower("cluster_name").contains(EXCLUDED_CLUSTER_FRAGMENT))
+    h = (exclude_like(host_hw, "cluster_name", [EXCLUDED_CLUSTER_FRAGMENT])
          .select("vcenter", "cluster_name", "host_name", "model", "cpu_model", "memory_gb", "evc",
                  F.lower("host_name").alias("__host_key")))
     v = (vm_inventory.where(F.col("is_active") == 1)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from poolscope.functions.names import short_hostname, with_split_name
 from poolscope.functions.units import mb_to_tb, stamp_date, sum_mb_as_tb
+from poolscope.operators.relational import exclude_equal, exclude_like
 
 # Array family and firmware fragments whose storage the host-storage dataset
 # leaves out (matched ignoring case).
@@ -47,11 +48,8 @@ def latest_facts(chargeback_fact: DataFrame, date_dim: DataFrame,
 def storage_accepted(storage_dim: DataFrame) -> DataFrame:
     """Arrays whose family and firmware the host-storage dataset keeps; a NULL
     family or firmware is left out."""
-    micro = F.lower("microcode_version")
-    cond = (F.lower("family") != EXCLUDED_FAMILY.lower()) & micro.isNotNull()
-    for frag in EXCLUDED_FIRMWARE:
-        cond = cond & ~micro.contains(frag.lower())
-    return storage_dim.where(cond)
+    kept = exclude_equal(storage_dim, "family", EXCLUDED_FAMILY)
+    return exclude_like(kept, "microcode_version", EXCLUDED_FIRMWARE)
 
 
 def latest_storage_rows(chargeback_fact: DataFrame, host_dim: DataFrame,
