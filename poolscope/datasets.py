@@ -344,6 +344,18 @@ def placement_compliance_verdict(spark: SparkSession, root: str,
                                                    t.vm_cluster, as_of)
 
 
+def array_fault_zone_exposure(spark: SparkSession, root: str,
+                              as_of: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    t = Tables(spark, root)
+    return compliance.array_fault_zone_exposure(t.tag_assignment, t.chargeback_fact, t.host_dim,
+                                                t.storage_dim, t.date_dim, t.vm_cluster, as_of)
+
+
+def vcenter_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return inventory.vcenter_summary(t.host_hw, t.vm_inventory)
+
+
 # Jobs with outputs: each run writes into a new folder under the session's
 # checkpoint folder and returns what a reader of its outputs now sees.
 

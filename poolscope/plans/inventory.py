@@ -203,3 +203,24 @@ def approx_vms_per_cluster(host_hw: DataFrame, vm_inventory: DataFrame,
     standard deviation ``rsd``)."""
     return (vm_host_inventory(host_hw, vm_inventory).groupBy("cluster_name")
             .agg(F.approx_count_distinct("vm_uuid", rsd).alias("vms_estimate")))
+
+
+def vcenter_summary(host_hw: DataFrame, vm_inventory: DataFrame) -> DataFrame:
+    """Per vcenter: clusters, hosts, distinct active VMs on its hosts, complete
+    hardware configurations and hosts reporting no memory."""
+    hosts = host_hw.withColumn("__host_key", F.lower("host_name"))
+    per_vcenter = (hosts.groupBy("vcenter")
+                   .agg(F.count_distinct("cluster_name").alias("clusters"),
+                        F.count_distinct("__host_key").alias("hosts"),
+                        F.count_distinct("model", "cpu_model", "memory_gb").alias("configs"),
+                        F.count_distinct(F.when((F.col("memory_gb") == 0)
+                                                | F.col("memory_gb").isNull(),
+                                                F.col("__host_key"))).alias("hosts_without_memory")))
+    placed = hosts.select("vcenter", "__host_key").distinct()
+    vms = (vm_inventory.where((F.col("is_active") == 1) & F.col("vm_uuid").isNotNull())
+           .select(F.lower("host_name").alias("__host_key"), "vm_uuid").distinct())
+    active = (placed.join(vms, "__host_key").groupBy("vcenter")
+              .agg(F.count_distinct("vm_uuid").alias("active_vms")))
+    return (per_vcenter.join(active, "vcenter", "left")
+            .select("vcenter", "clusters", "hosts", F.coalesce("active_vms", F.lit(0))
+                    .alias("active_vms"), "configs", "hosts_without_memory"))
