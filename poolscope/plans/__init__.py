@@ -16,6 +16,18 @@ def reference_sql_names() -> list[str]:
                   if p.name.endswith(".sql"))
 
 
+# Jobs whose returned rows are another dataset's rows, and that dataset.
+RETURNS_DATASET = {"compute_report_job": "cluster_report", "storage_map_job": "cluster_storage",
+                   "storage_table_reload": "cluster_storage", "cluster_tags_stream": "cluster_tags"}
+
+
 def reference_sql(name: str) -> str:
-    """The SQL statement of one dataset."""
+    """The SQL statement of one dataset (or of the dataset a job returns)."""
+    name = RETURNS_DATASET.get(name, name)
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+
+
+def reference_sql_for_all() -> dict[str, str]:
+    """SQL for every dataset and job that has one."""
+    names = reference_sql_names() + sorted(RETURNS_DATASET)
+    return {n: reference_sql(n) for n in names}

@@ -94,21 +94,23 @@ def chargeback_orphans(chargeback_fact: DataFrame, host_dim: DataFrame,
                        storage_dim: DataFrame, date_dim: DataFrame) -> DataFrame:
     """Fact rows whose host, array or date key has no dimension row, per date key and kind.
 
-    Each key is counted per (date, key) first, so only those partial counts
-    meet the dimension in the anti join."""
+    The fact is read once and counted per (date, host, array), which already
+    folds the one-row-per-volume detail; the three anti joins with the
+    dimensions run on those counts."""
+    counts = (chargeback_fact.groupBy("date_tk", "host_tk", "storage_tk")
+              .agg(F.count(F.lit(1)).alias("__rows")))
+
     def orphaned(kind: str, key: str, dim: DataFrame) -> DataFrame:
-        counts = (chargeback_fact.groupBy("date_tk", F.col(key).alias("__key"))
-                  .agg(F.count(F.lit(1)).alias("__rows")))
+        per_key = (counts.groupBy("date_tk", F.col(key).alias("__key"))
+                   .agg(F.sum("__rows").alias("__rows")))
         keys = dim.select(F.col(key).alias("__key"))
-        return (counts.join(keys, "__key", "left_anti")
+        return (per_key.join(keys, "__key", "left_anti")
                 .groupBy("date_tk")
                 .agg(F.sum("__rows").alias("rows"), F.count(F.lit(1)).alias("distinct_keys"))
                 .withColumn("kind", F.lit(kind)))
-    parts = [orphaned("host", "host_tk", host_dim), orphaned("storage", "storage_tk", storage_dim)]
-    date_counts = chargeback_fact.groupBy("date_tk").agg(F.count(F.lit(1)).alias("rows"))
-    parts.append(date_counts.join(date_dim.select("date_tk"), "date_tk", "left_anti")
-                 .withColumn("distinct_keys", F.lit(1).cast("bigint"))
-                 .withColumn("kind", F.lit("date")))
+
+    parts = [orphaned("host", "host_tk", host_dim), orphaned("storage", "storage_tk", storage_dim),
+             orphaned("date", "date_tk", date_dim)]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.select("date_tk", "kind", F.col("rows").cast("bigint").alias("rows"),
                       F.col("distinct_keys").cast("bigint").alias("distinct_keys"))
