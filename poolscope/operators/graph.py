@@ -31,20 +31,28 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 1,
     """Components of a bipartite graph with edges (left, right).
 
     Returns (node, side, component) for every node, side being 'left' or
-    'right' and component the smallest left node of the component."""
+    'right' and component the smallest left node of the component.  Each
+    round pulls the smallest label over two hops (left-right-left) and then
+    lets every node take its label's label, so the number of rounds grows
+    with the logarithm of the component diameter."""
     spark = edges.sparkSession
     checkpoint_root(spark)
     edges = edges.select("left", "right").distinct().checkpoint()
     labels = edges.select(F.col("left").alias("node")).distinct() \
         .withColumn("label", F.col("node")).checkpoint()
-    right = None
     for rnd in range(1, max_rounds + 1):
         right = (edges.join(labels, edges["left"] == labels["node"])
                  .groupBy("right").agg(F.min("label").alias("label")))
         pulled = (edges.join(right, "right").groupBy("left").agg(F.min("label").alias("pulled")))
-        new = (labels.join(pulled, labels["node"] == pulled["left"], "left")
-               .select("node", F.least("label", F.coalesce("pulled", "label")).alias("label"),
-                       (F.col("pulled") < F.col("label")).alias("__changed")))
+        hop = (labels.join(pulled, labels["node"] == pulled["left"], "left")
+               .select("node", "label",
+                       F.least("label", F.coalesce("pulled", "label")).alias("__next")))
+        jumps = hop.select(F.col("node").alias("__via"), F.col("__next").alias("__jump"))
+        new = (hop.join(jumps, hop["__next"] == jumps["__via"], "left")
+               .select("node", F.least("__next", F.coalesce("__jump", "__next")).alias("__new"),
+                       "label"))
+        new = new.select("node", F.col("__new").alias("label"),
+                         (F.col("__new") < F.col("label")).alias("__changed"))
         if rnd % checkpoint_every == 0:
             new = new.checkpoint()
         changed = new.where(F.col("__changed")).limit(1).count()
@@ -75,6 +83,10 @@ def distinct_neighbour_counts(edges: DataFrame, node: Sequence[str], via: str) -
     """For each node, ``reach`` = distinct nodes (itself included) linked to at
     least one of its ``via`` targets. NULL parts of the node key are values."""
     node = list(node)
+    checkpoint_root(edges.sparkSession)
+    # Links are read four times below; writing them once keeps the plan
+    # that produced them from running four times.
+    edges = edges.select(*node, via).checkpoint()
     renamed = {c: f"__k{i}" for i, c in enumerate(node)}
     ids = number_nodes(edges, node).withColumnsRenamed(renamed)
     cond = None

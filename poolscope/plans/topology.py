@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from poolscope.functions.names import site_bucket
 from poolscope.operators.graph import connected_components, distinct_neighbour_counts
+from poolscope.session import checkpoint_root
 
 
 def array_cluster_fanout(cluster_storage_rows: DataFrame) -> DataFrame:
@@ -25,6 +26,8 @@ def shared_storage_clusters(cluster_storage_rows: DataFrame) -> DataFrame:
     edges = (cluster_storage_rows
              .where(F.col("cluster_base").isNotNull() & F.col("array_name").isNotNull())
              .select("cluster_base", "cluster_suffix", "array_name").distinct())
+    checkpoint_root(edges.sparkSession)
+    edges = edges.checkpoint()
     arrays = (edges.groupBy("cluster_base", "cluster_suffix")
               .agg(F.count(F.lit(1)).alias("arrays")))
     neighbours = distinct_neighbour_counts(edges, ["cluster_base", "cluster_suffix"], "array_name") \
