@@ -213,3 +213,15 @@ def read_feed_file(spark: SparkSession, path: str, fmt: str = "tsv", null_tokens
     """Capacity exports landed as a delimited file, read with the feed's schema."""
     kwargs = {} if null_tokens is None else {"null_tokens": null_tokens}
     return read_delimited(spark, path, SCHEMAS["capacity_feed"], fmt, **kwargs)
+
+
+def read_capacity_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Landed capacity exports in any of the formats they arrive in: Parquet,
+    JSON lines, or tab- or comma-separated text. Numbers stay text, as the
+    feed sends them; typing is the job of the datasets that read them."""
+    schema = SCHEMAS["capacity_feed"]
+    if fmt == "parquet":
+        return spark.read.schema(schema).parquet(path)
+    if fmt == "json":
+        return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    return read_feed_file(spark, path, fmt)

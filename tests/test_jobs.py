@@ -148,3 +148,17 @@ def test_delimited_formats(spark, roots):
     schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.StringType())])
     with pytest.raises(Exception):
         read_delimited(spark, f"{out}/bad", schema).collect()
+
+
+def test_read_capacity_feed_formats(spark, roots):
+    from poolscope.plans.jobs import read_capacity_feed
+    feed = Tables(spark, roots["odd"]).capacity_feed
+    out = scratch("feed-formats-")
+    feed.write.json(f"{out}/json")
+    feed.write.parquet(f"{out}/parquet")
+    assert norm_rows(read_capacity_feed(spark, f"{out}/json", "json").collect()) == \
+        norm_rows(feed.collect())
+    assert norm_rows(read_capacity_feed(spark, f"{out}/parquet").collect()) == \
+        norm_rows(feed.collect())
+    with pytest.raises(ValueError):
+        read_capacity_feed(spark, f"{out}/json", "xml")
