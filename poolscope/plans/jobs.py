@@ -32,16 +32,17 @@ def compute_report_job(spark: SparkSession, host_hw: DataFrame, vm_inventory: Da
     ``report_store``, write the tags as a tab-separated file with a header
     (replacing the last one), and return the published report."""
     store = VersionedStore(spark, report_store)
-    staged = f"{report_store}/staging-{as_of.isoformat()}-{_dt.datetime.now().strftime('%H%M%S%f')}"
-    compute.cluster_audit(host_hw, vm_inventory).write.parquet(f"{staged}/cluster_audit")
-    compute.capacity_clean(capacity_feed).write.parquet(f"{staged}/capacity_clean")
-    compute.cluster_tags(tag_assignment).write.parquet(f"{staged}/cluster_tags")
-    audit = spark.read.parquet(f"{staged}/cluster_audit")
-    capacity = spark.read.parquet(f"{staged}/capacity_clean")
-    tags = spark.read.parquet(f"{staged}/cluster_tags")
-    report = compute.cluster_report_from(audit, capacity, tags, as_of)
-    store.commit({"cluster_report": report, "cluster_audit": audit, "capacity_clean": capacity})
+    version, folder = store.begin()
+    compute.cluster_audit(host_hw, vm_inventory).write.parquet(f"{folder}/cluster_audit")
+    compute.capacity_clean(capacity_feed).write.parquet(f"{folder}/capacity_clean")
+    compute.cluster_tags(tag_assignment).write.parquet(f"{folder}/cluster_tags")
+    audit = spark.read.parquet(f"{folder}/cluster_audit")
+    capacity = spark.read.parquet(f"{folder}/capacity_clean")
+    tags = spark.read.parquet(f"{folder}/cluster_tags")
+    compute.cluster_report_from(audit, capacity, tags, as_of) \
+        .write.parquet(f"{folder}/cluster_report")
     write_delimited(tags, tags_file, "tsv", single_file=True)
+    store.publish(version, folder, REPORT_DATASETS)
     return store.read("cluster_report")
 
 

@@ -47,22 +47,31 @@ class VersionedStore:
         rows = log.orderBy(F.desc("version")).limit(1).collect()
         return rows[0] if rows else None
 
-    def commit(self, datasets: dict[str, DataFrame], partition_by: dict | None = None) -> int:
-        """Write every dataset into a new version, then make it current in one step."""
+    def begin(self) -> tuple[int, str]:
+        """Number and folder of the next version; write datasets under the
+        folder, then ``publish`` them."""
         head = self.current()
         version = (head.version + 1) if head else 1
-        folder = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+        return version, f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+
+    def publish(self, version: int, folder: str, names) -> int:
+        """Make the datasets written under ``folder`` the current version, in one step."""
+        record = self.spark.createDataFrame(
+            [(version, folder, sorted(names), _dt.datetime.now(_dt.timezone.utc)
+              .replace(tzinfo=None))], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(self._commits)
+        return version
+
+    def commit(self, datasets: dict[str, DataFrame], partition_by: dict | None = None) -> int:
+        """Write every dataset into a new version, then make it current in one step."""
+        version, folder = self.begin()
         for name, df in datasets.items():
             writer = df.write.mode("errorifexists")
             cols = (partition_by or {}).get(name)
             if cols:
                 writer = writer.partitionBy(*cols)
             writer.parquet(f"{folder}/{name}")
-        record = self.spark.createDataFrame(
-            [(version, folder, sorted(datasets), _dt.datetime.now(_dt.timezone.utc)
-              .replace(tzinfo=None))], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(self._commits)
-        return version
+        return self.publish(version, folder, datasets)
 
     def read(self, name: str = "data", schema: T.StructType | None = None) -> DataFrame | None:
         """A dataset of the current version; None when nothing is committed."""
