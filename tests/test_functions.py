@@ -66,3 +66,19 @@ def test_mb_to_tb_half_up(spark):
     df = one_col(spark, [32768, 1000000, 5, None, 52428], T.LongType())
     got = [r[0] for r in df.select(mb_to_tb("x")).collect()]
     assert got == [0.0313, 0.9537, 0.0, None, 0.05]
+
+
+def test_relational_helpers(spark):
+    from poolscope.operators.relational import (blank_to_null, distinct_keys, exclude_equal,
+                                                exclude_like, exclude_names, top_per_group)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("g", "a", "b")])
+    df = spark.createDataFrame([("x", "1", "p"), ("x", "2", "q"), ("y", None, "r"), ("y", "3", ""),
+                                (None, "4", "ESXc-9")], schema)
+    assert sorted(map(tuple, distinct_keys(df, ["g", "a"]).collect())) == \
+        [("x", "1"), ("x", "2"), ("y", "3")]
+    top = top_per_group(df.where(F.col("g").isNotNull()), "g", [F.desc("a")])
+    assert sorted(map(tuple, top.collect())) == [("x", "2", "q"), ("y", "3", "")]
+    assert blank_to_null(df, ["b"]).where(F.col("b").isNull()).count() == 1
+    assert exclude_like(df, "b", ["esxc"]).count() == 4
+    assert exclude_equal(df, "b", "P").count() == 4
+    assert exclude_names(df, "g", ["x"]).count() == 3
