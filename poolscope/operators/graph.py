@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from poolscope.session import checkpoint_root
 
-# Hash buckets used to number nodes; ids of one bucket lie in their own range.
+# Hash buckets used to number nodes in parallel.
 ID_BUCKETS = 64
-ID_STRIDE = 1 << 32
 
 
 def connected_components(edges: DataFrame, checkpoint_every: int = 1,
@@ -67,16 +66,26 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 1,
 
 
 def number_nodes(nodes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give each distinct node a positive bigint id, unique but not dense.
+    """Give each distinct node a dense id 1..N.
 
-    Nodes are spread over hash buckets and numbered within their bucket, so
-    no step sees all nodes in one task."""
+    Nodes are spread over a fixed number of hash buckets and numbered
+    within their bucket; each bucket's offset comes from the running total
+    of the bucket sizes, a table of at most ``ID_BUCKETS`` rows.  No step
+    sees all nodes in one task, and dense ids keep the bitmaps of the
+    neighbour count to ceil(N / 32768) chunks."""
     key = list(key)
     bucket = F.pmod(F.xxhash64(*key), F.lit(ID_BUCKETS))
-    w = Window.partitionBy("__bucket").orderBy(*[F.asc_nulls_first(c) for c in key])
-    return (nodes.select(*key).distinct().withColumn("__bucket", bucket)
-            .withColumn("__id", F.col("__bucket") * F.lit(ID_STRIDE) + F.row_number().over(w))
-            .drop("__bucket"))
+    within = Window.partitionBy("__bucket").orderBy(*[F.asc_nulls_first(c) for c in key])
+    numbered = (nodes.select(*key).distinct().withColumn("__bucket", bucket)
+                .withColumn("__rn", F.row_number().over(within)))
+    sizes = numbered.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__size"))
+    # One row per bucket, so this window is bounded by ID_BUCKETS.
+    running = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__bucket", F.coalesce(F.sum("__size").over(running), F.lit(0))
+                           .alias("__offset"))
+    return (numbered.join(F.broadcast(offsets), "__bucket")
+            .withColumn("__id", F.col("__offset") + F.col("__rn"))
+            .drop("__bucket", "__rn", "__offset"))
 
 
 def distinct_neighbour_counts(edges: DataFrame, node: Sequence[str], via: str) -> DataFrame:

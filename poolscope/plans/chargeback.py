@@ -8,15 +8,13 @@ array costs one partial row per task.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolscope.functions.names import short_hostname
-from poolscope.functions.units import MB_PER_TB, sum_mb_as_tb
+from poolscope.functions.units import sum_mb_as_tb
 from poolscope.plans.compute import vm_host_inventory
-from poolscope.plans.storage import host_storage, latest_dates, latest_facts
+from poolscope.plans.storage import host_storage, latest_facts
 
 MICROS_PER_HOUR = 3600.0 * 1e6
 SECONDS_PER_DAY = 86400

@@ -3,8 +3,6 @@ arrays, linked storage domains and capacity per site and tier."""
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

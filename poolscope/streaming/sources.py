@@ -36,15 +36,6 @@ def run_available(stream: DataFrame, checkpoint: str, handler: Callable[[DataFra
         raise query.exception()
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, cols) -> "F.Column":
-    """Join condition equating every column of ``cols``, NULLs equal."""
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
-
-
 def only_new(rows: DataFrame, existing: DataFrame | None, cols) -> DataFrame:
     """Rows not already present in ``existing`` (all ``cols`` equal, NULLs equal)."""
     if existing is None:
