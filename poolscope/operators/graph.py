@@ -65,18 +65,20 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 1,
                                       F.col("label").alias("component"))))
 
 
-def number_nodes(nodes: DataFrame, key: Sequence[str]) -> DataFrame:
+def number_nodes(nodes: DataFrame, key: Sequence[str], distinct: bool = True) -> DataFrame:
     """Give each distinct node a dense id 1..N.
 
     Nodes are spread over a fixed number of hash buckets and numbered
     within their bucket; each bucket's offset comes from the running total
     of the bucket sizes, a table of at most ``ID_BUCKETS`` rows.  No step
     sees all nodes in one task, and dense ids keep the bitmaps of the
-    neighbour count to ceil(N / 32768) chunks."""
+    neighbour count to ceil(N / 32768) chunks.  With ``distinct=False`` the
+    rows are taken as already distinct on ``key`` and keep their other columns."""
     key = list(key)
     bucket = F.pmod(F.xxhash64(*key), F.lit(ID_BUCKETS))
     within = Window.partitionBy("__bucket").orderBy(*[F.asc_nulls_first(c) for c in key])
-    numbered = (nodes.select(*key).distinct().withColumn("__bucket", bucket)
+    base = nodes.select(*key).distinct() if distinct else nodes
+    numbered = (base.withColumn("__bucket", bucket)
                 .withColumn("__rn", F.row_number().over(within)))
     sizes = numbered.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__size"))
     # One row per bucket, so this window is bounded by ID_BUCKETS.

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from poolscope.functions.names import site_bucket, with_split_name
 from poolscope.functions.units import (bytes_to_unit, extra_hosts, field_ok, format_bytes,
                                        parse_number, stamp_date, unit_exponent)
-from poolscope.operators.relational import (blank_to_null, drop_all_duplicates, exclude_like,
+from poolscope.operators.graph import number_nodes
+from poolscope.operators.relational import (blank_to_null, exclude_like,
                                             exclude_names, newest_rows, pivot_tags, preview)
 
 # Clusters outside the audit's scope, matched exactly against the base name.
@@ -65,23 +66,50 @@ def vm_host_inventory(host_hw: DataFrame, vm_inventory: DataFrame) -> DataFrame:
     return h.join(v, "__host_key", "inner").select(*INVENTORY_COLUMNS)
 
 
-def unique_uuid_inventory(inventory: DataFrame) -> DataFrame:
-    """Inventory rows whose vm_uuid occurs once; every copy of a repeated uuid
-    goes (two NULLs both go, a lone NULL stays)."""
-    return drop_all_duplicates(inventory, "vm_uuid")
+HOST_ROW_COLUMNS = ("vcenter", "cluster_name", "host_name", "model", "cpu_model", "memory_gb",
+                    "evc")
 
 
-def hosts_per_config_from(inventory: DataFrame) -> DataFrame:
+def _inventory_hosts(host_hw: DataFrame) -> DataFrame:
+    """Distinct in-scope host rows with their number of copies and an exact id."""
+    rows = (exclude_like(host_hw, "cluster_name", [EXCLUDED_CLUSTER_FRAGMENT])
+            .groupBy(*HOST_ROW_COLUMNS).agg(F.count(F.lit(1)).alias("__copies")))
+    return (number_nodes(rows, list(HOST_ROW_COLUMNS), distinct=False)
+            .withColumn("__host_key", F.lower("host_name")))
+
+
+def surviving_host_rows(host_hw: DataFrame, vm_inventory: DataFrame) -> DataFrame:
+    """Host rows of the inventory join that keep at least one VM row once every
+    copy of a repeated vm_uuid is dropped, with ``vms`` = their surviving
+    non-NULL uuids.
+
+    Same result as de-duplicating the joined rows, but VM rows only carry
+    (uuid, host row id): a uuid's joined rows are counted by summing the
+    host rows' copy counts, a hash aggregation that combines map-side even
+    for a hot uuid, and the host attributes return through a join with the
+    small host table at the end."""
+    hosts = _inventory_hosts(host_hw)
+    vms = (vm_inventory.where(F.col("is_active") == 1)
+           .select("vm_uuid", F.lower("host_name").alias("__host_key")))
+    pairs = vms.join(hosts.select("__host_key", "__id", "__copies"), "__host_key")
+    per_uuid = (pairs.groupBy("vm_uuid")
+                .agg(F.sum("__copies").alias("__n"), F.max("__id").alias("__id")))
+    survivors = (per_uuid.where(F.col("__n") == 1).groupBy("__id")
+                 .agg(F.count("vm_uuid").alias("vms")))
+    return hosts.join(survivors, "__id").select(*HOST_ROW_COLUMNS, "vms")
+
+
+def hosts_per_config_from(host_rows: DataFrame) -> DataFrame:
     """Distinct hosts per cluster and complete hardware configuration."""
     keys = ["cluster_name", "model", "cpu_model", "memory_gb"]
-    return (inventory.dropna(subset=keys).groupBy(*keys)
+    return (host_rows.dropna(subset=keys).groupBy(*keys)
             .agg(F.count_distinct("host_name").alias("hosts")))
 
 
 def hosts_per_config(host_hw: DataFrame, vm_inventory: DataFrame) -> DataFrame:
     """Hosts per cluster and hardware configuration, after dropping repeated uuids;
     a cluster with several rows has mixed hardware."""
-    return hosts_per_config_from(unique_uuid_inventory(vm_host_inventory(host_hw, vm_inventory)))
+    return hosts_per_config_from(surviving_host_rows(host_hw, vm_inventory))
 
 
 def _config_order(left, right):
@@ -92,22 +120,19 @@ def _config_order(left, right):
             .otherwise(0))
 
 
-def audit_from_inventory(inv: DataFrame, excluded=OUT_OF_SCOPE_CLUSTERS) -> DataFrame:
-    """Cluster audit from de-duplicated inventory rows, in one aggregation per
-    cluster name.
+def audit_from_host_rows(host_rows: DataFrame, excluded=OUT_OF_SCOPE_CLUSTERS) -> DataFrame:
+    """Cluster audit from the surviving host rows, in one aggregation per cluster.
 
-    Besides the counts, the aggregation gathers two small sets: the complete
-    hardware configurations (bounded by hardware variety, not by rows) and
-    the (vcenter, EVC) pairs.  Both combine map-side, so a cluster holding a
-    large share of the rows still costs one partial row per task.  The top
-    configuration is the first of the sorted set; the pairs become the
-    output rows."""
+    Besides the counts it gathers two small sets per cluster: the complete
+    hardware configurations (bounded by hardware variety) and the (vcenter,
+    EVC) pairs.  The top configuration is the first of the sorted set; the
+    pairs become the output rows."""
     complete = (F.col("model").isNotNull() & F.col("cpu_model").isNotNull()
                 & F.col("memory_gb").isNotNull())
     keyed = F.col("vcenter").isNotNull() & F.col("evc").isNotNull()
-    per_cluster = (inv.groupBy("cluster_name")
+    per_cluster = (host_rows.groupBy("cluster_name")
                    .agg(F.count_distinct("host_name").alias("host_count"),
-                        F.count("vm_uuid").alias("vm_count"),
+                        F.sum("vms").alias("vm_count"),
                         F.collect_set(F.when(complete, F.struct("cpu_model", "memory_gb", "model")))
                         .alias("__configs"),
                         F.collect_set(F.when(keyed, F.struct("vcenter", "evc"))).alias("__grain")))
@@ -133,10 +158,11 @@ def cluster_audit(host_hw: DataFrame, vm_inventory: DataFrame,
     """Per (vcenter, cluster, EVC): host and VM counts, top hardware and the
     number of hardware configurations, for in-scope clusters.
 
-    Statistics are keyed on the full cluster name alone, so same-named
-    clusters in different vcenters pool their counts."""
-    inv = unique_uuid_inventory(vm_host_inventory(host_hw, vm_inventory))
-    return audit_from_inventory(inv, excluded)
+    Rows of the inventory join whose vm_uuid repeats are all dropped first
+    (two NULLs both go, a lone NULL stays).  Statistics are keyed on the full
+    cluster name alone, so same-named clusters in different vcenters pool
+    their counts."""
+    return audit_from_host_rows(surviving_host_rows(host_hw, vm_inventory), excluded)
 
 
 def sort_clusters(df: DataFrame) -> DataFrame:
