@@ -1,6 +1,7 @@
 """Streams over files landed in batches, with stops and restarts, end where
 the batch datasets over the whole table end."""
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -93,3 +94,27 @@ def test_shortfall_alerts_once(spark, roots):
     expected = capacity_stream.shortfall_rows(feed)
     assert got.count() == expected.count() > 0
     assert norm_rows(got.collect()) == norm_rows(expected.collect())
+
+
+def test_closed_days_are_emitted_once(spark, roots):
+    t = Tables(spark, roots["odd"])
+    work = tempfile.mkdtemp(prefix="closed-days-", dir="/tmp")
+    source = f"{work}/landing"
+    fact = t.chargeback_fact
+    early = fact.where(F.col("date_tk") < 20250601)
+    early.write.parquet(f"{source}/a")
+    chargeback_stream.chargeback_daily_stream_totals(spark, source, t.date_dim, f"{work}/s")
+    fact.where(F.col("date_tk") >= 20250601).write.parquet(f"{source}/b")
+    totals = chargeback_stream.chargeback_daily_stream_totals(spark, source, t.date_dim,
+                                                              f"{work}/s")
+    closed = spark.read.parquet(f"{work}/s/closed")
+    # Each closed (date, array) appears once, with the totals of its day.
+    assert closed.count() == closed.select("date_tk", "storage_tk").distinct().count() > 0
+    joined = closed.join(totals, ["date_tk", "storage_tk"])
+    assert joined.count() == closed.count()
+    # A day is closed only once the stream has seen loads past its deadline.
+    newest = fact.select(F.max("loaded_at")).first()[0]
+    days = t.date_dim.where(F.col("date_tk").isin([r.date_tk for r in closed.select("date_tk")
+                                                   .distinct().collect()]))
+    assert all(dt.datetime.combine(d.day, dt.time()) + dt.timedelta(days=1, hours=72) < newest
+               for d in days.collect())
