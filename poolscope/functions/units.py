@@ -116,6 +116,13 @@ def sum_mb_as_tb(c: Column | str) -> Column:
     return F.sum(_col(c).cast("decimal(38,0)")).cast("double") / F.lit(float(MB_PER_TB))
 
 
+def exact_sum(c: Column | str, scale: int = 4) -> Column:
+    """Sum of values that carry at most ``scale`` decimals, added exactly as
+    decimals and returned as a double, so the result does not depend on the
+    order in which partitions are combined."""
+    return F.sum(_col(c).cast(f"decimal(38,{scale})")).cast("double")
+
+
 def extra_hosts(mem_gb: Column | str, host_gb: Column | str) -> Column:
     """Whole hosts' worth of allocable memory: floor(mem / host memory).
     NULL when either is NULL or the host memory is 0."""

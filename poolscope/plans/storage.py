@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.functions.names import short_hostname, with_split_name
-from poolscope.functions.units import mb_to_tb, stamp_date, sum_mb_as_tb
+from poolscope.functions.units import exact_sum, mb_to_tb, stamp_date, sum_mb_as_tb
 from poolscope.operators.relational import exclude_equal, exclude_like
 
 # Array family and firmware fragments whose storage the host-storage dataset
@@ -25,6 +25,9 @@ EXCLUDED_FAMILY = "SVC"
 EXCLUDED_FIRMWARE = ("ONTAP", "7-Mode")
 PLACEHOLDER_NAME = "N/A"
 
+# Per-VM TB values are summed as this decimal type.
+VM_TB_DECIMAL = "decimal(38,10)"
+
 HOST_STORAGE_COLUMNS = ("host_name", "array_name", "tier", "allocated_tb", "used_tb")
 CLUSTER_STORAGE_COLUMNS = ("cluster_base", "cluster_suffix", "allocated_tb", "used_tb",
                            "array_name", "tier", "date_update")
@@ -125,12 +128,16 @@ def storage_by_tier(chargeback_fact: DataFrame, host_dim: DataFrame, storage_dim
     Placement is reduced to distinct (cluster, host) first, so a host's
     storage counts once per cluster it is placed in; host storage is summed
     per (host, array, tier) before the join."""
+    dec = "decimal(38,4)"
     hs = (host_storage(chargeback_fact, host_dim, storage_dim, date_dim)
           .groupBy(F.col("host_name").alias("host_key"), "array_name", "tier")
-          .agg(F.sum("allocated_tb").alias("allocated_tb"), F.sum("used_tb").alias("used_tb")))
+          .agg(F.sum(F.col("allocated_tb").cast(dec)).alias("allocated_tb"),
+               F.sum(F.col("used_tb").cast(dec)).alias("used_tb")))
     pairs = placements(vm_cluster).join(hs, "host_key", "inner")
+    # TB values carry four decimals, so the sums are exact decimals.
     return (pairs.groupBy("cluster_base", "cluster_suffix", "array_name", "tier")
-            .agg(F.sum("allocated_tb").alias("allocated_tb"), F.sum("used_tb").alias("used_tb")))
+            .agg(exact_sum("allocated_tb").alias("allocated_tb"),
+                 exact_sum("used_tb").alias("used_tb")))
 
 
 def vm_storage_by_host(vm_cluster: DataFrame, vm_storage: DataFrame) -> DataFrame:
@@ -139,16 +146,17 @@ def vm_storage_by_host(vm_cluster: DataFrame, vm_storage: DataFrame) -> DataFram
     Each placement row pairs with every storage row of its VM name (ignoring
     case).  Both sides are pre-aggregated per VM name first, which keeps the
     sum over pairs exact and a VM with many rows from inflating the join."""
+    # Sums run as decimals exact to 1e-10 TB, independent of combine order.
     per_vm = (vm_storage.groupBy(F.lower("vm_name").alias("vm_key"))
-              .agg(F.sum("vm_allocated_tb").alias("vm_tb")))
+              .agg(F.sum(F.col("vm_allocated_tb").cast(VM_TB_DECIMAL)).alias("vm_tb")))
     placed = (vm_cluster.where(F.col("cluster_name").isNotNull() & F.col("host_name").isNotNull())
               .groupBy("cluster_name", short_hostname("host_name").alias("host_name"),
                        F.lower("vm_name").alias("vm_key"))
               .agg(F.count(F.lit(1)).alias("copies")))
     pairs = placed.join(per_vm, "vm_key", "left")
+    total = F.sum((F.col("vm_tb") * F.col("copies")).cast(VM_TB_DECIMAL)).cast("double")
     return (pairs.groupBy("cluster_name", "host_name")
-            .agg(F.coalesce(F.sum(F.col("vm_tb") * F.col("copies")), F.lit(0.0))
-                 .alias("vm_allocated_tb")))
+            .agg(F.coalesce(total, F.lit(0.0)).alias("vm_allocated_tb")))
 
 
 def vm_storage_by_cluster(vm_cluster: DataFrame, vm_storage: DataFrame) -> DataFrame:
@@ -156,7 +164,7 @@ def vm_storage_by_cluster(vm_cluster: DataFrame, vm_storage: DataFrame) -> DataF
     rows = with_split_name(vm_storage_by_host(vm_cluster, vm_storage), "cluster_name")
     return (rows.groupBy("cluster_base", "cluster_suffix")
             .agg(F.count(F.lit(1)).alias("hosts"),
-                 F.sum("vm_allocated_tb").alias("vm_allocated_tb")))
+                 exact_sum("vm_allocated_tb", 10).alias("vm_allocated_tb")))
 
 
 def vm_storage_unmatched(vm_cluster: DataFrame, vm_storage: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ WITH hs AS (
 )
 SELECT CASE WHEN strpos(p.cluster_name, '-') > 0 THEN substr(p.cluster_name, 1, strpos(p.cluster_name, '-') - 1) ELSE p.cluster_name END AS cluster_base,
        CASE WHEN strpos(p.cluster_name, '-') > 0 THEN substr(p.cluster_name, strpos(p.cluster_name, '-') + 1) END AS cluster_suffix,
-       hs.array_name, hs.tier, sum(hs.allocated_tb) AS allocated_tb, sum(hs.used_tb) AS used_tb
+       hs.array_name, hs.tier, CAST(sum(CAST(hs.allocated_tb AS DECIMAL(38,4))) AS DOUBLE) AS allocated_tb,
+       CAST(sum(CAST(hs.used_tb AS DECIMAL(38,4))) AS DOUBLE) AS used_tb
 FROM p JOIN hs ON hs.host_name = p.host_key
 GROUP BY ALL

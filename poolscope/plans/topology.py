@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.functions.names import site_bucket
+from poolscope.functions.units import exact_sum
 from poolscope.operators.graph import connected_components, distinct_neighbour_counts
 from poolscope.session import checkpoint_root
 
@@ -61,5 +62,5 @@ def tier_capacity_by_site(storage_by_tier_rows: DataFrame) -> DataFrame:
             .groupBy(site_bucket("cluster_base").alias("location"), "tier")
             .agg(F.count_distinct(F.struct("cluster_base", "cluster_suffix")).alias("clusters"),
                  F.count_distinct("array_name").alias("arrays"),
-                 F.sum("allocated_tb").alias("allocated_tb"),
-                 F.sum("used_tb").alias("used_tb")))
+                 exact_sum("allocated_tb").alias("allocated_tb"),
+                 exact_sum("used_tb").alias("used_tb")))
