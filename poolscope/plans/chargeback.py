@@ -194,32 +194,38 @@ def storage_used_forecast(chargeback_fact: DataFrame, storage_dim: DataFrame,
                       (F.col("a") + F.col("b") * x_last).alias("forecast_tb"))
 
 
-def chargeback_anomalies(chargeback_fact: DataFrame, storage_dim: DataFrame,
-                         date_dim: DataFrame, z_threshold: float = 3.0,
+def chargeback_anomalies(chargeback_fact: DataFrame, date_dim: DataFrame, z_threshold: float = 3.0,
                          min_days: int = 10) -> DataFrame:
     """Arrays and hosts whose daily used TB jumps unusually from one snapshot to
     the next: the day-over-day change lies more than ``z_threshold`` standard
-    deviations from that object's mean change.
+    deviations from that object's mean change (objects with at least
+    ``min_days`` changes).
 
-    Every window is partitioned by one array or host and holds one row per
+    The distinct fact rows are summed per (array, day) and per (host, day) in
+    one grouping-sets aggregation, so the fact is de-duplicated once.  Every
+    window is partitioned by one array or host and holds one row per
     snapshot day, so it is bounded by the history length."""
     days = date_dim.select("date_tk", "day")
-    rows = chargeback_fact.distinct()
-
-    def flag(kind: str, key: str) -> DataFrame:
-        daily = (rows.groupBy(key, "date_tk").agg(sum_mb_as_tb("used_mb").alias("used_tb"))
-                 .join(days, "date_tk"))
-        w = Window.partitionBy(key).orderBy("day")
-        changes = daily.withColumn("change_tb", F.col("used_tb") - F.lag("used_tb").over(w))
-        stats = Window.partitionBy(key)
-        scored = (changes
-                  .withColumn("__mean", F.avg("change_tb").over(stats))
-                  .withColumn("__sd", F.stddev_samp("change_tb").over(stats))
-                  .withColumn("__n", F.count("change_tb").over(stats))
-                  .withColumn("zscore", F.try_divide(F.col("change_tb") - F.col("__mean"),
-                                                     F.when(F.col("__sd") > 0, F.col("__sd")))))
-        return (scored.where((F.col("__n") >= min_days)
-                             & (F.abs("zscore") > F.lit(float(z_threshold))))
-                .select(F.lit(kind).alias("kind"), F.col(key).alias("key"), "day", "used_tb",
-                        "change_tb", "zscore"))
-    return flag("array", "storage_tk").unionByName(flag("host", "host_tk"))
+    daily = (chargeback_fact.distinct()
+             .groupingSets([["storage_tk", "date_tk"], ["host_tk", "date_tk"]],
+                           "storage_tk", "host_tk", "date_tk")
+             .agg(sum_mb_as_tb("used_mb").alias("used_tb"),
+                  F.grouping_id().alias("__set"))
+             # grouping_id sets a bit per column left out: 2 = host left out, the array set.
+             .select(F.when(F.col("__set") == 2, "array").otherwise("host").alias("kind"),
+                     F.when(F.col("__set") == 2, F.col("storage_tk"))
+                     .otherwise(F.col("host_tk")).alias("key"),
+                     "date_tk", "used_tb")
+             .join(days, "date_tk"))
+    w = Window.partitionBy("kind", "key").orderBy("day")
+    changes = daily.withColumn("change_tb", F.col("used_tb") - F.lag("used_tb").over(w))
+    stats = Window.partitionBy("kind", "key")
+    scored = (changes
+              .withColumn("__mean", F.avg("change_tb").over(stats))
+              .withColumn("__sd", F.stddev_samp("change_tb").over(stats))
+              .withColumn("__n", F.count("change_tb").over(stats))
+              .withColumn("zscore", F.try_divide(F.col("change_tb") - F.col("__mean"),
+                                                 F.when(F.col("__sd") > 0, F.col("__sd")))))
+    return (scored.where((F.col("__n") >= min_days)
+                         & (F.abs("zscore") > F.lit(float(z_threshold))))
+            .select("kind", "key", "day", "used_tb", "change_tb", "zscore"))

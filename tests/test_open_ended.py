@@ -57,8 +57,5 @@ def test_anomaly_spike_is_flagged(spark):
     used = [i * 1048576 + (50 * 1048576 if i >= 15 else 0) for i in range(30)]
     fact = frame(spark, "chargeback_fact", [(1, 7, i, 1, 10, u) for i, u in enumerate(used)],
                  ["host_tk", "storage_tk", "date_tk", "mapped_by_vm", "provisioned_mb", "used_mb"])
-    storage_dim = frame(spark, "storage_dim", [(7, "A", "T1", "Block", "5", "s")],
-                        ["storage_tk", "array_name", "tier", "family", "microcode_version",
-                         "storage_name"])
-    flagged = chargeback_anomalies(fact, storage_dim, date_dim).where(F.col("kind") == "array")
+    flagged = chargeback_anomalies(fact, date_dim).where(F.col("kind") == "array")
     assert [(r.key, r.day) for r in flagged.collect()] == [(7, days[15])]
