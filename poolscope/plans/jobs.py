@@ -18,7 +18,7 @@ from poolscope.operators.relational import newest_per_key
 from poolscope.plans import compute, storage
 from poolscope.plans.capacity import validate_feed
 from poolscope.sources.delimited import read_delimited, write_delimited
-from poolscope.sources.store import VersionedStore
+from poolscope.sources.store import BucketedTable, VersionedStore
 from poolscope.sources.tables import SCHEMAS
 
 REPORT_DATASETS = ("cluster_report", "cluster_audit", "capacity_clean")
@@ -168,11 +168,18 @@ def merge_host_hw(current: DataFrame | None, batch: DataFrame) -> DataFrame:
         .select(*HOST_CURRENT_COLUMNS)
 
 
-def upsert_host_hw(spark: SparkSession, batch: DataFrame, current_store: str) -> DataFrame:
-    """Merge a batch of host rows into the current-state table and return it."""
-    store = VersionedStore(spark, current_store)
-    store.commit({"data": merge_host_hw(store.read("data"), batch)})
-    return store.read("data")
+HOST_CURRENT_SCHEMA = T.StructType([SCHEMAS["host_hw"][c] for c in HOST_CURRENT_COLUMNS])
+VM_CURRENT_SCHEMA = T.StructType([SCHEMAS["vm_inventory"][c] for c in VM_CURRENT_COLUMNS])
+
+
+def upsert_host_hw(spark: SparkSession, batch: DataFrame, current_table: str) -> DataFrame:
+    """Merge a batch of host rows into the current-state table and return it.
+
+    The table is bucketed by host name; only the buckets the batch touches
+    are read and rewritten."""
+    table = BucketedTable(spark, current_table, "host_name", HOST_CURRENT_SCHEMA)
+    rows = batch.withColumn("host_name", F.lower("host_name")).select(*HOST_CURRENT_COLUMNS)
+    return table.merge(rows, merge_host_hw)
 
 
 def merge_vm_inventory(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -186,17 +193,18 @@ def merge_vm_inventory(current: DataFrame | None, batch: DataFrame) -> DataFrame
                           ["vm_name", "host_name", "is_active"]).select(*VM_CURRENT_COLUMNS)
 
 
-def upsert_vm_inventory(spark: SparkSession, batch: DataFrame, current_store: str,
+def upsert_vm_inventory(spark: SparkSession, batch: DataFrame, current_table: str,
                         rejects: str, batch_id: str) -> DataFrame:
-    """Merge a batch of VM records into the current-state table; records with
-    no uuid go unchanged to ``rejects`` under the batch's id (a re-merged
-    batch replaces its own rejects). Returns the current table."""
-    store = VersionedStore(spark, current_store)
+    """Merge a batch of VM records into the current-state table (bucketed by
+    uuid; only touched buckets are rewritten); records with no uuid go
+    unchanged to ``rejects`` under the batch's id, so a re-merged batch
+    replaces its own rejects. Returns the current table."""
     (batch.where(F.col("vm_uuid").isNull()).withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(rejects))
-    store.commit({"data": merge_vm_inventory(store.read("data"), batch)})
-    return store.read("data")
+    table = BucketedTable(spark, current_table, "vm_uuid", VM_CURRENT_SCHEMA)
+    rows = batch.where(F.col("vm_uuid").isNotNull()).select(*VM_CURRENT_COLUMNS)
+    return table.merge(rows, merge_vm_inventory)
 
 
 def ingest_capacity_feed(spark: SparkSession, capacity_feed: DataFrame, good_path: str,

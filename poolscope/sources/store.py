@@ -1,4 +1,5 @@
-"""Parquet tables that are replaced atomically.
+"""Parquet tables that are replaced atomically, and current-state tables
+merged bucket by bucket.
 
 A store folder holds numbered versions.  Each version is a folder with one
 or more named datasets, written in full before a one-row commit record is
@@ -91,3 +92,62 @@ def replace_table(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
     store = VersionedStore(spark, path)
     store.commit({"data": df})
     return store.read("data")
+
+
+class BucketedTable:
+    """A current-state table split into hash buckets of its key.
+
+    A merge reads only the buckets its batch touches, merges them, and
+    replaces just those buckets (Spark's dynamic partition overwrite), so its
+    cost follows the batch rather than the table.  The merge function must be
+    idempotent and order-independent; then a merge that stops half way and
+    is run again still ends in the right state.  Readers may see a merge's
+    buckets change one by one."""
+
+    def __init__(self, spark: SparkSession, path: str, key, schema: T.StructType,
+                 buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = [key] if isinstance(key, str) else list(key)
+        self.schema = schema
+        self.buckets = buckets
+
+    @property
+    def _data(self) -> str:
+        return f"{self.path}/data"
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(*[F.col(c) for c in self.key]), F.lit(self.buckets))
+
+    def _stored(self) -> DataFrame | None:
+        schema = T.StructType(list(self.schema) + [T.StructField("__bucket", T.IntegerType())])
+        try:
+            return self.spark.read.schema(schema).parquet(self._data)
+        except AnalysisException:
+            return None
+
+    def read(self) -> DataFrame:
+        stored = self._stored()
+        if stored is None:
+            return self.spark.createDataFrame([], self.schema)
+        return stored.drop("__bucket")
+
+    def merge(self, batch: DataFrame, merge_fn) -> DataFrame:
+        """Merge ``batch`` (already in the table's columns) with ``merge_fn(current, batch)``."""
+        batch = batch.select(*self.schema.fieldNames()).withColumn("__bucket", self._bucket())
+        # At most ``buckets`` values, so collecting them is bounded.
+        touched = [r["__bucket"] for r in batch.select("__bucket").distinct().collect()]
+        if not touched:
+            return self.read()
+        stored = self._stored()
+        current = None
+        if stored is not None:
+            current = stored.where(F.col("__bucket").isin(touched)).drop("__bucket")
+        merged = merge_fn(current, batch.drop("__bucket")).select(*self.schema.fieldNames()) \
+            .withColumn("__bucket", self._bucket())
+        staging = f"{self.path}/staging/{uuid.uuid4().hex}"
+        merged.write.partitionBy("__bucket").parquet(staging)
+        (self.spark.read.parquet(staging).select(*self.schema.fieldNames(), "__bucket")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("__bucket").parquet(self._data))
+        return self.read()

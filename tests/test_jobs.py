@@ -162,3 +162,18 @@ def test_read_capacity_feed_formats(spark, roots):
         norm_rows(feed.collect())
     with pytest.raises(ValueError):
         read_capacity_feed(spark, f"{out}/json", "xml")
+
+
+def test_bucketed_merges_match_one_shot(spark, roots):
+    t = Tables(spark, roots["odd"])
+    out = scratch("bucketed-")
+    a, b, c = split(t.host_hw, 3, 5)
+    for batch in (b, a, c, a):
+        current = jobs.upsert_host_hw(spark, batch, f"{out}/hosts")
+    assert norm_rows(current.collect()) == norm_rows(jobs.merge_host_hw(None, t.host_hw).collect())
+    x, y = split(t.vm_inventory, 2, 9)
+    jobs.upsert_vm_inventory(spark, y, f"{out}/vms", f"{out}/rej", "y")
+    vms = jobs.upsert_vm_inventory(spark, x, f"{out}/vms", f"{out}/rej", "x")
+    assert norm_rows(vms.collect()) == norm_rows(jobs.merge_vm_inventory(None, t.vm_inventory)
+                                                 .collect())
+    assert spark.read.parquet(f"{out}/rej").count() == t.vm_inventory.where("vm_uuid IS NULL").count()
