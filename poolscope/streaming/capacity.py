@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolscope.functions.units import bytes_to_unit, parse_number
-from poolscope.sources.store import VersionedStore
+from poolscope.sources.store import BucketedTable
 from poolscope.sources.tables import SCHEMAS
 from poolscope.streaming.sources import file_stream, only_new, run_available
 
@@ -29,20 +29,22 @@ def capacity_feed_incremental(spark: SparkSession, source: str, state: str,
     """Keep, per cluster name, the rows of its newest export while exports
     arrive as files. Late older exports never replace newer rows.
 
-    ``state`` holds the current table (a versioned store) and the stream's
-    checkpoint. Returns the current table after all available files."""
-    store = VersionedStore(spark, f"{state}/current")
+    ``state`` holds the current table, bucketed by cluster name so a batch
+    rewrites only the buckets it touches, and the stream's checkpoint.
+    Returns the current table after all available files."""
+    table = BucketedTable(spark, f"{state}/current", "cluster_name", SCHEMAS["capacity_feed"])
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*FEED_COLUMNS)
-        current = store.read("data")
+    def merge(current: DataFrame | None, rows: DataFrame) -> DataFrame:
         if current is not None:
-            rows = current.select(*FEED_COLUMNS).unionByName(rows)
-        store.commit({"data": newest_export_per_cluster(rows)})
+            rows = current.unionByName(rows)
+        return newest_export_per_cluster(rows)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch.select(*FEED_COLUMNS), merge)
 
     stream = file_stream(spark, source, SCHEMAS["capacity_feed"], glob, max_files_per_trigger)
     run_available(stream, f"{state}/checkpoint", upsert)
-    return store.read("data", SCHEMAS["capacity_feed"]).select(*FEED_COLUMNS)
+    return table.read().select(*FEED_COLUMNS)
 
 
 def shortfall_rows(feed: DataFrame) -> DataFrame:

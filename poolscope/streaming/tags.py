@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from poolscope.functions.names import with_split_name
 from poolscope.plans.compute import CLUSTER_ENTITY_TYPE, TAG_COLUMNS, TAG_VALUES, TAGS_COLUMNS
-from poolscope.sources.store import VersionedStore
+from poolscope.sources.store import BucketedTable
 from poolscope.sources.tables import SCHEMAS
 from poolscope.streaming.sources import file_stream, run_available
 
@@ -21,9 +21,9 @@ def cluster_tags_stream(spark: SparkSession, source: str, state: str, glob: str
     """Per cluster entity, the greatest text of each of the four tags seen so far.
 
     The per-entity maxima are a streaming aggregation whose state lives in
-    the checkpoint; each batch's updated entities replace their rows in the
-    current table, so no entity ever has two rows."""
-    store = VersionedStore(spark, f"{state}/current")
+    the checkpoint; each batch's updated entities are merged into the
+    current table (bucketed by entity), so no entity ever has two rows."""
+    table = BucketedTable(spark, f"{state}/current", "entity", STATE_SCHEMA)
     tags = file_stream(spark, source, SCHEMAS["tag_assignment"], glob, max_files_per_trigger)
     lowered = F.lower("tag_name")
     wide = (tags.where(F.lower("entity_type") == CLUSTER_ENTITY_TYPE.lower())
@@ -31,13 +31,15 @@ def cluster_tags_stream(spark: SparkSession, source: str, state: str, glob: str
             .agg(*[F.max(F.when(lowered == v.lower(), F.col("tag_name"))).alias(n)
                    for v, n in zip(TAG_VALUES, TAG_COLUMNS)]))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = store.read("data")
-        rows = batch.select("entity", *TAG_COLUMNS)
+    def merge(current: DataFrame | None, rows: DataFrame) -> DataFrame:
+        # Each column is a running maximum, so merging is idempotent and
+        # independent of the order batches are applied in.
         if current is not None:
-            rows = current.join(rows.select("entity"), "entity", "left_anti").unionByName(rows)
-        store.commit({"data": rows})
+            rows = current.unionByName(rows)
+        return rows.groupBy("entity").agg(*[F.max(c).alias(c) for c in TAG_COLUMNS])
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch.select("entity", *TAG_COLUMNS), merge)
 
     run_available(wide, f"{state}/checkpoint", upsert, output_mode="update")
-    current = store.read("data", STATE_SCHEMA)
-    return with_split_name(current, "entity").select(*TAGS_COLUMNS)
+    return with_split_name(table.read(), "entity").select(*TAGS_COLUMNS)
