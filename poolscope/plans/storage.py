@@ -102,10 +102,13 @@ def cluster_storage_from(vm_cluster: DataFrame, host_storage_rows: DataFrame,
                          as_of: _dt.date) -> DataFrame:
     """Distinct cluster-to-array map from placement and host storage rows.
 
-    Both sides are made distinct before the join; since the output is a
-    distinct list, this gives the same rows with far less data moved."""
+    Placement is made distinct first, so no storage row is multiplied by the
+    VMs of its host.  The storage rows join as they are: placement is small
+    enough to be broadcast (Spark checks its size; beyond that a shuffle
+    join with adaptive skew splitting takes over), and the final distinct is
+    the only shuffle of the storage rows."""
     storage = host_storage_rows.select(F.col("host_name").alias("host_key"), "allocated_tb",
-                                       "used_tb", "array_name", "tier").distinct()
+                                       "used_tb", "array_name", "tier")
     pairs = placements(vm_cluster).join(storage, "host_key", "inner")
     return (pairs.select("cluster_base", "cluster_suffix", "allocated_tb", "used_tb",
                          "array_name", "tier").distinct()
@@ -126,13 +129,10 @@ def storage_by_tier(chargeback_fact: DataFrame, host_dim: DataFrame, storage_dim
     """Allocated and used TB summed per cluster base, suffix, array and tier.
 
     Placement is reduced to distinct (cluster, host) first, so a host's
-    storage counts once per cluster it is placed in; host storage is summed
-    per (host, array, tier) before the join."""
-    dec = "decimal(38,4)"
-    hs = (host_storage(chargeback_fact, host_dim, storage_dim, date_dim)
-          .groupBy(F.col("host_name").alias("host_key"), "array_name", "tier")
-          .agg(F.sum(F.col("allocated_tb").cast(dec)).alias("allocated_tb"),
-               F.sum(F.col("used_tb").cast(dec)).alias("used_tb")))
+    storage counts once per cluster it is placed in.  The storage rows then
+    join placement directly and are summed once, map-side first."""
+    hs = host_storage(chargeback_fact, host_dim, storage_dim, date_dim) \
+        .withColumnRenamed("host_name", "host_key")
     pairs = placements(vm_cluster).join(hs, "host_key", "inner")
     # TB values carry four decimals, so the sums are exact decimals.
     return (pairs.groupBy("cluster_base", "cluster_suffix", "array_name", "tier")
