@@ -8,8 +8,9 @@ whose column is NULL.  Credentials travel as options (``user``,
 ``reload_table`` replaces a table's whole content in one transaction: the
 rows are written in parallel into a staging table, then a single statement
 batch on one connection empties the target and copies the staging rows by
-column name, committing once.  If anything fails the transaction is rolled
-back and the target keeps its previous rows.
+column name, committing once; the staging table is dropped after.  The
+column check runs before any rows are written.  If anything fails the
+transaction is rolled back and the target keeps its previous rows.
 """
 
 from __future__ import annotations
@@ -38,16 +39,19 @@ def reload_table(spark: SparkSession, df: DataFrame, url: str, table: str,
                  staging_table: str | None = None, **options) -> None:
     """Replace ``table``'s content with ``df`` atomically; columns match by name."""
     staging = staging_table or f"{table}_staging"
-    df.write.format("jdbc").option("url", url).option("dbtable", staging) \
-        .options(**options).mode("overwrite").save()
+    # Loading a JDBC relation reads only its schema, so the check costs no data transfer.
     target_cols = [c for c in spark.read.format("jdbc").option("url", url)
                    .option("dbtable", table).options(**options).load().columns]
     if sorted(c.lower() for c in target_cols) != sorted(c.lower() for c in df.columns):
         raise ValueError(f"columns of {table} {target_cols} differ from the rows' {df.columns}")
+    df.write.format("jdbc").option("url", url).option("dbtable", staging) \
+        .options(**options).mode("overwrite").save()
     by_name = {c.lower(): c for c in df.columns}
     cols = ", ".join(_quote(c) for c in target_cols)
     src = ", ".join(_quote(by_name[c.lower()]) for c in target_cols)
     jvm = spark.sparkContext._jvm
+    if "driver" in options:
+        jvm.java.lang.Class.forName(options["driver"])
     props = jvm.java.util.Properties()
     for k, v in options.items():
         props.setProperty(k, str(v))
@@ -55,11 +59,15 @@ def reload_table(spark: SparkSession, df: DataFrame, url: str, table: str,
     try:
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
-        stmt.executeUpdate(f"DELETE FROM {table}")
-        stmt.executeUpdate(f"INSERT INTO {table} ({cols}) SELECT {src} FROM {staging}")
+        try:
+            stmt.executeUpdate(f"DELETE FROM {table}")
+            stmt.executeUpdate(f"INSERT INTO {table} ({cols}) SELECT {src} FROM {staging}")
+            conn.commit()
+        except Exception:
+            conn.rollback()
+            raise
+        # The staging table was made by this call; the target no longer needs it.
+        stmt.executeUpdate(f"DROP TABLE {staging}")
         conn.commit()
-    except Exception:
-        conn.rollback()
-        raise
     finally:
         conn.close()
