@@ -1,9 +1,6 @@
 """Graph operators over edge DataFrames.
 
-``connected_components`` labels a bipartite graph by iterative minimum-label
-propagation; each round is two joins and two grouped minimums, and the label
-table is checkpointed to the session's checkpoint folder so lineage stays
-short and lost executors recompute only the last round.
+``connected_components`` labels each node with the smallest node it can reach.
 
 ``distinct_neighbour_counts`` counts, exactly, how many distinct nodes share
 at least one link with each node, without emitting node pairs: nodes get
@@ -25,44 +22,58 @@ from poolscope.session import checkpoint_root
 ID_BUCKETS = 64
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 1,
-                         max_rounds: int = 1000) -> DataFrame:
-    """Components of a bipartite graph with edges (left, right).
-
-    Returns (node, side, component) for every node, side being 'left' or
-    'right' and component the smallest left node of the component.  Each
-    round pulls the smallest label over two hops (left-right-left) and then
-    lets every node take its label's label, so the number of rounds grows
-    with the logarithm of the component diameter."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    edges = edges.select("left", "right").distinct().checkpoint()
-    labels = edges.select(F.col("left").alias("node")).distinct() \
-        .withColumn("label", F.col("node")).checkpoint()
-    for rnd in range(1, max_rounds + 1):
-        right = (edges.join(labels, edges["left"] == labels["node"])
-                 .groupBy("right").agg(F.min("label").alias("label")))
-        pulled = (edges.join(right, "right").groupBy("left").agg(F.min("label").alias("pulled")))
-        hop = (labels.join(pulled, labels["node"] == pulled["left"], "left")
-               .select("node", "label",
-                       F.least("label", F.coalesce("pulled", "label")).alias("__next")))
-        jumps = hop.select(F.col("node").alias("__via"), F.col("__next").alias("__jump"))
-        new = (hop.join(jumps, hop["__next"] == jumps["__via"], "left")
-               .select("node", F.least("__next", F.coalesce("__jump", "__next")).alias("__new"),
-                       "label"))
-        new = new.select("node", F.col("__new").alias("label"),
-                         (F.col("__new") < F.col("label")).alias("__changed"))
-        if rnd % checkpoint_every == 0:
-            new = new.checkpoint()
-        changed = new.where(F.col("__changed")).limit(1).count()
-        labels = new.drop("__changed")
-        if not changed:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Components of an undirected graph given as rows (src, dst).
+
+    Returns (node, component) for every node, component being the smallest
+    node of its component. Links with a NULL end are left out; a node linked
+    only with itself is a component of its own. Nodes may be of any type that
+    sorts.
+
+    Each round replaces links by links to smaller nodes in two steps: every
+    node first points its larger neighbours at the smallest node it sees,
+    then its smaller ones. Only links between (node, smaller node) remain,
+    so the table never grows, and the rounds needed grow with the logarithm
+    of the longest chain. A node with very many links costs nothing extra:
+    minimums combine before the shuffle, and the joins back can be split.
+    The links are saved in every round, so a plan never spans two rounds."""
+    checkpoint_root(edges.sparkSession)
+    ends = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+            .where(F.col("a").isNotNull() & F.col("b").isNotNull()))
+    links = ends.select(F.when(F.col("a") > F.col("b"), F.col("a")).otherwise(F.col("b")).alias("node"),
+                        F.when(F.col("a") > F.col("b"), F.col("b")).otherwise(F.col("a")).alias("low"))
+    links = links.distinct().checkpoint()
+    alone = links.where(F.col("node") == F.col("low"))
+    pairs, before = links.where(F.col("node") != F.col("low")), None
+    while True:
+        pairs = _point_smaller(_point_larger(pairs)).checkpoint()
+        now = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "low"))).first()
+        if now[0] == 0 or now == before:
             break
-    right = (edges.join(labels, edges["left"] == labels["node"])
-             .groupBy("right").agg(F.min("label").alias("label")))
-    return (labels.select("node", F.lit("left").alias("side"), F.col("label").alias("component"))
-            .unionByName(right.select(F.col("right").alias("node"), F.lit("right").alias("side"),
-                                      F.col("label").alias("component"))))
+        before = now
+    roots = pairs.select(F.col("low").alias("node")).unionByName(alone.select("node")).distinct()
+    return (pairs.select("node", F.col("low").alias("component"))
+            .unionByName(roots.join(pairs.select("node"), "node", "left_anti")
+                         .withColumn("component", F.col("node"))))
+
+
+def _point_larger(pairs: DataFrame) -> DataFrame:
+    """Every node's larger neighbours get linked with the smallest node it sees."""
+    seen = (pairs.groupBy(F.col("low").alias("via")).agg(F.min("low").alias("least"))
+            .unionByName(pairs.groupBy(F.col("node").alias("via")).agg(F.min("low").alias("least")))
+            .groupBy("via").agg(F.min("least").alias("least")))
+    return (pairs.join(seen, pairs["low"] == seen["via"])
+            .select("node", F.col("least").alias("low")))
+
+
+def _point_smaller(pairs: DataFrame) -> DataFrame:
+    """Every node and its smaller neighbours get linked with the smallest of them."""
+    least = pairs.groupBy(F.col("node").alias("via")).agg(F.min("low").alias("least"))
+    moved = (pairs.join(least, pairs["node"] == least["via"])
+             .where(F.col("low") != F.col("least"))
+             .select(F.col("low").alias("node"), F.col("least").alias("low")))
+    return moved.unionByName(least.select(F.col("via").alias("node"), F.col("least").alias("low"))) \
+        .distinct()
 
 
 def number_nodes(nodes: DataFrame, key: Sequence[str], distinct: bool = True) -> DataFrame:

@@ -38,21 +38,24 @@ def shared_storage_clusters(cluster_storage_rows: DataFrame) -> DataFrame:
         (F.col("reach") - F.lit(1)).cast("bigint").alias("neighbours"))
 
 
-def storage_domains(cluster_storage_rows: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def storage_domains(cluster_storage_rows: DataFrame) -> DataFrame:
     """Connected groups of cluster bases and arrays linked by shared storage.
 
-    Every base is labelled with the smallest base of its component."""
+    Every base is labelled with the smallest base of its component: bases
+    sort before arrays, so the smallest node of a component is a base."""
+    def node(kind: int, name: str):
+        return F.struct(F.lit(kind).alias("kind"), F.col(name).alias("name"))
+
     edges = (cluster_storage_rows
              .where(F.col("cluster_base").isNotNull() & F.col("array_name").isNotNull())
-             .select(F.col("cluster_base").alias("left"), F.col("array_name").alias("right"))
-             .distinct())
-    labels = connected_components(edges, checkpoint_every=checkpoint_every)
-    bases = labels.where(F.col("side") == "left")
-    sizes = (labels.groupBy("component")
-             .agg(F.count(F.when(F.col("side") == "left", F.lit(1))).alias("domain_bases"),
-                  F.count(F.when(F.col("side") == "right", F.lit(1))).alias("domain_arrays")))
-    return (bases.join(sizes, "component")
-            .select(F.col("node").alias("cluster_base"), F.col("component").alias("domain"),
+             .select(node(0, "cluster_base").alias("src"), node(1, "array_name").alias("dst")))
+    labels = connected_components(edges).select("node.kind", "node.name",
+                                                F.col("component.name").alias("domain"))
+    sizes = (labels.groupBy("domain")
+             .agg(F.count(F.when(F.col("kind") == 0, F.lit(1))).alias("domain_bases"),
+                  F.count(F.when(F.col("kind") == 1, F.lit(1))).alias("domain_arrays")))
+    return (labels.where(F.col("kind") == 0).join(sizes, "domain")
+            .select(F.col("name").alias("cluster_base"), "domain",
                     "domain_bases", "domain_arrays"))
 
 
