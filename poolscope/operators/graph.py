@@ -43,18 +43,20 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     links = ends.select(F.when(F.col("a") > F.col("b"), F.col("a")).otherwise(F.col("b")).alias("node"),
                         F.when(F.col("a") > F.col("b"), F.col("b")).otherwise(F.col("a")).alias("low"))
     links = links.distinct().checkpoint()
-    alone = links.where(F.col("node") == F.col("low"))
-    pairs, before = links.where(F.col("node") != F.col("low")), None
-    while True:
+    pairs = links.where(F.col("node") != F.col("low"))
+    now, before = _state(pairs), None
+    while now != before:
         pairs = _point_smaller(_point_larger(pairs)).checkpoint()
-        now = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "low"))).first()
-        if now[0] == 0 or now == before:
-            break
-        before = now
-    roots = pairs.select(F.col("low").alias("node")).unionByName(alone.select("node")).distinct()
-    return (pairs.select("node", F.col("low").alias("component"))
-            .unionByName(roots.join(pairs.select("node"), "node", "left_anti")
-                         .withColumn("component", F.col("node"))))
+        now, before = _state(pairs), now
+    # Every remaining link leads to the smallest node of its component.
+    both = F.explode(F.array(F.struct("node", F.col("low").alias("component")),
+                             F.struct(F.col("low").alias("node"), F.col("low").alias("component"))))
+    alone = links.where(F.col("node") == F.col("low")).join(pairs, "node", "left_anti")
+    return pairs.unionByName(alone).select(both.alias("found")).select("found.*").distinct()
+
+
+def _state(pairs: DataFrame) -> tuple:
+    return tuple(pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "low"))).first())
 
 
 def _point_larger(pairs: DataFrame) -> DataFrame:
