@@ -6,19 +6,18 @@ shingles reaches a threshold; groups are the connected components. The work:
 1. Each text becomes its distinct shingles, a key of the whole set and a
    MinHash signature. Documents with the same set are one class from here on,
    so a million exact copies cost one row.
-2. The forest holds the signature in several sorted orders, each starting at
-   another place. Classes that share the first ``DEPTH`` values of an order
-   form a region. Every class of a region becomes a candidate of the region's
-   first class, and in regions that hold more than a pair, at each further
-   depth again, of the first class that shares the longer prefix.
-3. Candidates are confirmed on the full sets, and links give components.
-4. A region whose classes still lie in several components is compared in
-   full, across components only, in blocks of bounded size: signatures first,
-   then full sets. So no link is lost to a region's size, and no group is
-   ever expanded into all its pairs.
-
-Texts are hashed again when a pair is confirmed, which keeps full sets out of
-storage. Intermediate tables lie in the session's checkpoint folder.
+2. The forest holds the signatures in several sorted orders, each starting at
+   another value. Classes that share the first ``DEPTH`` values of an order form
+   a region; where that is crowded, those that share ``DEEPER`` values. Sorted
+   neighbours in a region have the longest common prefixes. Where their
+   signatures look similar enough, they go into one cluster.
+3. Within each cluster all full sets are compared, large clusters in pairs of
+   blocks. An index of the shingles in a block counts what two sets have in
+   common, so only sets that share something cost time.
+
+Steps 2 and 3 return spanning trees, never all pairs of a group, so the output
+grows with the documents however alike they are. Intermediate tables lie in the
+session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -36,12 +35,13 @@ from poolscope.operators.graph import connected_components
 from poolscope.session import run_folder
 
 TREES = 20  # sorted orders of the signature
-DEPTH = 4  # values that classes of a region share; at 0.8, one pair in 40,000 shares no region
-DEEPER = (8, 12)  # further depths of regions with more than two classes
+DEPTH = 4  # values that a region shares; at 0.8, one pair in 40,000 shares no region
+DEEPER = 8  # values that a crowded region shares
+CROWDED = 1000  # classes
 VALUES = TREES * DEPTH
-BLOCK = 1000  # classes on either side of one block comparison
-PARTNERS = 500  # candidates confirmed beside one copy of a text
+NEIGHBOURS = 32  # following classes of a region that each class is compared with
 SLACK = 0.2  # signatures may fall this far below the threshold: over four standard deviations
+BLOCK = 1_000_000  # shingles on either side of one comparison
 
 _rng = np.random.default_rng(11)
 _LOW, _HIGH = _rng.integers(0, 1 << 31, (2, VALUES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -55,172 +55,168 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     100 * intersection >= ``percent`` * union. component_id is the smallest
     doc_id reachable over links, itself included, and kept says that the row
     has that id. A null, empty or blank text has no shingles and links with
-    nothing. Rows that repeat a doc_id count as one document. A null doc_id is
+    nothing. Repeated rows count as one document; where rows of one doc_id hold
+    different texts, each text is linked with its own copies. A null doc_id is
     returned with a null component and kept."""
     spark = docs.sparkSession
     folder = run_folder(spark, "near-duplicates")
     texts = docs.select("doc_id", "text")
     texts.mapInArrow(partial(_features, shingle=shingle),
-                     "doc_id bigint, n_shingles bigint, key binary, signature binary") \
+                     "doc_id bigint, n_shingles bigint, key binary, regions array<bigint>, marks binary") \
         .write.parquet(f"{folder}/features")
     features = spark.read.parquet(f"{folder}/features")
     linkable = features.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-
     classes = linkable.groupBy("key").agg(F.min("doc_id").alias("class_id"))
-    members = (linkable.join(classes.withColumnRenamed("key", "class_key"),
-                             (F.col("key") == F.col("class_key")) & (F.col("doc_id") == F.col("class_id")))
-               .dropDuplicates(["class_id"]))
-    members.select("class_id", "n_shingles", "signature").write.parquet(f"{folder}/classes")
+    linkable.join(classes.withColumnRenamed("key", "class_key"),
+                  (F.col("key") == F.col("class_key")) & (F.col("doc_id") == F.col("class_id"))) \
+        .dropDuplicates(["class_id"]).select("class_id", "n_shingles", "regions", "marks") \
+        .write.parquet(f"{folder}/classes")
     members = spark.read.parquet(f"{folder}/classes")
 
-    _regions(members).write.parquet(f"{folder}/regions")
-    regions = spark.read.parquet(f"{folder}/regions")
-    pairs = regions.where(F.col("first") != F.col("class_id")) \
-        .select(F.col("first").alias("a"), F.col("class_id").alias("b")).distinct()
-    confirm = partial(_confirmed, texts=texts, shingle=shingle, percent=percent)
-    # Ids that stand for several texts link all of them.
-    repeated = linkable.join(classes, "key").where(F.col("doc_id") != F.col("class_id")) \
-        .groupBy("doc_id").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")) \
-        .where(F.col("low") != F.col("high")).select(F.col("low").alias("src"), F.col("high").alias("dst"))
-    near = connected_components(confirm(pairs).unionByName(repeated))
-
-    rest = _across_components(regions, members, near, percent / 100 - SLACK)
-    joined = connected_components(confirm(rest.distinct()).select(
-        "src", "dst").join(near.select(F.col("node").alias("src"), F.col("component").alias("c1")), "src", "left")
-        .join(near.select(F.col("node").alias("dst"), F.col("component").alias("c2")), "dst", "left")
-        .select(F.coalesce("c1", "src").alias("src"), F.coalesce("c2", "dst").alias("dst")))
-
-    joined = joined.select(F.col("node").alias("component"), F.col("component").alias("final"))
-    near = near.withColumnRenamed("node", "class_id")
-    named = (classes.join(near, "class_id", "left")
-             .select("key", F.coalesce("component", "class_id").alias("component"))
-             .join(joined, "component", "left")
-             .select("key", F.coalesce("final", "component").alias("component_id")))
-    found = features.join(named, "key", "left").select(
+    clusters = connected_components(_neighbours(members, percent / 100 - SLACK))
+    near = connected_components(_confirmed(clusters, members, texts, shingle, percent))
+    named = (classes.join(near.withColumnRenamed("node", "class_id"), "class_id", "left")
+             .select("key", F.coalesce("component", "class_id").alias("component_id")))
+    found = features.select("doc_id", "n_shingles", "key").join(named, "key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
 def _features(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+    """Per text: size and key of its set, its region in each order at both depths, and a byte of each value."""
     for batch in batches:
-        words, sizes, keys, signatures = split_words(batch["text"], SPACED), [], [], []
-        for k in range(batch.num_rows):
+        words, n = split_words(batch["text"], SPACED), batch.num_rows
+        sizes, keys = np.zeros(n, np.int64), []
+        signature = np.full((n, VALUES), 0xFFFFFFFF, np.uint32)
+        for k in range(n):
             own = shingles(words, shingle, k)
-            sizes.append(len(own))
-            sums = np.array([len(own), own.sum(), mix(own + np.uint64(1)).sum()], np.uint64)
-            keys.append(sums.tobytes())
-            signatures.append(_signature(own))
-        yield pa.record_batch([batch["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()),
-                               pa.array(keys, pa.binary()), pa.array(signatures, pa.binary())],
-                              ["doc_id", "n_shingles", "key", "signature"])
-
-
-def _signature(own: np.ndarray) -> bytes:
-    """The smallest value of each of the hash functions over a set."""
-    least = np.full(VALUES, 0xFFFFFFFF, np.uint32)
-    for at in range(0, len(own), 4096):
-        part = own[at:at + 4096]
-        low, high = part.astype(np.uint32), (part >> np.uint64(32)).astype(np.uint32)
-        np.minimum(least, (low * _LOW + high * _HIGH).min(1), out=least)
-    return least.tobytes()
-
-
-def _regions(members: DataFrame) -> DataFrame:
-    """(region, class_id, first, classes): classes sharing a prefix of an order, and its first."""
-    twice = F.concat("signature", "signature")
-
-    def prefixes(depth: int):
-        return [F.xxhash64(F.lit(t), F.lit(depth), F.substring(twice, 4 * DEPTH * t + 1, 4 * depth))
-                for t in range(TREES)]
-
-    found, level = None, members
-    for depth in (DEPTH, *DEEPER):
-        rows = level.select("class_id", "signature", F.explode(F.array(*prefixes(depth))).alias("region"))
-        sizes = (rows.groupBy("region").agg(F.count(F.lit(1)).alias("classes"), F.min("class_id").alias("first"))
-                 .where(F.col("classes") > 1))
-        rows = rows.select("region", "class_id").join(sizes, "region") \
-            .withColumn("depth", F.lit(depth))
-        found = rows if found is None else found.unionByName(rows)
-        crowded = rows.where(F.col("classes") > 2).select("class_id").distinct()
-        level = level.join(crowded, "class_id", "left_semi")
-    return found
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough, as (src, dst).
-
-    A text is sent once for up to PARTNERS of its candidates, which follow it
-    in the sorted partition."""
-    groups = F.ceil(F.col("partners") / F.lit(PARTNERS))
-    pairs = pairs.join(pairs.groupBy("a").agg(F.count(F.lit(1)).alias("partners")), "a") \
-        .select("a", F.pmod(F.xxhash64("b"), groups).alias("part"), "b")
-    rows = (pairs.select("a", "part", F.lit(0).alias("place"), F.col("a").alias("doc_id")).distinct()
-            .unionByName(pairs.select("a", "part", F.lit(1).alias("place"), F.col("b").alias("doc_id"))))
-    ordered = (rows.join(texts.where("doc_id is not null"), "doc_id").repartition("a", "part")
-               .sortWithinPartitions("a", "part", "place"))
-    return ordered.select("a", "place", "doc_id", "text").mapInArrow(
-        partial(_compare, shingle=shingle, percent=percent), "src bigint, dst bigint")
-
-
-def _compare(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
-    held = np.zeros(0, np.uint64)
+            sizes[k] = len(own)
+            keys.append(np.array([len(own), own.sum(), mix(own + np.uint64(1)).sum()], np.uint64).tobytes())
+            for at in range(0, len(own), 4096):
+                part = own[at:at + 4096]
+                low, high = part.astype(np.uint32), (part >> np.uint64(32)).astype(np.uint32)
+                np.minimum(signature[k], (low * _LOW + high * _HIGH).min(1), out=signature[k])
+        regions = np.zeros((n, 2, TREES), np.uint64)
+        for t in range(TREES):
+            total = np.full(n, t + 1, np.uint64)
+            for d in range(DEEPER):
+                total = mix(total + signature[:, (t * DEPTH + d) % VALUES])
+                if d + 1 in (DEPTH, DEEPER):
+                    regions[:, int(d + 1 == DEEPER), t] = total
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * 2 * TREES),
+                                         pa.array(regions.reshape(-1).view(np.int64)))
+        marks = [row.tobytes() for row in signature.astype(np.uint8)]
+        yield pa.record_batch([batch["doc_id"].cast(pa.int64()), pa.array(sizes), pa.array(keys, pa.binary()),
+                               lists, pa.array(marks, pa.binary())],
+                              ["doc_id", "n_shingles", "key", "regions", "marks"])
+
+
+def _neighbours(members: DataFrame, least: float) -> DataFrame:
+    """Links (src, dst) that connect classes with similar signatures in the same region."""
+    places = members.select("class_id", F.posexplode(F.slice("regions", 1, TREES)).alias("tree", "region"))
+    shared = (places.groupBy("region").agg(F.count(F.lit(1)).alias("classes")).where(F.col("classes") > 1))
+    rows = places.join(shared, "region").join(members, "class_id")
+    region = F.when(F.col("classes") > CROWDED, F.get("regions", F.col("tree") + TREES)).otherwise(F.col("region"))
+    order = F.concat(F.expr(f"substring(marks, tree * {DEPTH} + 1)"), F.expr(f"substring(marks, 1, tree * {DEPTH})"))
+    return (rows.select(region.alias("region"), order.alias("marks"), "class_id", "n_shingles")
+            .repartition("region").sortWithinPartitions("region", "marks")
+            .mapInArrow(partial(_similar, least=least), "src bigint, dst bigint"))
+
+
+def _similar(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    held = None  # the last rows of the batch before
     for batch in batches:
-        words, links = split_words(batch["text"], SPACED), []
-        for k, (a, place, b) in enumerate(zip(*(batch[c].to_pylist() for c in ("a", "place", "doc_id")))):
-            own = shingles(words, shingle, k)
-            if not place:
-                held = own
-                continue
-            low, high = sorted((len(own), len(held)))
-            if 100 * low >= percent * high:
-                both = np.concatenate((own, held))
-                both.sort()
-                common = int((both[1:] == both[:-1]).sum())
-                if 100 * common >= percent * (low + high - common) and common:
-                    links.append((a, b))
-        yield pa.record_batch([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["src", "dst"])
-
-
-def _across_components(regions: DataFrame, members: DataFrame, near: DataFrame, least: float) -> DataFrame:
-    """Likely pairs (a, b) within a region but across components.
-
-    Only classes outside the region's largest component are compared with all
-    others. Both sides are dealt into blocks, each pair of blocks is one group,
-    and a group never holds more than about two blocks of rows."""
-    labelled = (regions.where((F.col("depth") == DEPTH) & (F.col("classes") > 2))
-                .join(near.withColumnRenamed("node", "class_id"), "class_id", "left")
-                .select("region", "class_id", F.coalesce("component", "class_id").alias("component")))
-    parts = labelled.groupBy("region", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed = (parts.groupBy("region").agg(F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("top"))
-             .where(F.col("all") > F.col("top.n"))
-             .select("region", F.col("top.component").alias("main"),
-                     F.ceil((F.col("all") - F.col("top.n")) / BLOCK).cast("int").alias("rows"),
-                     F.ceil(F.col("all") / BLOCK).cast("int").alias("columns")))
-    rows = labelled.join(mixed, "region").join(members, "class_id")
-    other = F.col("component") != F.col("main")
-    salt = F.xxhash64("class_id")
-    left = rows.where(other).withColumn("row", F.pmod(salt, "rows").cast("int")) \
-        .withColumn("column", F.explode(F.sequence(F.lit(0), F.col("columns") - 1))).withColumn("side", F.lit(0))
-    right = rows.withColumn("column", F.pmod(salt, "columns").cast("int")) \
-        .withColumn("row", F.explode(F.sequence(F.lit(0), F.col("rows") - 1))).withColumn("side", F.lit(1))
-    columns = ["region", "row", "column", "side", "class_id", "component", "n_shingles", "signature"]
-    return (left.select(*columns).unionByName(right.select(*columns)).groupBy("region", "row", "column")
-            .applyInArrow(_likely(least), "a bigint, b bigint"))
-
-
-def _likely(least: float):
+        table = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+        region, ids, size = (table[c].to_numpy() for c in ("region", "class_id", "n_shingles"))
+        marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(-1, VALUES)
+        pairs = [np.zeros((2, 0), np.int64)]
+        for step in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
+            a = np.flatnonzero(region[step:] == region[:-step])
+            if not len(a):
+                break
+            b = a + step
+            fit = np.minimum(size[a], size[b]) >= least * np.maximum(size[a], size[b])
+            a, b = a[fit], b[fit]
+            alike = (marks[a] == marks[b]).mean(1) >= least
+            pairs.append(np.stack((a[alike], b[alike])))
+        part = join_parts(np.arange(len(ids)), *np.concatenate(pairs, 1))
+        moved = np.flatnonzero(part != np.arange(len(ids)))
+        yield pa.record_batch([pa.array(ids[part[moved]]), pa.array(ids[moved])], ["src", "dst"])
+        held = table.slice(max(0, len(ids) - NEIGHBOURS))
+
+
+def join_parts(part: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest member of each element's part, after linking each a with its b."""
+    while True:
+        low = np.minimum(part[a], part[b])
+        new = part.copy()
+        for end in (a, b, part[a], part[b]):
+            np.minimum.at(new, end, low)
+        new = new[new]
+        if np.array_equal(new, part):
+            return part
+        part = new
+
+
+def _confirmed(clusters: DataFrame, members: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links (src, dst) that connect classes whose full sets are similar enough.
+
+    Small clusters share a comparison until it holds about a block. A large one
+    is cut into blocks, and each pair of its blocks is a comparison."""
+    rows = clusters.withColumnRenamed("node", "class_id").join(members.select("class_id", "n_shingles"), "class_id")
+    sizes = rows.groupBy("component").agg(F.sum("n_shingles").alias("total"))
+    sizes = sizes.withColumn("blocks", F.ceil(F.col("total") / BLOCK).cast("int")).checkpoint()
+    groups = int((sizes.agg(F.sum("total")).first()[0] or 0) * 4 // BLOCK) + 1
+    rows = rows.join(sizes, "component").withColumn(
+        "block", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    large = F.col("blocks") > 1
+    placed = rows.select(
+        "class_id", "block", F.when(large, F.col("component")).alias("cluster"),
+        F.when(~large, F.pmod(F.xxhash64("component"), F.lit(groups))).alias("mixed"),
+        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return (placed.join(texts.dropna(subset=["doc_id"]).withColumnRenamed("doc_id", "class_id"), "class_id")
+            .groupBy("cluster", "mixed", "low", "high").applyInArrow(_compare(shingle, percent), "src bigint, dst bigint"))
+
+
+def _compare(shingle: int, percent: int):
     def compare(table: pa.Table) -> pa.Table:
-        side = table["side"].to_numpy()
-        ids, parts, sizes = (table[c].to_numpy() for c in ("class_id", "component", "n_shingles"))
-        marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, VALUES)
-        right, found = np.flatnonzero(side == 1), []
-        for k in np.flatnonzero(side == 0):
-            low, high = np.minimum(sizes[right], sizes[k]), np.maximum(sizes[right], sizes[k])
-            fit = right[(parts[right] != parts[k]) & (low >= least * high)]
-            for x in fit[(marks[fit] == marks[k]).mean(1) >= least]:
-                found.append((min(ids[k], ids[x]), max(ids[k], ids[x])))
-        found = sorted(set(found))
-        return pa.table({"a": pa.array([x[0] for x in found], pa.int64()),
-                         "b": pa.array([x[1] for x in found], pa.int64())})
+        ids, n = table["class_id"].to_numpy(), table.num_rows
+        words = split_words(table["text"].combine_chunks(), SPACED)
+        sets = [shingles(words, shingle, k) for k in range(n)]
+        size = np.array([len(x) for x in sets])
+        owner, first = np.repeat(np.arange(n), size), np.concatenate(([0], np.cumsum(size)))
+        # Postings: the sets that hold each shingle, one run per distinct shingle.
+        every = np.concatenate(sets)
+        order = np.argsort(every, kind="stable")
+        run = np.flatnonzero(np.diff(every[order], prepend=~every[order[:1]]))
+        length = np.diff(run, append=len(order))
+        posting, of = owner[order], np.empty(len(order), np.int64)
+        of[order] = np.repeat(np.arange(len(run)), length)
+        a, b = [], []
+        for k in range(n):
+            mine = of[first[k]:first[k + 1]]
+            mine = mine[length[mine] > 1]
+            if not len(mine):
+                continue
+            count = length[mine]
+            at = np.repeat(run[mine] - np.cumsum(count) + count, count) + np.arange(count.sum())
+            common = np.bincount(posting[at], minlength=n)
+            linked = np.flatnonzero((100 * common >= percent * (size[k] + size - common)) & (np.arange(n) != k))
+            if len(linked):
+                a.append(np.full(len(linked), k))
+                b.append(linked)
+                if len(a) >= 256:
+                    a, b = _tree(n, a, b)
+        part = join_parts(np.arange(n), *(np.concatenate([np.zeros(0, np.int64), *x]) for x in (a, b)))
+        moved = np.flatnonzero(part != np.arange(n))
+        return pa.table({"src": pa.array(ids[part[moved]], pa.int64()), "dst": pa.array(ids[moved], pa.int64())})
 
     return compare
+
+
+def _tree(n: int, a: list[np.ndarray], b: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """As many links as connect the same elements."""
+    part = join_parts(np.arange(n), np.concatenate(a), np.concatenate(b))
+    moved = np.flatnonzero(part != np.arange(n))
+    return [part[moved]], [moved]
