@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from poolscope.llm.tokens import Encoder
+from poolscope.llm.tokens import encoder
 
 PIECE = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
          "sequence_id bigint, offset bigint, ids binary")
@@ -107,7 +107,7 @@ class Pool:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], sent, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, pool = Encoder(sent.value), Pool(capacity)
+    tokens, pool = encoder(sent.value), Pool(capacity)
     sequence = TaskContext.get().partitionId() << 36
     rows: list[tuple] = []
 
@@ -130,7 +130,7 @@ def _pack(batches: Iterator[pa.RecordBatch], sent, capacity: int, end_id: int) -
     for batch in batches:
         docs = batch["doc_id"].to_pylist()
         for low in range(0, batch.num_rows, 1000):
-            ids, ends = encoder.encode(batch["text"].slice(low, 1000))
+            ids, ends = tokens.encode(batch["text"].slice(low, 1000))
             for k, doc in enumerate(docs[low:low + 1000]):
                 own = np.append(ids[ends[k]:ends[k + 1]], np.uint32(end_id))
                 whole = len(own) - len(own) % capacity

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from tokenizers import Tokenizer
 from poolscope.llm.words import BASE, _power, mix, text_bytes
 
 SLICE = 1 << 20  # bytes split together
-KEPT = 400_000  # pieces whose ids a task remembers
+KEPT = 1_500_000  # pieces whose ids a process remembers
 OTHER, LETTER, NUMBER, SPACE = range(4)
 ENDINGS = {"s": 2, "t": 2, "m": 2, "d": 2, "re": 3, "ve": 3, "ll": 3}  # pieces that begin with an apostrophe
 
@@ -72,9 +73,9 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        """Known pieces: their hashes in order, and where the ids of each lie in one array."""
+        self.hashes, self.begin, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
-        self.begin, self.size = np.zeros(KEPT * 2, np.int64), np.zeros(KEPT * 2, np.int64)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts after each other, and the n + 1 offsets of the texts; null is empty."""
@@ -102,33 +103,38 @@ class Encoder:
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values[point] * _power(BASE, len(point))[:len(point)])))
         hashes = (sums[ends] - sums[starts]) * _power(pow(BASE, -1, 1 << 64), len(point))[starts]
         distinct, where, which = np.unique(hashes, return_index=True, return_inverse=True)
-        slots = self._slots(distinct.tolist(), text, starts[where], ends[where])[which]
-        sizes = self.size[slots]
-        at = np.repeat(self.begin[slots] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        slots = self._slots(distinct, text, starts[where], ends[where])
+        sizes = self.size[slots][which]
+        at = np.repeat(self.begin[slots][which] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         return self.ids[at], sizes, np.searchsorted(starts, lead[edges])
 
-    def _slots(self, hashes: list[int], text: str, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        if len(self.slots) + len(hashes) > KEPT:
+    def _slots(self, distinct: np.ndarray, text: str, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Places of distinct sorted hashes among the known ones; pieces not met before are encoded."""
+        if len(self.hashes) + len(distinct) > KEPT:
             self._forget()
-        if len(hashes) > len(self.begin):
-            self.begin, self.size = np.zeros(2 * len(hashes), np.int64), np.zeros(2 * len(hashes), np.int64)
-        slots = np.array([self.slots.get(h, -1) for h in hashes], np.int64)
-        new = np.flatnonzero(slots < 0)
-        if len(new):
-            found = self.tokenizer.encode_batch_fast([text[a:b] for a, b in zip(start[new].tolist(), end[new].tolist())],
-                                                     add_special_tokens=False)
-            lists = [x.ids for x in found]
-            size = np.fromiter(map(len, lists), np.int64, len(lists))
-            flat = np.fromiter((i for x in lists for i in x), np.uint32, int(size.sum()))
-            while self.used + len(flat) > len(self.ids):
-                self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-            self.ids[self.used:self.used + len(flat)] = flat
-            slots[new] = np.arange(len(self.slots), len(self.slots) + len(new))
-            self.begin[slots[new]] = self.used + np.cumsum(size) - size
-            self.size[slots[new]] = size
-            self.used += len(flat)
-            self.slots.update(zip((hashes[k] for k in new.tolist()), slots[new].tolist()))
-        return slots
+        at = np.searchsorted(self.hashes, distinct)
+        new = np.append(self.hashes, np.uint64(0))[at] != distinct if len(self.hashes) else np.ones(len(at), bool)
+        new |= at == len(self.hashes)
+        if new.any():
+            words = [text[a:b] for a, b in zip(start[new].tolist(), end[new].tolist())]
+            lists = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            size = np.fromiter(map(len, lists), np.int32, len(lists))
+            used = self.used + int(size.sum())
+            if used > len(self.ids):
+                self.ids = np.concatenate((self.ids, np.zeros(max(used - len(self.ids), len(self.ids)), np.uint32)))
+            self.ids[self.used:used] = np.fromiter(chain.from_iterable(lists), np.uint32, used - self.used)
+            begin = self.used + np.cumsum(size) - size
+            self.hashes, self.begin, self.size = (np.insert(old, at[new], add) for old, add in (
+                (self.hashes, distinct[new]), (self.begin, begin), (self.size, size)))
+            self.used = used
+            at = at + np.cumsum(new) - new  # each new piece moves the later ones by one place
+        return at
+
+
+@cache
+def encoder(definition: str) -> Encoder:
+    """One encoder per process, so that later tasks know the pieces of earlier ones."""
+    return Encoder(definition)
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
