@@ -25,6 +25,7 @@ BUCKETS = 1 << 16  # hashed trigrams counted per language
 SWITCH = 12.0  # log-likelihood that a change of language costs
 SCRIPT_SHARE = 0.01  # a language uses a script that holds this share of its letters
 SLICE = 1 << 20  # bytes scored together
+GROUP = 1 << 22  # bytes labelled together
 UNKNOWN = "und"
 SPAN = "array<struct<lang:string,first_word:bigint,n_words:bigint>>"
 
@@ -106,7 +107,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = text_bytes(batch["text"])
         names, lang = np.unique(np.array(batch["lang"].to_pylist(), object).astype(str), return_inverse=True)
-        where = np.repeat(lang, np.diff(offsets))
+        where = np.repeat(lang.astype(np.int16), np.diff(offsets))
         for low, high in _slices(data, offsets):
             part, of = data[low:high], where[low:high].astype(np.int64)
             width = BUCKETS + len(SCRIPTS)
@@ -136,10 +137,7 @@ def _word_scores(data: np.ndarray, offsets: np.ndarray, model: Model) -> tuple[n
         score = np.add.reduceat(model.logs[_grams(part)], start, axis=0)
         size = np.add.reduceat(letter.astype(np.int64), start)
         kind = _script[part]
-        seen = np.zeros((len(SCRIPTS), len(part)), np.int64)
-        seen[kind[kind >= 0], np.flatnonzero(kind >= 0)] = 1
-        written = np.add.reduceat(seen, start, axis=1).T
-        main = np.where(written.any(1), written.argmax(1), -1)
+        main = np.maximum.reduceat(kind, start)  # of a word in several scripts, the one beyond Latin
         allowed = np.where(main[:, None] >= 0, model.scripts[main], False)
         parts.append((start + low, size, allowed, score))
     if not parts:
@@ -177,36 +175,56 @@ def _viterbi(score: np.ndarray, first: np.ndarray) -> np.ndarray:
     return lang
 
 
+def _groups(column: pa.Array) -> Iterator[np.ndarray]:
+    """Rows of similar length together, about GROUP bytes at a time: the Viterbi pass takes as
+    many steps as the longest text of a group has words."""
+    size = np.diff(text_bytes(column)[1])
+    order = np.argsort(-size, kind="stable")
+    group = np.cumsum(size[order]) // GROUP
+    yield from np.split(order, np.flatnonzero(np.diff(group)) + 1)
+
+
 def _identify(batches: Iterator[pa.RecordBatch], sent) -> Iterator[pa.RecordBatch]:
     model = sent.value
-    names, n_lang = model.languages, len(model.languages)
     for batch in batches:
-        data, offsets = text_bytes(batch["text"])
-        pred, share = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows)
-        spans: list[list[dict]] = [[] for _ in range(batch.num_rows)]
-        if n_lang and len(data):
-            start, size, allowed, score = _word_scores(data, offsets, model)
-            first = np.searchsorted(start, offsets)
-            known = allowed.any(1)
-            open_ = np.where(known[:, None] & ~allowed, np.float32(-1e4), np.float32(0)) + score
-            lang = _viterbi(open_, first)
-            text = np.repeat(np.arange(batch.num_rows), np.diff(first))
-            letters = np.bincount(text * n_lang + lang, size, batch.num_rows * n_lang).reshape(-1, n_lang)
-            sure = np.bincount(text * n_lang + lang, size * known, batch.num_rows * n_lang).reshape(-1, n_lang)
-            top = letters.argmax(1)
-            share = sure[np.arange(len(top)), top] / np.maximum(letters.sum(1), 1)
-            head = np.flatnonzero(np.diff(text * n_lang + lang, prepend=-1))
-            for a, b in zip(head.tolist(), [*head[1:].tolist(), len(text)]):
-                spans[text[a]].append({"lang": names[lang[a]], "first_word": a - int(first[text[a]]), "n_words": b - a})
-            plain = np.concatenate(([0], np.cumsum(_script[data] == 0)))
-            plain = plain[offsets[1:]] > plain[offsets[:-1]]
-            for k in np.flatnonzero(np.diff(first)):
-                if plain[k] or any(map(str.isalpha, batch["text"][int(k)].as_py())):
-                    pred[k] = names[top[k]]
-                else:
-                    share[k], spans[k] = 0, []
+        n = batch.num_rows
+        pred, share, spans = np.full(n, UNKNOWN, object), np.zeros(n), np.empty(n, object)
+        for rows in _groups(batch["text"]):
+            pred[rows], share[rows], spans[rows] = _label(batch["text"].take(pa.array(rows)), model)
         new = {"lang_pred": pa.array(pred, pa.string()), "score": pa.array(share, pa.float64())}
         columns = {c: batch[c] for c in batch.schema.names}
-        columns |= new | {"spans": pa.array(spans, pa.list_(pa.struct(
+        columns |= new | {"spans": pa.array(spans.tolist(), pa.list_(pa.struct(
             [("lang", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64())])))}
         yield pa.record_batch(list(columns.values()), list(columns))
+
+
+def _label(column: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language, share and spans of each text."""
+    names, n_lang, n = model.languages, len(model.languages), len(column)
+    pred, share, spans = np.full(n, UNKNOWN, object), np.zeros(n), np.empty(n, object)
+    spans[:] = [[] for _ in range(n)]
+    data, offsets = text_bytes(column)
+    if not n_lang or not len(data):
+        return pred, share, spans
+    start, size, allowed, score = _word_scores(data, offsets, model)
+    first = np.searchsorted(start, offsets)
+    known = allowed.any(1)
+    score[known[:, None] & ~allowed] -= 1e4
+    lang = _viterbi(score, first)
+    text = np.repeat(np.arange(n), np.diff(first))
+    letters = np.bincount(text * n_lang + lang, size, n * n_lang).reshape(-1, n_lang)
+    sure = np.bincount(text * n_lang + lang, size * known, n * n_lang).reshape(-1, n_lang)
+    top = letters.argmax(1)
+    share = sure[np.arange(n), top] / np.maximum(letters.sum(1), 1)
+    head = np.flatnonzero(np.diff(text * n_lang + lang, prepend=-1))
+    for a, b in zip(head.tolist(), [*head[1:].tolist(), len(text)]):
+        spans[text[a]].append({"lang": names[lang[a]], "first_word": a - int(first[text[a]]), "n_words": b - a})
+    plain = np.concatenate(([0], np.cumsum(((data | 0x20) >= 0x61) & ((data | 0x20) <= 0x7A))))
+    plain = plain[offsets[1:]] > plain[offsets[:-1]]
+    for k in range(n):
+        # Without an ASCII letter, only the characters tell letters from marks.
+        if plain[k] or any(map(str.isalpha, column[k].as_py() or "")):
+            pred[k] = names[top[k]]
+        else:
+            share[k], spans[k] = 0, []
+    return pred, share, spans
