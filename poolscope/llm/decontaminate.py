@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poolscope.llm.words import PLAIN, split_words
+from poolscope.llm.words import PLAIN, bounded, split_words
 
 WINDOW = 13  # words of a window; a shorter item is one window
 BLOCK_CHARS = 32_000_000  # benchmark text sent to the tasks at once
-SHARD = 1 << 19  # words sorted together
+SHARD = 1 << 20  # words sorted together
 LOOKUPS = 1 << 15  # windows searched together
 
 MATCHES = "array<struct<item_id:string,item_start:bigint,doc_start:bigint,length:bigint>>"
@@ -62,9 +62,8 @@ def is_contaminated(percent: int = 5) -> Column:
 
 
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are not contaminated, with their own columns."""
-    kept = find_benchmark_text(docs.withColumn("__row", F.struct(*docs.columns)), benchmark)
-    return kept.where(~is_contaminated()).select("__row.*")
+    """The rows of ``docs`` that are not contaminated, without the added columns."""
+    return find_benchmark_text(docs, benchmark).where(~is_contaminated()).drop("n_words", "n_hit", "matches")
 
 
 def _windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,7 +80,7 @@ def _search(batches: Iterator[pa.RecordBatch], sent) -> Iterator[pa.RecordBatch]
     item, at, length = _windows(first)
     spread = np.arange(WINDOW)
     padded = np.concatenate((tokens, np.zeros(WINDOW, np.uint64)))
-    for batch in batches:
+    for batch in bounded(batches):
         words = split_words(batch["text"], PLAIN)
         # Texts follow each other, with a zero between them that no item holds.
         size, text = words.count(), np.repeat(np.arange(batch.num_rows), words.count())

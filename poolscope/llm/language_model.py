@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolscope.llm.words import SPACED, split_words, text_bytes
+from poolscope.llm.words import SPACED, bounded, split_words, text_bytes
 from poolscope.session import run_folder
 
 DEPTH = 3  # preceding bytes in the longest context
@@ -144,7 +144,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.record_batch([pa.array(np.full(len(items), kind, np.int32)), pa.array(items.view(np.int64)),
                                 pa.array(counts.astype(np.int64))], ["kind", "item", "n"])
 
-    for batch in batches:
+    for batch in bounded(batches):
         texts += batch.num_rows
         yield rows(WORD, *np.unique(split_words(batch["text"], SPACED).hash, return_counts=True))
         for _, code in _pieces(*text_bytes(batch["text"])):
@@ -157,7 +157,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _score(batches: Iterator[pa.RecordBatch], sent) -> Iterator[pa.RecordBatch]:
     counts, texts, scale, model = sent.value
     row = TaskContext.get().partitionId() << 40
-    for batch in batches:
+    for batch in bounded(batches):
         n = batch.num_rows
         words = split_words(batch["text"], SPACED)
         text = np.repeat(np.arange(n), words.count())

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from poolscope.llm.words import PLAIN, hash_word, split_words
+from poolscope.llm.words import PLAIN, bounded, hash_word, split_words
 
 #: Phrases that are always reported: label and words.
 PHRASES = {
@@ -110,7 +110,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     index = _index()
-    for batch in batches:
+    for batch in bounded(batches):
         words, n = split_words(batch["text"], PLAIN), batch.num_rows
         # Zeros between the texts keep phrases from spanning two of them.
         text = np.repeat(np.arange(n), words.count())

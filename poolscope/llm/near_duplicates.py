@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolscope.llm.words import SPACED, mix, shingles, split_words
+from poolscope.llm.words import SPACED, bounded, mix, shingles, split_words
 from poolscope.operators.graph import connected_components
 from poolscope.session import run_folder
 
@@ -84,7 +84,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
 def _features(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
     """Per text: size and key of its set, its region in each order at both depths, and a byte of each value."""
-    for batch in batches:
+    for batch in bounded(batches):
         words, n = split_words(batch["text"], SPACED), batch.num_rows
         sizes, keys = np.zeros(n, np.int64), []
         signature = np.full((n, VALUES), 0xFFFFFFFF, np.uint32)
