@@ -23,10 +23,16 @@ from poolscope.sources.tables import read_table
 LEAST_SHARE = 0.5  # of a text's letters in its main language
 
 
+def _plain_names(docs: DataFrame) -> DataFrame:
+    """The same columns under names that no operator adds; only text keeps its own."""
+    return docs.toDF(*[c if c == "text" else f"column_{k}" for k, c in enumerate(docs.columns)])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a main language; what has no letters or mixes languages evenly goes."""
-    named = identify_languages(docs.select(F.struct(*docs.columns).alias("row"), "text"), fit_languages(docs))
-    return named.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SHARE)).select("row.*")
+    named = identify_languages(_plain_names(docs), fit_languages(docs))
+    kept = named.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SHARE))
+    return kept.drop("lang_pred", "score", "spans").toDF(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,7 +44,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which less than a twentieth stands in a benchmark."""
-    return without_benchmark_text(docs, read_table(spark, folder, "benchmark"))
+    return without_benchmark_text(_plain_names(docs), read_table(spark, folder, "benchmark")).toDF(*docs.columns)
 
 
 def no_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
