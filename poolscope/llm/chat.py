@@ -38,15 +38,21 @@ def _listed(column: str, role: str, text: str) -> Callable[[DataFrame], DataFram
             value = F.when(value == old, F.lit(new)).otherwise(value)
         return value
 
-    turns = F.transform(F.coalesce(F.col(column), F.array()), lambda m: _turn(name(m[role]), m[text]))
-    return lambda df: df.select(_identity(df), turns.cast(TURNS).alias("turns"))
+    def build(df: DataFrame) -> DataFrame:
+        turns = F.transform(F.coalesce(F.col(column), F.array()), lambda m: _turn(name(m[role]), m[text]))
+        return df.select(_identity(df), turns.cast(TURNS).alias("turns"))
+
+    return build
 
 
 def _fields(*turns: tuple[str, tuple[str, ...]]) -> Callable[[DataFrame], DataFrame]:
     """One turn per role; several columns are joined by an empty line, missing ones left out."""
-    made = [_turn(role, F.concat_ws("\n\n", *[F.when(F.col(c) != "", F.col(c)) for c in columns]))
-            for role, columns in turns]
-    return lambda df: df.select(_identity(df), F.array(*made).cast(TURNS).alias("turns"))
+    def build(df: DataFrame) -> DataFrame:
+        made = [_turn(role, F.concat_ws("\n\n", *[F.when(F.col(c) != "", F.col(c)) for c in columns]))
+                for role, columns in turns]
+        return df.select(_identity(df), F.array(*made).cast(TURNS).alias("turns"))
+
+    return build
 
 
 def _rows(df: DataFrame) -> DataFrame:
