@@ -387,12 +387,12 @@ def storage_table_reload(spark: SparkSession, root: str,
     target = f"{out}/cluster_storage_table"
     earlier = storage.cluster_storage(t.chargeback_fact, t.host_dim, t.storage_dim, t.date_dim,
                                       t.vm_cluster, as_of - _dt.timedelta(days=1))
-    jobs.write_delimited(earlier, f"{out}/earlier_csv", "csv", single_file=True)
-    jobs.reload_from_file(spark, f"{out}/earlier_csv", target)
+    jobs.write_delimited(earlier, f"{out}/earlier_csv", "csv")
+    jobs.reload_from_file(spark, f"{out}/earlier_csv", target, null_tokens=("",))
     rows = storage.cluster_storage(t.chargeback_fact, t.host_dim, t.storage_dim, t.date_dim,
                                    t.vm_cluster, as_of)
-    jobs.write_delimited(rows, f"{out}/staged_csv", "csv", single_file=True)
-    return jobs.reload_from_file(spark, f"{out}/staged_csv", target)
+    jobs.write_delimited(rows, f"{out}/staged_csv", "csv")
+    return jobs.reload_from_file(spark, f"{out}/staged_csv", target, null_tokens=("",))
 
 
 def cluster_report_history(spark: SparkSession, root: str,
@@ -435,27 +435,27 @@ def capacity_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def capacity_feed_incremental(spark: SparkSession, root: str) -> DataFrame:
     return capacity_stream.capacity_feed_incremental(
-        spark, root, run_folder(spark, "feed_incremental"), glob="capacity_feed.parquet")
+        spark, root, run_folder(spark, "feed_incremental"), glob="capacity_feed.parque[t]")
 
 
 def capacity_shortfall_alerts(spark: SparkSession, root: str) -> DataFrame:
     return capacity_stream.capacity_shortfall_alerts(
-        spark, root, run_folder(spark, "shortfall_alerts"), glob="capacity_feed.parquet")
+        spark, root, run_folder(spark, "shortfall_alerts"), glob="capacity_feed.parque[t]")
 
 
 def cluster_tags_stream(spark: SparkSession, root: str) -> DataFrame:
     return tags_stream.cluster_tags_stream(
-        spark, root, run_folder(spark, "tags_stream"), glob="tag_assignment.parquet")
+        spark, root, run_folder(spark, "tags_stream"), glob="tag_assignment.parque[t]")
 
 
 def chargeback_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "chargeback_ingest")
     return chargeback_stream.chargeback_stream_ingest(
-        spark, root, f"{out}/table", f"{out}/state", glob="chargeback_fact.parquet")
+        spark, root, f"{out}/table", f"{out}/state", glob="chargeback_fact.parque[t]")
 
 
 def chargeback_daily_stream_totals(spark: SparkSession, root: str,
                                    allowed_delay_hours: float = 72.0) -> DataFrame:
     return chargeback_stream.chargeback_daily_stream_totals(
         spark, root, read_table(spark, root, "date_dim"), run_folder(spark, "daily_totals"),
-        allowed_delay_hours, glob="chargeback_fact.parquet")
+        allowed_delay_hours, glob="chargeback_fact.parque[t]")

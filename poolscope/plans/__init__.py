@@ -18,7 +18,7 @@ def reference_sql_names() -> list[str]:
 
 # Jobs whose returned rows are another dataset's rows, and that dataset.
 RETURNS_DATASET = {"compute_report_job": "cluster_report", "storage_map_job": "cluster_storage",
-                   "storage_table_reload": "cluster_storage", "cluster_tags_stream": "cluster_tags"}
+                   "cluster_tags_stream": "cluster_tags"}
 
 
 def reference_sql(name: str) -> str:

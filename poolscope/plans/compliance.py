@@ -70,9 +70,9 @@ def placement_compliance_verdict(host_hw: DataFrame, tag_assignment: DataFrame,
              .where(F.col("array_name").isNotNull() & F.col("cluster_base").isNotNull())
              .select(joined_name("cluster_base", "cluster_suffix").alias("cluster_name"),
                      "array_name").distinct()
-             .join(cluster_zones, "cluster_name", "left")
-             .withColumn("__zone", single))
-    array_zones = (links.where(F.col("__zone").isNotNull()).groupBy("array_name")
+             .join(cluster_zones, "cluster_name", "left"))
+    # A cluster with both zones counts for both of them.
+    array_zones = (links.select("array_name", F.explode("cluster_zones").alias("__zone")).groupBy("array_name")
                    .agg(F.count_distinct("__zone").alias("__array_zones")))
     storage = (links.join(array_zones, "array_name", "left")
                .groupBy("cluster_name")
@@ -93,7 +93,8 @@ def placement_compliance_verdict(host_hw: DataFrame, tag_assignment: DataFrame,
         F.when(F.col("hosts_untagged") > 0, F.lit("hosts without a fault zone")),
         F.when(arrays == 0, F.lit("no storage known")),
         F.when(shared > 0, F.lit("arrays shared with the other fault zone"))))
-    verdict = (F.when((compute_ok == F.lit(False)) | (storage_ok == F.lit(False)), "non_compliant")
+    verdict = (F.when(F.col("__zone_count") > 1, "non_compliant")
+               .when((compute_ok == F.lit(False)) | (storage_ok == F.lit(False)), "non_compliant")
                .when(compute_ok & storage_ok, "compliant")
                .otherwise("unknown"))
     return out.select("cluster_name", "vcenters", "fault_zone", "hosts", "hosts_in_zone",

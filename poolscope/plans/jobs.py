@@ -41,7 +41,7 @@ def compute_report_job(spark: SparkSession, host_hw: DataFrame, vm_inventory: Da
     tags = spark.read.parquet(f"{folder}/cluster_tags")
     compute.cluster_report_from(audit, capacity, tags, as_of) \
         .write.parquet(f"{folder}/cluster_report")
-    write_delimited(tags, tags_file, "tsv", single_file=True)
+    write_delimited(tags, tags_file, "tsv")
     store.publish(version, folder, REPORT_DATASETS)
     return store.read("cluster_report")
 
@@ -59,7 +59,7 @@ def storage_map_job(spark: SparkSession, chargeback_fact: DataFrame, host_dim: D
     content with the file's rows in one step. Returns the table's content."""
     rows = storage.cluster_storage(chargeback_fact, host_dim, storage_dim, date_dim, vm_cluster,
                                    as_of)
-    write_delimited(rows, staged_file, "csv", single_file=True)
+    write_delimited(rows, staged_file, "csv")
     return reload_from_file(spark, staged_file, target_store)
 
 

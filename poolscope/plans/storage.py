@@ -154,7 +154,7 @@ def vm_storage_by_host(vm_cluster: DataFrame, vm_storage: DataFrame) -> DataFram
                        F.lower("vm_name").alias("vm_key"))
               .agg(F.count(F.lit(1)).alias("copies")))
     pairs = placed.join(per_vm, "vm_key", "left")
-    total = F.sum((F.col("vm_tb") * F.col("copies")).cast(VM_TB_DECIMAL)).cast("double")
+    total = F.sum(F.col("vm_tb").cast("decimal(27,10)") * F.col("copies").cast("decimal(10,0)")).cast("double")
     return (pairs.groupBy("cluster_name", "host_name")
             .agg(F.coalesce(total, F.lit(0.0)).alias("vm_allocated_tb")))
 

@@ -36,15 +36,14 @@ def separator(fmt: str) -> str:
             from None
 
 
-def write_delimited(df: DataFrame, path: str, fmt: str = "tsv", single_file: bool = False) -> None:
-    """Write ``df`` with a header row, replacing what ``path`` held.
+def write_delimited(df: DataFrame, path: str, fmt: str = "tsv") -> None:
+    """Write ``df`` as a folder of part files, each with a header row, replacing what ``path`` held.
 
     Empty text is written as an empty quoted field (``""``) and a missing
     value as nothing, so a reader can tell them apart; blanks are kept and
     quotes are escaped by doubling."""
     sep = separator(fmt)
-    out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite")
+    (df.write.mode("overwrite")
      .option("header", True).option("sep", sep)
      .option("quote", '"').option("escape", '"')
      .option("nullValue", "")

@@ -11,11 +11,15 @@ from pyspark.sql import types as T
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files landing in ``folder`` or its subfolders
-    (optionally only file names matching ``glob``), with a declared schema."""
-    reader = spark.readStream.format("parquet").schema(schema).option("recursiveFileLookup", "true")
+    """A stream of the Parquet files landing in ``folder``, with a declared schema.
+
+    ``glob`` is a pattern below the folder, for example ``table.parque[t]``: it
+    matches a table stored as one file and one stored as a folder of files."""
+    reader = spark.readStream.format("parquet").schema(schema)
     if glob:
-        reader = reader.option("pathGlobFilter", glob)
+        folder = f"{folder.rstrip('/')}/{glob}"
+    else:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)

@@ -56,12 +56,12 @@ def test_storage_map_job_and_failed_reload(spark, roots):
                                        t.vm_cluster, AS_OF)
     assert norm_rows(loaded.collect()) == norm_rows(expected.collect())
     # A staged file with a missing column changes nothing.
-    write_delimited(expected.drop("tier"), f"{out}/bad", "csv", single_file=True)
+    write_delimited(expected.drop("tier"), f"{out}/bad", "csv")
     with pytest.raises(ValueError):
         jobs.reload_from_file(spark, f"{out}/bad", target)
     # A line that does not load leaves the previous rows too.
     broken = expected.withColumn("used_tb", F.lit("lots"))
-    write_delimited(broken, f"{out}/broken", "csv", single_file=True)
+    write_delimited(broken, f"{out}/broken", "csv")
     with pytest.raises(Exception):
         jobs.reload_from_file(spark, f"{out}/broken", target)
     after = VersionedStore(spark, target).read("data")
