@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from poolscope.functions.units import stamp_date
 from poolscope.operators.relational import newest_per_key
 from poolscope.plans import compute, storage
 from poolscope.plans.capacity import validate_feed
 from poolscope.sources.delimited import read_delimited, write_delimited
-from poolscope.sources.store import BucketedTable, VersionedStore
+from poolscope.sources.store import BucketedTable, PartitionedTable, VersionedStore
 from poolscope.sources.tables import SCHEMAS
 
 REPORT_DATASETS = ("cluster_report", "cluster_audit", "capacity_clean")
@@ -94,59 +93,45 @@ def reload_from_file(spark: SparkSession, staged_file: str, target_store: str,
     return store.read("data")
 
 
-def append_history(spark: SparkSession, rows: DataFrame, history: str,
-                   partition_col: str) -> None:
-    """Write ``rows`` into a history table partitioned by ``partition_col``,
-    replacing only the partitions the rows carry (a rerun of a date)."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(history))
+def _run_history(spark: SparkSession, undated: DataFrame, columns, run_dates, fmt: str,
+                 history: str, staging: str) -> DataFrame:
+    """Replace the rows of every run date in ``history`` and return the whole history.
 
-
-def read_history(spark: SparkSession, history: str, schema: T.StructType) -> DataFrame:
-    """The whole history, read with its declared schema so partition values
-    keep their text type instead of being inferred."""
-    return spark.read.schema(schema).parquet(history).select(*schema.fieldNames())
+    The rows do not depend on the run date, so they are built once, written to
+    ``staging`` and stamped per date.  A date run again holds only its new rows,
+    also when there are none."""
+    undated.write.mode("overwrite").parquet(staging)
+    base = spark.read.parquet(staging)
+    schema = base.withColumn("date_update", F.lit("")).select(*columns).schema
+    table = PartitionedTable(spark, history, schema, "date_update")
+    for d in run_dates:
+        stamp = d.strftime(fmt)
+        table.replace(base.withColumn("date_update", F.lit(stamp)), [stamp])
+    return table.read()
 
 
 def cluster_report_history(spark: SparkSession, host_hw: DataFrame, vm_inventory: DataFrame,
                            capacity_feed: DataFrame, tag_assignment: DataFrame,
                            run_dates: list[_dt.date] | tuple, history: str,
                            staging: str) -> DataFrame:
-    """Append one cluster report per run date to ``history`` (partitioned by
-    date_update); a date run again replaces only its own rows.
-
-    The report's rows do not depend on the run date, so they are built once,
-    written to ``staging`` and stamped per date."""
+    """Keep one cluster report per run date in ``history`` (partitioned by
+    date_update); a date run again replaces only its own rows."""
     undated = compute.cluster_report(host_hw, vm_inventory, capacity_feed, tag_assignment,
                                      _dt.date(1970, 1, 1)).drop("date_update")
-    undated.write.mode("overwrite").parquet(staging)
-    base = spark.read.parquet(staging)
-    schema = base.withColumn("date_update", F.lit("")).select(*compute.REPORT_COLUMNS).schema
-    for d in run_dates:
-        stamped = base.withColumn("date_update", stamp_date(d, "yyyy-MM-dd")).select(*compute.REPORT_COLUMNS)
-        append_history(spark, stamped, history, "date_update")
-    if not run_dates:
-        return spark.createDataFrame([], schema)
-    return read_history(spark, history, schema)
+    return _run_history(spark, undated, compute.REPORT_COLUMNS, run_dates, "%Y-%m-%d", history,
+                        staging)
 
 
 def cluster_storage_history(spark: SparkSession, chargeback_fact: DataFrame, host_dim: DataFrame,
                             storage_dim: DataFrame, date_dim: DataFrame, vm_cluster: DataFrame,
                             run_dates: list[_dt.date] | tuple, history: str,
                             staging: str) -> DataFrame:
-    """Append one cluster-to-array map per run date to ``history``
+    """Keep one cluster-to-array map per run date in ``history``
     (partitioned by date_update); rerunning a date replaces only that date."""
     undated = storage.cluster_storage(chargeback_fact, host_dim, storage_dim, date_dim,
                                       vm_cluster, _dt.date(1970, 1, 1)).drop("date_update")
-    undated.write.mode("overwrite").parquet(staging)
-    base = spark.read.parquet(staging)
-    schema = base.withColumn("date_update", F.lit("")).select(*storage.CLUSTER_STORAGE_COLUMNS).schema
-    for d in run_dates:
-        stamped = base.withColumn("date_update", stamp_date(d, "MM.dd.yyyy")).select(*storage.CLUSTER_STORAGE_COLUMNS)
-        append_history(spark, stamped, history, "date_update")
-    if not run_dates:
-        return spark.createDataFrame([], schema)
-    return read_history(spark, history, schema)
+    return _run_history(spark, undated, storage.CLUSTER_STORAGE_COLUMNS, run_dates, "%m.%d.%Y",
+                        history, staging)
 
 
 HOST_CURRENT_COLUMNS = ("host_name", "vcenter", "cluster_name", "model", "cpu_model",
@@ -172,12 +157,13 @@ HOST_CURRENT_SCHEMA = T.StructType([SCHEMAS["host_hw"][c] for c in HOST_CURRENT_
 VM_CURRENT_SCHEMA = T.StructType([SCHEMAS["vm_inventory"][c] for c in VM_CURRENT_COLUMNS])
 
 
-def upsert_host_hw(spark: SparkSession, batch: DataFrame, current_table: str) -> DataFrame:
+def upsert_host_hw(spark: SparkSession, batch: DataFrame, current_table: str,
+                   buckets: int = 64) -> DataFrame:
     """Merge a batch of host rows into the current-state table and return it.
 
     The table is bucketed by host name; only the buckets the batch touches
     are read and rewritten."""
-    table = BucketedTable(spark, current_table, "host_name", HOST_CURRENT_SCHEMA)
+    table = BucketedTable(spark, current_table, "host_name", HOST_CURRENT_SCHEMA, buckets)
     rows = batch.withColumn("host_name", F.lower("host_name")).select(*HOST_CURRENT_COLUMNS)
     return table.merge(rows, merge_host_hw)
 
@@ -194,7 +180,7 @@ def merge_vm_inventory(current: DataFrame | None, batch: DataFrame) -> DataFrame
 
 
 def upsert_vm_inventory(spark: SparkSession, batch: DataFrame, current_table: str,
-                        rejects: str, batch_id: str) -> DataFrame:
+                        rejects: str, batch_id: str, buckets: int = 64) -> DataFrame:
     """Merge a batch of VM records into the current-state table (bucketed by
     uuid; only touched buckets are rewritten); records with no uuid go
     unchanged to ``rejects`` under the batch's id, so a re-merged batch
@@ -202,7 +188,7 @@ def upsert_vm_inventory(spark: SparkSession, batch: DataFrame, current_table: st
     (batch.where(F.col("vm_uuid").isNull()).withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(rejects))
-    table = BucketedTable(spark, current_table, "vm_uuid", VM_CURRENT_SCHEMA)
+    table = BucketedTable(spark, current_table, "vm_uuid", VM_CURRENT_SCHEMA, buckets)
     rows = batch.where(F.col("vm_uuid").isNotNull()).select(*VM_CURRENT_COLUMNS)
     return table.merge(rows, merge_vm_inventory)
 

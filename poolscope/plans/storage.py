@@ -34,9 +34,8 @@ CLUSTER_STORAGE_COLUMNS = ("cluster_base", "cluster_suffix", "allocated_tb", "us
 
 
 def latest_dates(date_dim: DataFrame) -> DataFrame:
-    """date_tk of the latest snapshot; a calendar has one row per day, so the
-    result is bounded by the snapshot span and safe to broadcast."""
-    return F.broadcast(date_dim.where(F.col("latest") == 1).select("date_tk"))
+    """date_tk of the latest snapshot."""
+    return date_dim.where(F.col("latest") == 1).select("date_tk")
 
 
 def latest_facts(chargeback_fact: DataFrame, date_dim: DataFrame,

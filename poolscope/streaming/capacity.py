@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from poolscope.functions.units import bytes_to_unit, parse_number
-from poolscope.sources.store import BucketedTable
+from poolscope.sources.store import BucketedTable, read_if_written
 from poolscope.sources.tables import SCHEMAS
-from poolscope.streaming.sources import file_stream, only_new, run_available
+from poolscope.streaming.sources import append_new, file_stream, run_available
 
 FEED_COLUMNS = SCHEMAS["capacity_feed"].fieldNames()
 ALERT_COLUMNS = ("cluster_name", "export_ts", "datacenter", "mem_allocable_gb")
+ALERT_SCHEMA = T.StructType([
+    T.StructField("cluster_name", T.StringType()), T.StructField("export_ts", T.TimestampType()),
+    T.StructField("datacenter", T.StringType()), T.StructField("mem_allocable_gb", T.DoubleType()),
+    T.StructField("export_day", T.LongType())])
+SECONDS_PER_DAY = 86400
 
 
 def newest_export_per_cluster(rows: DataFrame) -> DataFrame:
@@ -34,10 +39,8 @@ def capacity_feed_incremental(spark: SparkSession, source: str, state: str,
     Returns the current table after all available files."""
     table = BucketedTable(spark, f"{state}/current", "cluster_name", SCHEMAS["capacity_feed"])
 
-    def merge(current: DataFrame | None, rows: DataFrame) -> DataFrame:
-        if current is not None:
-            rows = current.unionByName(rows)
-        return newest_export_per_cluster(rows)
+    def merge(current: DataFrame, rows: DataFrame) -> DataFrame:
+        return newest_export_per_cluster(current.unionByName(rows))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch.select(*FEED_COLUMNS), merge)
@@ -62,22 +65,19 @@ def capacity_shortfall_alerts(spark: SparkSession, source: str, state: str,
     """Append an alert per export row whose allocable memory is below zero.
 
     Late rows of older exports still alert; a row landed twice, or a batch
-    replayed after a restart, adds no second alert."""
+    replayed after a restart, adds no second alert.  Alerts are stored by the
+    day of their export, counted from the epoch, so that a batch is compared only
+    with the alerts of its own days."""
     alerts = f"{state}/alerts"
-
-    def existing() -> DataFrame | None:
-        try:
-            return spark.read.parquet(alerts)
-        except AnalysisException:
-            return None
+    day = F.floor(F.unix_seconds("export_ts") / F.lit(SECONDS_PER_DAY))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        new = only_new(shortfall_rows(batch), existing(), ALERT_COLUMNS)
-        new.write.mode("append").parquet(alerts)
+        append_new(spark, shortfall_rows(batch).withColumn("export_day", day), alerts,
+                   ALERT_SCHEMA, "export_day")
 
     stream = file_stream(spark, source, SCHEMAS["capacity_feed"], glob, max_files_per_trigger)
     run_available(stream, f"{state}/checkpoint", append)
-    found = existing()
+    found = read_if_written(spark, alerts, ALERT_SCHEMA)
     if found is None:
-        return shortfall_rows(spark.createDataFrame([], SCHEMAS["capacity_feed"]))
+        found = spark.createDataFrame([], ALERT_SCHEMA)
     return found.select(*ALERT_COLUMNS)

@@ -2,61 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from poolscope.functions.units import sum_mb_as_tb
+from poolscope.sources.store import PartitionedTable, read_if_written
 from poolscope.sources.tables import SCHEMAS
-from poolscope.streaming.sources import file_stream, only_new, run_available
+from poolscope.streaming.sources import append_new, file_stream, run_available
 
 FACT_SCHEMA = SCHEMAS["chargeback_fact"]
 FACT_COLUMNS = FACT_SCHEMA.fieldNames()
-TOTALS_COLUMNS = ("date_tk", "storage_tk", "rows", "provisioned_tb", "used_tb")
+TOTALS_SCHEMA = T.StructType([
+    T.StructField("date_tk", T.LongType()), T.StructField("storage_tk", T.LongType()),
+    T.StructField("rows", T.LongType()), T.StructField("provisioned_tb", T.DoubleType()),
+    T.StructField("used_tb", T.DoubleType())])
+PROGRESS_SCHEMA = T.StructType([T.StructField("newest_load", T.LongType())])
 MICROS_PER_DAY = 86400 * 1_000_000
 MICROS_PER_HOUR = 3600 * 1_000_000
 
 
-def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    try:
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _batch_dates(rows: DataFrame) -> list:
-    """Snapshot dates in a batch; bounded by the calendar, so collecting is safe."""
-    return [r.date_tk for r in rows.select("date_tk").distinct().collect()]
-
-
-def append_new_partitioned(spark: SparkSession, rows: DataFrame, table: str) -> list:
-    """Append rows not yet in ``table`` (exact match on every column, NULLs
-    equal) into its date_tk partitions; only the partitions the rows touch
-    are read. Returns the touched dates."""
-    rows = rows.select(*FACT_COLUMNS).distinct()
-    dates = _batch_dates(rows)
-    if not dates:
-        return []
-    existing = _read_or_none(spark, table, FACT_SCHEMA)
-    if existing is not None:
-        existing = existing.where(F.col("date_tk").isin(dates))
-    only_new(rows, existing, FACT_COLUMNS).write.mode("append").partitionBy("date_tk") \
-        .parquet(table)
-    return dates
-
-
 def chargeback_stream_ingest(spark: SparkSession, source: str, table: str, state: str,
                              glob: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Append streamed chargeback rows into ``table`` partitioned by date_tk,
     each distinct row once however often it lands or a batch is replayed."""
     def append(batch: DataFrame, batch_id: int) -> None:
-        append_new_partitioned(spark, batch, table)
+        append_new(spark, batch, table, FACT_SCHEMA, "date_tk")
 
     stream = file_stream(spark, source, FACT_SCHEMA, glob, max_files_per_trigger)
     run_available(stream, f"{state}/checkpoint", append)
-    stored = _read_or_none(spark, table, FACT_SCHEMA)
+    stored = read_if_written(spark, table, FACT_SCHEMA)
     if stored is None:
         return spark.createDataFrame([], FACT_SCHEMA)
     return stored.select(*FACT_COLUMNS)
@@ -64,10 +40,10 @@ def chargeback_stream_ingest(spark: SparkSession, source: str, table: str, state
 
 def _deadlines(date_dim: DataFrame, allowed_delay_hours: float) -> DataFrame:
     """Per snapshot date: the end of its day (24:00 UTC) plus the allowed delay,
-    in microseconds. A calendar is small, so it is broadcast."""
+    in microseconds."""
     end = (F.unix_date("day").cast("bigint") + 1) * F.lit(MICROS_PER_DAY)
-    return F.broadcast(date_dim.select(
-        "date_tk", (end + F.lit(int(allowed_delay_hours * MICROS_PER_HOUR))).alias("__deadline")))
+    return date_dim.select(
+        "date_tk", (end + F.lit(int(allowed_delay_hours * MICROS_PER_HOUR))).alias("__deadline"))
 
 
 def daily_totals(rows: DataFrame) -> DataFrame:
@@ -84,49 +60,59 @@ def chargeback_daily_stream_totals(spark: SparkSession, source: str, date_dim: D
     """Daily totals per (date, array) over rows loaded within the allowed delay
     after their snapshot day; later rows go once each to ``state/late``.
 
-    On-time rows are kept once each in ``state/on_time`` (partitioned by
-    date); the totals of the dates a batch touches are recomputed from it and
-    replace those dates in ``state/totals``.  A day whose deadline the stream
-    has passed (newest loaded_at seen) is also appended once to
-    ``state/closed``, the finished days. Returns the totals table."""
+    Both kinds are stored once each, partitioned by date.  The totals of the dates
+    a batch touches are recomputed and replaced.  Once the newest load seen
+    lies past a day's deadline, the day's totals are also published in the
+    table of closed days (``closed_days``); on-time rows that land after that
+    correct them there.  Returns the totals table."""
     deadlines = _deadlines(date_dim, allowed_delay_hours)
-    on_time_path, late_path = f"{state}/on_time", f"{state}/late"
-    totals_path, closed_path = f"{state}/totals", f"{state}/closed"
+    on_time_path, progress_path = f"{state}/on_time", f"{state}/progress"
+    totals, closed = _totals_table(spark, state, "totals"), _totals_table(spark, state, "closed")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*FACT_COLUMNS).join(deadlines, "date_tk", "left")
-        ok = F.col("__deadline").isNotNull() & (F.unix_micros("loaded_at") <= F.col("__deadline"))
-        late = rows.where(~ok).select(*FACT_COLUMNS).distinct()
-        only_new(late, _read_or_none(spark, late_path, FACT_SCHEMA), FACT_COLUMNS) \
-            .write.mode("append").parquet(late_path)
-        touched = append_new_partitioned(spark, rows.where(ok), on_time_path)
+        on_time = F.coalesce(F.unix_micros("loaded_at") <= F.col("__deadline"), F.lit(False))
+        append_new(spark, rows.where(~on_time), f"{state}/late", FACT_SCHEMA, "date_tk")
+        touched = append_new(spark, rows.where(on_time), on_time_path, FACT_SCHEMA, "date_tk")
         if touched:
-            stored = spark.read.schema(FACT_SCHEMA).parquet(on_time_path) \
-                .where(F.col("date_tk").isin(touched))
-            (daily_totals(stored).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("date_tk")
-             .parquet(totals_path))
-        seen = spark.read.schema(FACT_SCHEMA).parquet(on_time_path)
-        progress = seen.select(F.max(F.unix_micros("loaded_at"))).scalar()
-        totals = _read_or_none(spark, totals_path)
-        if totals is None:
-            return
-        closed_days = deadlines.where(F.col("__deadline") < progress).select("date_tk")
-        done = _read_or_none(spark, closed_path)
-        ready = totals.join(closed_days, "date_tk", "left_semi")
-        if done is not None:
-            ready = ready.join(done.select("date_tk").distinct(), "date_tk", "left_anti")
-        ready.select(*TOTALS_COLUMNS).write.mode("append").parquet(closed_path)
+            stored = spark.read.schema(FACT_SCHEMA).parquet(on_time_path)
+            totals.replace(daily_totals(stored.where(F.col("date_tk").isin(touched))), touched)
+        before = _newest_load(read_if_written(spark, progress_path, PROGRESS_SCHEMA))
+        newest = max(before, _newest_load(
+            batch.select(F.unix_micros("loaded_at").alias("newest_load"))))
+        passed = F.col("__deadline") < newest
+        changed = (F.col("__deadline") >= before) | F.col("date_tk").isin(touched)
+        # At most one value per day of the calendar.
+        due = [r.date_tk for r in deadlines.where(passed & changed).select("date_tk").collect()]
+        if due:
+            closed.replace(totals.read(due), due)
+        # Written last: a batch that stops before this finds the same days due again.
+        spark.createDataFrame([(newest,)], PROGRESS_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(progress_path)
 
     stream = file_stream(spark, source, FACT_SCHEMA, glob, max_files_per_trigger)
     run_available(stream, f"{state}/checkpoint", process)
-    totals = _read_or_none(spark, totals_path)
-    if totals is None:
-        return daily_totals(spark.createDataFrame([], FACT_SCHEMA)).select(*TOTALS_COLUMNS)
-    return totals.select(F.col("date_tk").cast("bigint").alias("date_tk"), "storage_tk", "rows",
-                         "provisioned_tb", "used_tb")
+    return totals.read()
+
 
+def _totals_table(spark: SparkSession, state: str, name: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{state}/{name}", TOTALS_SCHEMA, "date_tk")
 
-def late_rows(spark: SparkSession, state: str) -> DataFrame | None:
+
+def _newest_load(loads: DataFrame | None) -> int:
+    """The greatest load time in microseconds; 0 where nothing was loaded."""
+    found = loads.agg(F.max("newest_load")).first()[0] if loads is not None else None
+    return found or 0
+
+
+def closed_days(spark: SparkSession, state: str) -> DataFrame:
+    """Totals of the days whose deadline has passed."""
+    return _totals_table(spark, state, "closed").read()
+
+
+def late_rows(spark: SparkSession, state: str) -> DataFrame:
     """Rows set aside as late by ``chargeback_daily_stream_totals``."""
-    return _read_or_none(spark, f"{state}/late", FACT_SCHEMA)
+    found = read_if_written(spark, f"{state}/late", FACT_SCHEMA)
+    if found is None:
+        return spark.createDataFrame([], FACT_SCHEMA)
+    return found.select(*FACT_COLUMNS)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from poolscope.sources.store import read_if_written
+
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,3 +52,21 @@ def only_new(rows: DataFrame, existing: DataFrame | None, cols) -> DataFrame:
         part = F.col(c).eqNullSafe(F.col(f"__e_{c}"))
         cond = part if cond is None else cond & part
     return rows.join(renamed, cond, "left_anti")
+
+
+def append_new(spark: SparkSession, rows: DataFrame, table: str, schema: T.StructType,
+               day: str) -> list:
+    """Append rows not yet in ``table`` (exact match on every column, NULLs equal).
+
+    The table is partitioned by ``day``, a column with one value per day, and only
+    the days of ``rows`` are read.  Returns those days, whether or not they
+    gained a row."""
+    columns = schema.fieldNames()
+    rows = rows.select(*columns).distinct()
+    days = [r[0] for r in rows.select(day).distinct().collect()]
+    if days:
+        existing = read_if_written(spark, table, schema)
+        if existing is not None:
+            existing = existing.where(F.col(day).isin(days))
+        only_new(rows, existing, columns).write.mode("append").partitionBy(day).parquet(table)
+    return days

@@ -31,11 +31,10 @@ def cluster_tags_stream(spark: SparkSession, source: str, state: str, glob: str
             .agg(*[F.max(F.when(lowered == v.lower(), F.col("tag_name"))).alias(n)
                    for v, n in zip(TAG_VALUES, TAG_COLUMNS)]))
 
-    def merge(current: DataFrame | None, rows: DataFrame) -> DataFrame:
+    def merge(current: DataFrame, rows: DataFrame) -> DataFrame:
         # Each column is a running maximum, so merging is idempotent and
         # independent of the order batches are applied in.
-        if current is not None:
-            rows = current.unionByName(rows)
+        rows = current.unionByName(rows)
         return rows.groupBy("entity").agg(*[F.max(c).alias(c) for c in TAG_COLUMNS])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

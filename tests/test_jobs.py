@@ -12,7 +12,7 @@ from compare import norm_rows
 from poolscope.plans import compute, jobs, storage
 from poolscope.plans.capacity import validate_feed
 from poolscope.sources.delimited import read_delimited, write_delimited
-from poolscope.sources.store import VersionedStore
+from poolscope.sources.store import BucketedTable, PartitionedTable, VersionedStore
 from poolscope.sources.tables import SCHEMAS, Tables
 
 AS_OF = dt.date(2024, 1, 31)
@@ -177,3 +177,48 @@ def test_bucketed_merges_match_one_shot(spark, roots):
     assert norm_rows(vms.collect()) == norm_rows(jobs.merge_vm_inventory(None, t.vm_inventory)
                                                  .collect())
     assert spark.read.parquet(f"{out}/rej").count() == t.vm_inventory.where("vm_uuid IS NULL").count()
+
+
+def test_interrupted_merge_keeps_every_row(spark, monkeypatch):
+    # Made-up readings: the second merge stops after its rows are written, before its commit.
+    table = BucketedTable(spark, scratch("interrupted-"), "k",
+                          spark.createDataFrame([], "k int, v int").schema, buckets=4)
+
+    def newest(current, batch):
+        return current.unionByName(batch).groupBy("k").agg(F.max("v").alias("v"))
+
+    table.merge(spark.createDataFrame([(k, 1) for k in range(20)], "k int, v int"), newest)
+    batch = spark.createDataFrame([(k, 2) for k in range(5)], "k int, v int")
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "createDataFrame", stop)
+        with pytest.raises(RuntimeError):
+            table.merge(batch, newest)
+    assert sorted(table.read().collect()) == [(k, 1) for k in range(20)]
+    again = table.merge(batch, newest)
+    assert sorted(again.collect()) == [(k, 2 if k < 5 else 1) for k in range(20)]
+    with pytest.raises(ValueError):
+        BucketedTable(spark, table.table.path, "k", again.schema, buckets=8).read()
+
+
+def test_partition_replaced_by_no_rows_becomes_empty(spark):
+    rows = spark.createDataFrame([("2024-01-31", 1), ("2024-02-29", 2)], "day string, v int")
+    table = PartitionedTable(spark, scratch("emptied-"), rows.schema, "day")
+    assert table.read().count() == 0 and table.superseded() == []
+    table.replace(rows, ["2024-01-31", "2024-02-29"])
+    table.replace(rows.limit(0), ["2024-01-31"])
+    assert [tuple(r) for r in table.read().collect()] == [("2024-02-29", 2)]
+    table.replace(rows.limit(0), ["2024-02-29"])
+    assert table.read().count() == 0 and len(table.superseded()) == 1
+
+
+def test_history_without_run_dates_is_the_stored_history(spark, roots):
+    t = Tables(spark, roots["sf0.001"])
+    out = scratch("history-kept-")
+    args = (t.chargeback_fact, t.host_dim, t.storage_dim, t.date_dim, t.vm_cluster)
+    first = jobs.cluster_storage_history(spark, *args, [AS_OF], f"{out}/h", f"{out}/s1")
+    kept = jobs.cluster_storage_history(spark, *args, [], f"{out}/h", f"{out}/s2")
+    assert norm_rows(kept.collect()) == norm_rows(first.collect()) != []

@@ -12,6 +12,7 @@ from poolscope.sources.tables import Tables, read_table
 from poolscope.streaming import capacity as capacity_stream
 from poolscope.streaming import chargeback as chargeback_stream
 from poolscope.streaming import tags as tags_stream
+from test_golden import frame
 
 
 def land(df, folder, parts, key):
@@ -96,25 +97,38 @@ def test_shortfall_alerts_once(spark, roots):
     assert norm_rows(got.collect()) == norm_rows(expected.collect())
 
 
-def test_closed_days_are_emitted_once(spark, roots):
+def test_closed_days_follow_rows_that_land_later(spark, roots):
     t = Tables(spark, roots["odd"])
     work = tempfile.mkdtemp(prefix="closed-days-", dir="/tmp")
     source = f"{work}/landing"
     fact = t.chargeback_fact
-    early = fact.where(F.col("date_tk") < 20250601)
-    early.write.parquet(f"{source}/a")
-    chargeback_stream.chargeback_daily_stream_totals(spark, source, t.date_dim, f"{work}/s")
-    fact.where(F.col("date_tk") >= 20250601).write.parquet(f"{source}/b")
-    totals = chargeback_stream.chargeback_daily_stream_totals(spark, source, t.date_dim,
-                                                              f"{work}/s")
-    closed = spark.read.parquet(f"{work}/s/closed")
-    # Each closed (date, array) appears once, with the totals of its day.
-    assert closed.count() == closed.select("date_tk", "storage_tk").distinct().count() > 0
-    joined = closed.join(totals, ["date_tk", "storage_tk"])
-    assert joined.count() == closed.count()
-    # A day is closed only once the stream has seen loads past its deadline.
+    # Half of every day's rows land after the newest ones, which close nearly all days.
+    second = F.pmod(F.xxhash64(*fact.columns), F.lit(2)) == 1
+    for name, rows in (("a", fact.where(~second)), ("b", fact.where(second))):
+        rows.write.parquet(f"{source}/{name}")
+        totals = chargeback_stream.chargeback_daily_stream_totals(spark, source, t.date_dim,
+                                                                  f"{work}/s")
+    closed = chargeback_stream.closed_days(spark, f"{work}/s")
     newest = fact.select(F.max("loaded_at")).first()[0]
-    days = t.date_dim.where(F.col("date_tk").isin([r.date_tk for r in closed.select("date_tk")
-                                                   .distinct().collect()]))
-    assert all(dt.datetime.combine(d.day, dt.time()) + dt.timedelta(days=1, hours=72) < newest
-               for d in days.collect())
+    passed = [d.date_tk for d in t.date_dim.collect()
+              if dt.datetime.combine(d.day, dt.time()) + dt.timedelta(days=1, hours=72) < newest]
+    expected = totals.where(F.col("date_tk").isin(passed)).collect()
+    assert len(expected) > 0 and norm_rows(closed.collect()) == norm_rows(expected)
+
+
+def test_first_batch_of_late_rows_only(spark):
+    # Made-up rows: the first loaded ten days after its snapshot day, the second on that day.
+    day = dt.date(2024, 1, 1)
+    dates = frame(spark, "date_dim", [(1, day, 1)], ["date_tk", "day", "latest"])
+    work = tempfile.mkdtemp(prefix="late-first-", dir="/tmp")
+    columns = ["host_tk", "storage_tk", "date_tk", "mapped_by_vm", "provisioned_mb", "used_mb",
+               "loaded_at"]
+    found = []
+    for k, loaded in enumerate((dt.datetime(2024, 1, 11), dt.datetime(2024, 1, 1, 12))):
+        frame(spark, "chargeback_fact", [(1, 1, 1, 1, 1048576, None, loaded)], columns) \
+            .write.parquet(f"{work}/landing/{k}")
+        found.append(chargeback_stream.chargeback_daily_stream_totals(
+            spark, f"{work}/landing", dates, f"{work}/s").collect())
+    assert found[0] == [] and [tuple(r) for r in found[1]] == [(1, 1, 1, 1.0, None)]
+    assert chargeback_stream.late_rows(spark, f"{work}/s").count() == 1
+    assert chargeback_stream.closed_days(spark, f"{work}/s").collect() == found[1]
