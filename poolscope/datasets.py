@@ -314,7 +314,8 @@ def storage_used_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def chargeback_anomalies(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return chargeback.chargeback_anomalies(t.chargeback_fact, t.date_dim)
+    return chargeback.chargeback_anomalies(t.chargeback_fact, t.host_dim, t.storage_dim,
+                                           t.date_dim)
 
 
 # Cluster-to-array topology

@@ -5,8 +5,8 @@ decimal number (optional sign, fraction and exponent) after trimming blanks;
 anything else is junk.  Byte values are converted to 1024-based units and
 rounded to two decimals with exact ties going to even, the rounding of
 Python's ``'{:.2f}'`` formatting of the binary value.  Spark's ``bround``
-rounds the shortest decimal text of a double instead, so for integral byte
-counts the rounding is done here in exact 64-bit integer arithmetic.
+rounds the shortest decimal text of a double instead, so the rounding is done
+here on the remainder below one unit, which a double holds exactly.
 """
 
 from __future__ import annotations
@@ -23,10 +23,6 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 MB_PER_TB = 1048576
 
-# Integral values with |x| below this multiply by 100 without leaving the
-# 64-bit range.
-_EXACT_LIMIT = 9.0e16
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -62,23 +58,22 @@ def unit_exponent(unit: str) -> int:
 
 
 def _hundredths_half_even(value: Column, shift: int) -> Column:
-    """round(value / 2**shift * 100) with ties to even, as BIGINT.
-
-    Exact for integral values below 9e16; other values fall back to
-    ``bround`` of the double quotient."""
-    exact = (value == F.floor(value)) & (F.abs(value) < F.lit(_EXACT_LIMIT))
-    y = F.when(exact, value).cast("bigint") * F.lit(100)
-    q = F.shiftright(y, shift)
-    rem = y - F.shiftleft(q, shift)
-    half = 1 << (shift - 1) if shift else 0
-    if shift:
-        rounded = (F.when(rem > half, q + 1)
-                   .when(rem == half, q + F.pmod(q, F.lit(2)))
-                   .otherwise(q))
-    else:
-        rounded = y
-    approx = F.bround(value / F.lit(float(1 << shift)) * F.lit(100.0), 0).cast("bigint")
-    return F.when(exact, rounded).otherwise(approx)
+    """round(|value| / 2**shift * 100) with ties to even, as a double.
+
+    Whole units need no rounding, whatever their size.  What remains below one
+    unit is exact in a double; its whole bytes and their fraction are scaled
+    apart, so that a near tie is not taken for a tie. The result is exact up to
+    2**53 hundredths, the last a double holds."""
+    size = F.lit(float(1 << shift))
+    rest = F.abs(value) % size
+    units = (F.abs(value) - rest) / size
+    whole = F.floor(rest).cast("double")
+    below = F.floor(rest * F.lit(100.0) / size).cast("double")
+    past_half = (whole * F.lit(100.0) - below * size - size / F.lit(2.0)) \
+        + (rest - whole) * F.lit(100.0)
+    rounded = (F.when(past_half > 0, below + 1).when(past_half == 0, below + below % F.lit(2.0))
+               .otherwise(below))
+    return units * F.lit(100.0) + rounded
 
 
 def bytes_to_unit(c: Column | str, unit: str = "GB") -> Column:
@@ -88,7 +83,8 @@ def bytes_to_unit(c: Column | str, unit: str = "GB") -> Column:
     col = _col(c).cast("double")
     if k == 0:
         return col
-    return _hundredths_half_even(col, 10 * k) / F.lit(100.0)
+    rounded = _hundredths_half_even(col, 10 * k) / F.lit(100.0)
+    return F.when(col < 0, -rounded).otherwise(rounded)
 
 
 def format_bytes(c: Column | str, unit: str = "GB") -> Column:
@@ -99,8 +95,8 @@ def format_bytes(c: Column | str, unit: str = "GB") -> Column:
     col = _col(c).cast("double")
     if k == 0:
         return col.cast("decimal(38,1)").cast("string")
-    hundredths = F.abs(_hundredths_half_even(col, 10 * k))
-    text = (hundredths.cast("decimal(20,0)") * F.lit(0.01).cast("decimal(2,2)")).cast("string")
+    hundredths = _hundredths_half_even(col, 10 * k)
+    text = (hundredths.cast("decimal(38,0)") * F.lit(0.01).cast("decimal(2,2)")).cast("string")
     return F.when(col.isNotNull(),
                   F.concat(F.when(col < 0, F.lit("-")).otherwise(F.lit("")), text))
 

@@ -4,9 +4,9 @@
 
 ``distinct_neighbour_counts`` counts, exactly, how many distinct nodes share
 at least one link with each node, without emitting node pairs: nodes get
-integer ids, each link target keeps a roaring-style bitmap of its nodes
-(Spark's ``bitmap_*`` aggregates, 32768 positions per chunk), and each node
-ORs the bitmaps of its targets.
+integer ids, each link target keeps a bitmap of its nodes (Spark's ``bitmap_*``
+aggregates, 32768 positions per chunk), and the bitmaps are combined once for
+every distinct set of targets.
 """
 
 from __future__ import annotations
@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from poolscope.session import checkpoint_root
 
-# Hash buckets used to number nodes in parallel.
-ID_BUCKETS = 64
-
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Components of an undirected graph given as rows (src, dst).
@@ -81,20 +78,21 @@ def _point_smaller(pairs: DataFrame) -> DataFrame:
 def number_nodes(nodes: DataFrame, key: Sequence[str], distinct: bool = True) -> DataFrame:
     """Give each distinct node a dense id 1..N.
 
-    Nodes are spread over a fixed number of hash buckets and numbered
-    within their bucket; each bucket's offset comes from the running total
-    of the bucket sizes, a table of at most ``ID_BUCKETS`` rows.  No step
+    Nodes are spread over as many hash buckets as the session has shuffle
+    partitions and numbered within their bucket; each bucket's offset comes from
+    the running total of the bucket sizes, one row per bucket.  No step
     sees all nodes in one task, and dense ids keep the bitmaps of the
     neighbour count to ceil(N / 32768) chunks.  With ``distinct=False`` the
     rows are taken as already distinct on ``key`` and keep their other columns."""
     key = list(key)
-    bucket = F.pmod(F.xxhash64(*key), F.lit(ID_BUCKETS))
+    buckets = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
     within = Window.partitionBy("__bucket").orderBy(*[F.asc_nulls_first(c) for c in key])
     base = nodes.select(*key).distinct() if distinct else nodes
     numbered = (base.withColumn("__bucket", bucket)
                 .withColumn("__rn", F.row_number().over(within)))
     sizes = numbered.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__size"))
-    # One row per bucket, so this window is bounded by ID_BUCKETS.
+    # One row per bucket, so this window is small.
     running = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__bucket", F.coalesce(F.sum("__size").over(running), F.lit(0))
                            .alias("__offset"))
@@ -104,23 +102,26 @@ def number_nodes(nodes: DataFrame, key: Sequence[str], distinct: bool = True) ->
 
 
 def distinct_neighbour_counts(edges: DataFrame, node: Sequence[str], via: str) -> DataFrame:
-    """For each node, ``reach`` = distinct nodes (itself included) linked to at
-    least one of its ``via`` targets. NULL parts of the node key are values."""
+    """For each node, ``targets`` = its distinct ``via`` targets, and ``reach`` = distinct
+    nodes (itself included) linked to at least one of them. NULL parts of the
+    node key are values; links with a NULL target are left out.
+
+    Nodes with the same targets have the same reach, so it is worked out once for
+    every distinct set of targets. The sets are gathered per node: use this
+    where a node has at most some thousands of targets."""
     node = list(node)
     checkpoint_root(edges.sparkSession)
-    # Links are read four times below; writing them once keeps the plan
-    # that produced them from running four times.
-    edges = edges.select(*node, via).checkpoint()
-    renamed = {c: f"__k{i}" for i, c in enumerate(node)}
-    ids = number_nodes(edges, node).withColumnsRenamed(renamed)
-    cond = None
-    for c, k in renamed.items():
-        part = F.col(c).eqNullSafe(F.col(k))
-        cond = part if cond is None else cond & part
-    links = edges.join(ids, cond).select(*node, via, "__id")
-    bitmaps = (links.groupBy(via, F.bitmap_bucket_number("__id").alias("__chunk"))
+    sets = (edges.where(F.col(via).isNotNull()).groupBy(*node)
+            .agg(F.array_sort(F.collect_set(via)).alias("__targets")))
+    # Read three times below; saved once so that what produced the links runs once.
+    nodes = number_nodes(sets.checkpoint(), node, distinct=False)
+    bitmaps = (nodes.select("__id", F.explode("__targets").alias("__via"))
+               .groupBy("__via", F.bitmap_bucket_number("__id").alias("__chunk"))
                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("__id")).alias("__bm")))
-    per_chunk = (links.select(*node, via).join(bitmaps, via)
-                 .groupBy(*node, "__chunk")
-                 .agg(F.bitmap_count(F.bitmap_or_agg("__bm")).alias("__n")))
-    return per_chunk.groupBy(*node).agg(F.sum("__n").alias("reach"))
+    reach = (nodes.select("__targets").distinct()
+             .select("__targets", F.explode("__targets").alias("__via")).join(bitmaps, "__via")
+             .groupBy("__targets", "__chunk")
+             .agg(F.bitmap_count(F.bitmap_or_agg("__bm")).alias("__n"))
+             .groupBy("__targets").agg(F.sum("__n").alias("reach")))
+    return nodes.join(reach, "__targets").select(
+        *node, F.size("__targets").cast("bigint").alias("targets"), "reach")

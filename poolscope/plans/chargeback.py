@@ -48,8 +48,11 @@ def array_utilisation_latest(chargeback_fact: DataFrame, storage_dim: DataFrame,
 
 def storage_daily_trend(chargeback_fact: DataFrame, storage_dim: DataFrame,
                         date_dim: DataFrame) -> DataFrame:
-    """Daily provisioned and used TB per array over the whole history."""
-    rows = chargeback_fact.distinct()
+    """Daily provisioned and used TB per array over the days of ``date_dim``.
+
+    Rows of other days leave before the distinct, so a caller that needs a few
+    days passes only those."""
+    rows = chargeback_fact.join(date_dim.select("date_tk"), "date_tk", "left_semi").distinct()
     per_day = (rows.groupBy("storage_tk", "date_tk")
                .agg(F.count(F.lit(1)).alias("rows"),
                     sum_mb_as_tb("provisioned_mb").alias("provisioned_tb"),
@@ -64,8 +67,8 @@ def array_growth(chargeback_fact: DataFrame, storage_dim: DataFrame, date_dim: D
     """Change in used TB per array between the latest snapshot and ``days`` before."""
     latest = _latest_day(date_dim)
     before = F.date_sub(latest, days)
-    trend = storage_daily_trend(chargeback_fact, storage_dim, date_dim) \
-        .where((F.col("day") == latest) | (F.col("day") == before))
+    both = date_dim.where((F.col("day") == latest) | (F.col("day") == before))
+    trend = storage_daily_trend(chargeback_fact, storage_dim, both)
     g = (trend.groupBy("storage_tk")
          .agg(F.max(F.when(F.col("day") == latest, F.col("used_tb"))).alias("used_tb_latest"),
               F.max(F.when(F.col("day") == before, F.col("used_tb"))).alias("used_tb_before")))
@@ -92,26 +95,22 @@ def chargeback_orphans(chargeback_fact: DataFrame, host_dim: DataFrame,
                        storage_dim: DataFrame, date_dim: DataFrame) -> DataFrame:
     """Fact rows whose host, array or date key has no dimension row, per date key and kind.
 
-    The fact is read once and counted per (date, host, array), which already
-    folds the one-row-per-volume detail; the three anti joins with the
-    dimensions run on those counts."""
+    The fact is counted once per (date, host, array), which folds the
+    one-row-per-volume detail; the counts then pass all three dimensions."""
     counts = (chargeback_fact.groupBy("date_tk", "host_tk", "storage_tk")
               .agg(F.count(F.lit(1)).alias("__rows")))
-
-    def orphaned(kind: str, key: str, dim: DataFrame) -> DataFrame:
-        per_key = (counts.groupBy("date_tk", F.col(key).alias("__key"))
-                   .agg(F.sum("__rows").alias("__rows")))
-        keys = dim.select(F.col(key).alias("__key"))
-        return (per_key.join(keys, "__key", "left_anti")
-                .groupBy("date_tk")
-                .agg(F.sum("__rows").alias("rows"), F.count(F.lit(1)).alias("distinct_keys"))
-                .withColumn("kind", F.lit(kind)))
-
-    parts = [orphaned("host", "host_tk", host_dim), orphaned("storage", "storage_tk", storage_dim),
-             orphaned("date", "date_tk", date_dim)]
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.select("date_tk", "kind", F.col("rows").cast("bigint").alias("rows"),
-                      F.col("distinct_keys").cast("bigint").alias("distinct_keys"))
+    missing = []
+    for kind, key, dim in (("host", "host_tk", host_dim), ("storage", "storage_tk", storage_dim),
+                           ("date", "date_tk", date_dim)):
+        known = dim.select(key, F.lit(True).alias(f"__{kind}"))
+        counts = counts.join(known, key, "left")
+        missing.append(F.when(F.col(f"__{kind}").isNull(),
+                              F.struct(F.lit(kind).alias("kind"), F.col(key).alias("key"))))
+    return (counts.select("date_tk", "__rows",
+                          F.explode(F.array_compact(F.array(*missing))).alias("__orphan"))
+            .groupBy("date_tk", "__orphan").agg(F.sum("__rows").alias("__rows"))
+            .groupBy("date_tk", F.col("__orphan.kind").alias("kind"))
+            .agg(F.sum("__rows").alias("rows"), F.count(F.lit(1)).alias("distinct_keys")))
 
 
 def storage_hosts_not_in_inventory(host_hw: DataFrame, chargeback_fact: DataFrame,
@@ -181,8 +180,8 @@ def storage_used_forecast(chargeback_fact: DataFrame, storage_dim: DataFrame,
     a least-squares line over the last ``window_days`` days."""
     latest = _latest_day(date_dim)
     first = F.date_sub(latest, window_days - 1)
-    pts = (storage_daily_trend(chargeback_fact, storage_dim, date_dim)
-           .where((F.col("day") >= first) & (F.col("day") <= latest))
+    window = date_dim.where((F.col("day") >= first) & (F.col("day") <= latest))
+    pts = (storage_daily_trend(chargeback_fact, storage_dim, window)
            .select("storage_tk", F.datediff("day", first).cast("double").alias("x"),
                    F.col("used_tb").alias("y")))
     x_last = F.datediff(latest, first).cast("double") + F.lit(float(horizon_days))
@@ -194,38 +193,50 @@ def storage_used_forecast(chargeback_fact: DataFrame, storage_dim: DataFrame,
                       (F.col("a") + F.col("b") * x_last).alias("forecast_tb"))
 
 
-def chargeback_anomalies(chargeback_fact: DataFrame, date_dim: DataFrame, z_threshold: float = 3.0,
+def chargeback_anomalies(chargeback_fact: DataFrame, host_dim: DataFrame, storage_dim: DataFrame,
+                         date_dim: DataFrame, z_threshold: float = 3.0,
                          min_days: int = 10) -> DataFrame:
-    """Arrays and hosts whose daily used TB jumps unusually from one snapshot to
-    the next: the day-over-day change lies more than ``z_threshold`` standard
-    deviations from that object's mean change (objects with at least
-    ``min_days`` changes).
+    """Arrays and hosts whose used size per volume jumps unusually between snapshots.
+
+    Usage is taken per volume, so a day that merely reports more volumes
+    flags nothing.  The change since the object's last snapshot is divided by
+    the days between them; it is flagged where it lies more than
+    ``z_threshold`` standard deviations from the object's mean daily change
+    (objects with at least ``min_days`` changes).
 
     The distinct fact rows are summed per (array, day) and per (host, day) in
     one grouping-sets aggregation, so the fact is de-duplicated once.  Every
     window is partitioned by one array or host and holds one row per
     snapshot day, so it is bounded by the history length."""
-    days = date_dim.select("date_tk", "day")
-    daily = (chargeback_fact.distinct()
+    names = (storage_dim.select(F.lit("array").alias("kind"), F.col("storage_tk").alias("key"),
+                                F.col("array_name").alias("name"))
+             .unionByName(host_dim.select(F.lit("host").alias("kind"), F.col("host_tk").alias("key"),
+                                          F.col("host_name").alias("name"))))
+    # grouping_id sets a bit per column left out: 2 = host left out, the array set.
+    is_array = F.col("__set") == 2
+    daily = (chargeback_fact.where(F.col("used_mb").isNotNull()).distinct()
              .groupingSets([["storage_tk", "date_tk"], ["host_tk", "date_tk"]],
                            "storage_tk", "host_tk", "date_tk")
-             .agg(sum_mb_as_tb("used_mb").alias("used_tb"),
+             .agg(F.count(F.lit(1)).alias("volumes"), sum_mb_as_tb("used_mb").alias("used_tb"),
                   F.grouping_id().alias("__set"))
-             # grouping_id sets a bit per column left out: 2 = host left out, the array set.
-             .select(F.when(F.col("__set") == 2, "array").otherwise("host").alias("kind"),
-                     F.when(F.col("__set") == 2, F.col("storage_tk"))
-                     .otherwise(F.col("host_tk")).alias("key"),
-                     "date_tk", "used_tb")
-             .join(days, "date_tk"))
+             .select(F.when(is_array, "array").otherwise("host").alias("kind"),
+                     F.when(is_array, F.col("storage_tk")).otherwise(F.col("host_tk")).alias("key"),
+                     "date_tk", "volumes", "used_tb",
+                     (F.col("used_tb") / F.col("volumes")).alias("tb_per_volume"))
+             .join(date_dim.select("date_tk", "day"), "date_tk"))
     w = Window.partitionBy("kind", "key").orderBy("day")
-    changes = daily.withColumn("change_tb", F.col("used_tb") - F.lag("used_tb").over(w))
+    step = F.col("tb_per_volume") - F.lag("tb_per_volume").over(w)
+    changes = daily.withColumn("daily_change_tb",
+                               F.try_divide(step, F.datediff("day", F.lag("day").over(w))))
     stats = Window.partitionBy("kind", "key")
     scored = (changes
-              .withColumn("__mean", F.avg("change_tb").over(stats))
-              .withColumn("__sd", F.stddev_samp("change_tb").over(stats))
-              .withColumn("__n", F.count("change_tb").over(stats))
-              .withColumn("zscore", F.try_divide(F.col("change_tb") - F.col("__mean"),
+              .withColumn("__mean", F.avg("daily_change_tb").over(stats))
+              .withColumn("__sd", F.stddev_samp("daily_change_tb").over(stats))
+              .withColumn("__n", F.count("daily_change_tb").over(stats))
+              .withColumn("zscore", F.try_divide(F.col("daily_change_tb") - F.col("__mean"),
                                                  F.when(F.col("__sd") > 0, F.col("__sd")))))
     return (scored.where((F.col("__n") >= min_days)
                          & (F.abs("zscore") > F.lit(float(z_threshold))))
-            .select("kind", "key", "day", "used_tb", "change_tb", "zscore"))
+            .join(names, ["kind", "key"], "left")
+            .select("kind", "key", "name", "day", "volumes", "used_tb", "tb_per_volume",
+                    "daily_change_tb", "zscore"))

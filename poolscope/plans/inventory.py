@@ -49,26 +49,36 @@ def busiest_hosts(host_hw: DataFrame, vm_inventory: DataFrame, k: int = 100) ->
 
 
 def cluster_vm_density(host_hw: DataFrame, vm_inventory: DataFrame) -> DataFrame:
-    """Active VMs per host for each cluster, from the inventory join."""
-    inv = vm_host_inventory(host_hw, vm_inventory)
-    per_host = (inv.groupBy("cluster_name", "host_name")
-                .agg(F.count_distinct("vm_uuid").alias("vms_on_host"))
-                .groupBy("cluster_name")
-                .agg(F.count(F.lit(1)).alias("hosts"), F.max("vms_on_host").alias("max_vms_on_host")))
-    vms = inv.groupBy("cluster_name").agg(F.count_distinct("vm_uuid").alias("vms"))
-    return (per_host.join(vms, "cluster_name")
+    """Active VMs per host for each cluster, from the inventory join.
+
+    One grouping-sets pass counts the distinct VMs of every host and of every cluster."""
+    counts = (vm_host_inventory(host_hw, vm_inventory)
+              .groupingSets([["cluster_name", "host_name"], ["cluster_name"]],
+                            "cluster_name", "host_name")
+              .agg(F.count_distinct("vm_uuid").alias("__vms"), F.grouping_id().alias("__set")))
+    per_host, whole = F.col("__set") == 0, F.col("__set") == 1
+    return (counts.groupBy("cluster_name")
+            .agg(F.count(F.when(per_host, F.lit(1))).alias("hosts"),
+                 F.max(F.when(whole, F.col("__vms"))).alias("vms"),
+                 F.max(F.when(per_host, F.col("__vms"))).alias("max_vms_on_host"))
             .select("cluster_name", "hosts", "vms",
                     (F.col("vms") / F.col("hosts")).alias("vms_per_host"), "max_vms_on_host"))
 
 
 def memory_per_vm(host_hw: DataFrame, vm_inventory: DataFrame) -> DataFrame:
-    """Host memory available per active VM in each cluster."""
-    inv = vm_host_inventory(host_hw, vm_inventory)
-    mem = (inv.select("cluster_name", "host_name", "memory_gb").distinct()
-           .groupBy("cluster_name")
-           .agg(F.count_distinct("host_name").alias("hosts"), F.sum("memory_gb").alias("memory_gb")))
-    vms = inv.groupBy("cluster_name").agg(F.count_distinct("vm_uuid").alias("vms"))
-    return (mem.join(vms, "cluster_name")
+    """Host memory available per active VM in each cluster.
+
+    One grouping-sets pass finds the distinct (host, memory) pairs and counts the
+    distinct VMs of every cluster."""
+    counts = (vm_host_inventory(host_hw, vm_inventory)
+              .groupingSets([["cluster_name", "host_name", "memory_gb"], ["cluster_name"]],
+                            "cluster_name", "host_name", "memory_gb")
+              .agg(F.count_distinct("vm_uuid").alias("__vms"), F.grouping_id().alias("__set")))
+    host_row = F.col("__set") == 0
+    return (counts.groupBy("cluster_name")
+            .agg(F.count_distinct(F.when(host_row, F.col("host_name"))).alias("hosts"),
+                 F.sum(F.when(host_row, F.col("memory_gb"))).alias("memory_gb"),
+                 F.max(F.when(~host_row, F.col("__vms"))).alias("vms"))
             .select("cluster_name", "hosts", "memory_gb", "vms",
                     F.when(F.col("vms") > 0, F.col("memory_gb") / F.col("vms")).alias("gb_per_vm")))
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from poolscope.functions.names import site_bucket
 from poolscope.functions.units import exact_sum
 from poolscope.operators.graph import connected_components, distinct_neighbour_counts
-from poolscope.session import checkpoint_root
 
 
 def array_cluster_fanout(cluster_storage_rows: DataFrame) -> DataFrame:
@@ -22,20 +21,10 @@ def array_cluster_fanout(cluster_storage_rows: DataFrame) -> DataFrame:
 
 def shared_storage_clusters(cluster_storage_rows: DataFrame) -> DataFrame:
     """For each cluster, its arrays and how many other clusters share one of them."""
-    edges = (cluster_storage_rows
-             .where(F.col("cluster_base").isNotNull() & F.col("array_name").isNotNull())
-             .select("cluster_base", "cluster_suffix", "array_name").distinct())
-    checkpoint_root(edges.sparkSession)
-    edges = edges.checkpoint()
-    arrays = (edges.groupBy("cluster_base", "cluster_suffix")
-              .agg(F.count(F.lit(1)).alias("arrays")))
-    neighbours = distinct_neighbour_counts(edges, ["cluster_base", "cluster_suffix"], "array_name") \
-        .withColumnsRenamed({"cluster_base": "__base", "cluster_suffix": "__suffix"})
-    cond = (F.col("cluster_base") == F.col("__base")) & \
-        F.col("cluster_suffix").eqNullSafe(F.col("__suffix"))
-    return arrays.join(neighbours, cond, "left").select(
-        "cluster_base", "cluster_suffix", "arrays",
-        (F.col("reach") - F.lit(1)).cast("bigint").alias("neighbours"))
+    edges = cluster_storage_rows.where(F.col("cluster_base").isNotNull())
+    shared = distinct_neighbour_counts(edges, ["cluster_base", "cluster_suffix"], "array_name")
+    return shared.select("cluster_base", "cluster_suffix", F.col("targets").alias("arrays"),
+                         (F.col("reach") - F.lit(1)).cast("bigint").alias("neighbours"))
 
 
 def storage_domains(cluster_storage_rows: DataFrame) -> DataFrame:

@@ -82,3 +82,13 @@ def test_relational_helpers(spark):
     assert exclude_like(df, "b", ["esxc"]).count() == 4
     assert exclude_equal(df, "b", "P").count() == 4
     assert exclude_names(df, "g", ["x"]).count() == 3
+
+
+def test_unit_rounding_matches_python_at_every_size(spark):
+    # Ties, near ties and byte counts far beyond 64 bits.
+    values = [0.0, 5368709.0, 1.5 * 2**30 / 100, 2.0**29 * 0.01, 2.0**30 * 1.125, -2.0**30 * 2.375,
+              9.0e16, 9.1e16 + 2.0**27, 1.0e20, 2.0**70]
+    rows = spark.createDataFrame([(v,) for v in values], "v double") \
+        .select("v", bytes_to_unit("v", "GB").alias("gb"), format_bytes("v", "GB").alias("text"))
+    for r in rows.collect():
+        assert r.text == f"{r.v / 2**30:.2f}" and r.gb == float(r.text), r

@@ -49,13 +49,19 @@ def test_placement_verdicts(spark):
     assert got["C6"].verdict == "compliant" and got["C6"].reasons == []
 
 
-def test_anomaly_spike_is_flagged(spark):
-    # A made-up array whose usage grows by 1 TB a day except one jump of 50 TB.
+def test_anomaly_is_a_jump_per_volume(spark):
+    # Made-up arrays over 30 days, day 20 missing. Array 7 grows by 1 TB a day except one jump of
+    # 50 TB; array 8 keeps 1 TB a volume but reports forty volumes instead of two on the last day.
     days = [DAY0 + dt.timedelta(days=i) for i in range(30)]
     date_dim = frame(spark, "date_dim", [(i, d, int(i == 29)) for i, d in enumerate(days)],
                      ["date_tk", "day", "latest"])
-    used = [i * 1048576 + (50 * 1048576 if i >= 15 else 0) for i in range(30)]
-    fact = frame(spark, "chargeback_fact", [(1, 7, i, 1, 10, u) for i, u in enumerate(used)],
+    tb = 1048576
+    rows = [(1, 7, i, 1, 10, i * tb + (50 * tb if i >= 15 else 0)) for i in range(30)]
+    rows += [(2, 8, i, 1, k, tb) for i in range(30) for k in range(40 if i == 29 else 2)]
+    fact = frame(spark, "chargeback_fact", [r for r in rows if r[2] != 20],
                  ["host_tk", "storage_tk", "date_tk", "mapped_by_vm", "provisioned_mb", "used_mb"])
-    flagged = chargeback_anomalies(fact, date_dim).where(F.col("kind") == "array")
-    assert [(r.key, r.day) for r in flagged.collect()] == [(7, days[15])]
+    hosts = frame(spark, "host_dim", [(1, "h1")], ["host_tk", "host_name"])
+    arrays = frame(spark, "storage_dim", [(7, "A7"), (8, "A8")], ["storage_tk", "array_name"])
+    flagged = chargeback_anomalies(fact, hosts, arrays, date_dim)
+    assert {(r.kind, r.key, r.name, r.day) for r in flagged.collect()} == {
+        ("array", 7, "A7", days[15]), ("host", 1, "h1", days[15])}

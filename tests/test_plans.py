@@ -40,3 +40,21 @@ def test_filters_and_pruning_reach_parquet(spark, roots):
 def test_newest_export_filter_reaches_the_scan(spark, roots):
     text = plan_text(datasets.capacity_clean(spark, roots["sf0.001"]))
     assert "EqualTo(export_ts,ScalarSubquery" in text
+
+
+@pytest.mark.parametrize("name, table", [("cluster_vm_density", "vm_inventory"),
+                                         ("memory_per_vm", "vm_inventory"),
+                                         ("chargeback_orphans", "chargeback_fact")])
+def test_large_table_is_scanned_once(spark, roots, name, table):
+    text = plan_text(getattr(datasets, name)(spark, roots["sf0.001"]))
+    locations = [x for x in text.splitlines() if x.startswith("Location:") and f"{table}.parquet" in x]
+    assert len(locations) == 1
+
+
+@pytest.mark.parametrize("name", ["array_growth_30d", "storage_used_forecast"])
+def test_days_are_chosen_before_the_distinct(spark, roots, name):
+    df = getattr(datasets, name)(spark, roots["sf0.001"])
+    tree = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    fact = next(k for k, line in enumerate(tree) if "loaded_at" in line and "Relation" in line)
+    above = [line for line in reversed(tree[:fact]) if "Join LeftSemi" in line or "Aggregate" in line]
+    assert "Join LeftSemi" in above[0]
