@@ -12,8 +12,8 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poolscope.plans import (capacity, chargeback, compliance, compute, inventory, jobs, storage,
-                             tags, topology)
+from poolscope.plans import (billing, capacity, chargeback, compliance, compute, inventory, jobs,
+                             pools, storage, tags, topology)
 from poolscope.session import run_folder
 from poolscope.sources.tables import Tables, read_table
 from poolscope.streaming import capacity as capacity_stream
@@ -357,6 +357,44 @@ def vcenter_summary(spark: SparkSession, root: str) -> DataFrame:
     return inventory.vcenter_summary(t.host_hw, t.vm_inventory)
 
 
+# Capacity pools and billing
+
+
+def capacity_pools(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pools.capacity_pools(t.host_hw, t.vm_inventory, t.capacity_feed, t.tag_assignment,
+                                t.chargeback_fact, t.host_dim, t.storage_dim, t.date_dim,
+                                t.vm_cluster)
+
+
+def fault_zone_failover(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pools.fault_zone_failover(t.host_hw, t.capacity_feed, t.tag_assignment)
+
+
+def fault_zone_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pools.fault_zone_suggestions(t.host_hw, t.tag_assignment, t.chargeback_fact, t.host_dim,
+                                        t.storage_dim, t.date_dim, t.vm_cluster)
+
+
+def storage_monthly_bill(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return billing.storage_monthly_bill(t.chargeback_fact, t.host_dim, t.storage_dim, t.date_dim,
+                                        t.vm_cluster)
+
+
+def vm_storage_showback(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return billing.vm_storage_showback(t.vm_inventory, t.vm_storage, t.chargeback_fact, t.host_dim,
+                                       t.storage_dim, t.date_dim)
+
+
+def reclaimable_storage(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return billing.reclaimable_storage(t.chargeback_fact, t.host_dim, t.storage_dim, t.date_dim)
+
+
 # Jobs with outputs: each run writes into a new folder under the session's
 # checkpoint folder and returns what a reader of its outputs now sees.
 

@@ -2,7 +2,8 @@
 
 Next to the modules lie ``<dataset>.sql`` files: the same datasets stated as
 plain SQL over the input tables (DuckDB dialect), used to check the Spark
-plans against an independent engine.
+plans against an independent engine.  A first line ``-- uses: a, b`` makes the
+datasets a and b available to the statement under their names.
 """
 
 from __future__ import annotations
@@ -24,7 +25,12 @@ RETURNS_DATASET = {"compute_report_job": "cluster_report", "storage_map_job": "c
 def reference_sql(name: str) -> str:
     """The SQL statement of one dataset (or of the dataset a job returns)."""
     name = RETURNS_DATASET.get(name, name)
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    first, rest = text.split("\n", 1)
+    if not first.startswith("-- uses: "):
+        return text
+    used = [f"{u} AS (\n{reference_sql(u)}\n)" for u in first.removeprefix("-- uses: ").split(", ")]
+    return "WITH " + ", ".join(used) + "\n" + rest
 
 
 def reference_sql_for_all() -> dict[str, str]:

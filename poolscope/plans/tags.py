@@ -18,7 +18,7 @@ def _of_type(tags: DataFrame, entity_type: str) -> DataFrame:
     return tags.where(F.lower("entity_type") == entity_type.lower())
 
 
-def _fault_zone_tags(tags: DataFrame, entity_type: str) -> DataFrame:
+def fault_zone_tags(tags: DataFrame, entity_type: str) -> DataFrame:
     """Distinct (entity, zone) with the zone upper-cased."""
     return (_of_type(tags, entity_type).where(F.lower("tag_name").isin(list(FAULT_ZONES)))
             .select("entity", F.upper("tag_name").alias("zone")).distinct())
@@ -37,7 +37,7 @@ def tag_conflicts(tag_assignment: DataFrame) -> DataFrame:
 
 def clusters_without_fault_zone(host_hw: DataFrame, tag_assignment: DataFrame) -> DataFrame:
     """Inventory clusters that carry no fault-zone tag at all."""
-    zoned = _fault_zone_tags(tag_assignment, CLUSTER_ENTITY_TYPE) \
+    zoned = fault_zone_tags(tag_assignment, CLUSTER_ENTITY_TYPE) \
         .select(F.col("entity").alias("cluster_name")).distinct()
     return (host_hw.where(F.col("cluster_name").isNotNull())
             .join(zoned, "cluster_name", "left_anti")
@@ -45,12 +45,16 @@ def clusters_without_fault_zone(host_hw: DataFrame, tag_assignment: DataFrame) -
             .agg(count_distinct_ci("host_name").alias("hosts")))
 
 
+def zone_label():
+    """'FZ1', 'FZ2', 'both' or 'none' from the widened tag columns fz1 and fz2."""
+    f1, f2 = F.col("fz1").isNotNull(), F.col("fz2").isNotNull()
+    return F.when(f1 & f2, "both").when(f1, "FZ1").when(f2, "FZ2").otherwise("none")
+
+
 def fault_zone_coverage(tag_assignment: DataFrame) -> DataFrame:
     """Tagged clusters per site by fault zone: FZ1, FZ2, both or none."""
     t = cluster_tags(tag_assignment)
-    f1, f2 = F.col("fz1").isNotNull(), F.col("fz2").isNotNull()
-    zone = F.when(f1 & f2, "both").when(f1, "FZ1").when(f2, "FZ2").otherwise("none")
-    return (t.groupBy(site_bucket("cluster_base").alias("location"), zone.alias("fault_zone"))
+    return (t.groupBy(site_bucket("cluster_base").alias("location"), zone_label().alias("fault_zone"))
             .agg(F.count(F.lit(1)).alias("clusters")))
 
 
@@ -58,9 +62,9 @@ def host_fault_zone_mismatch(host_hw: DataFrame, tag_assignment: DataFrame) -> D
     """Hosts whose own fault-zone tag is not among their cluster's zones.
 
     A cluster has at most two zones, so its zone list is a tiny aggregate."""
-    host_zones = _fault_zone_tags(tag_assignment, HOST_ENTITY_TYPE) \
+    host_zones = fault_zone_tags(tag_assignment, HOST_ENTITY_TYPE) \
         .select(F.col("entity").alias("host_name"), F.col("zone").alias("host_zone"))
-    cluster_zones = (_fault_zone_tags(tag_assignment, CLUSTER_ENTITY_TYPE)
+    cluster_zones = (fault_zone_tags(tag_assignment, CLUSTER_ENTITY_TYPE)
                      .groupBy(F.col("entity").alias("cluster_name"))
                      .agg(F.sort_array(F.collect_set("zone")).alias("__zones")))
     hosts = host_hw.where(F.col("cluster_name").isNotNull()) \
