@@ -17,7 +17,7 @@ SELECT DISTINCT
   hs.allocated_tb, hs.used_tb, hs.array_name, hs.tier, '01.31.2024' AS date_update
 FROM vm_cluster v JOIN hs ON hs.host_name = split_part(lower(v.host_name), '.', 1)
 ), z AS (
-  SELECT entity AS cluster_name, CASE WHEN count(DISTINCT upper(tag_name)) = 1 THEN min(upper(tag_name)) END AS zone
+  SELECT entity AS cluster_name, bool_or(lower(tag_name) = 'fz1') AS fz1, bool_or(lower(tag_name) = 'fz2') AS fz2
   FROM tag_assignment WHERE lower(entity_type) = 'clustercomputeresource' AND lower(tag_name) IN ('fz1', 'fz2')
   GROUP BY entity
 ), l AS (
@@ -25,8 +25,8 @@ FROM vm_cluster v JOIN hs ON hs.host_name = split_part(lower(v.host_name), '.',
          CASE WHEN cluster_suffix IS NULL THEN cluster_base ELSE cluster_base || '-' || cluster_suffix END AS cluster_name
   FROM cs WHERE array_name IS NOT NULL AND cluster_base IS NOT NULL
 ), g AS (
-  SELECT l.array_name, count(*) AS clusters, count(*) FILTER (WHERE z.zone = 'FZ1') AS fz1_clusters,
-         count(*) FILTER (WHERE z.zone = 'FZ2') AS fz2_clusters, count(*) FILTER (WHERE z.zone IS NULL) AS unzoned_clusters
+  SELECT l.array_name, count(*) AS clusters, count(*) FILTER (WHERE z.fz1) AS fz1_clusters,
+         count(*) FILTER (WHERE z.fz2) AS fz2_clusters, count(*) FILTER (WHERE z.fz1 IS NULL) AS unzoned_clusters
   FROM l LEFT JOIN z USING (cluster_name) GROUP BY l.array_name
 )
 SELECT *, CASE WHEN fz1_clusters > 0 AND fz2_clusters > 0 THEN 'both' WHEN fz1_clusters > 0 THEN 'FZ1'

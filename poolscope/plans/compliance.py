@@ -110,25 +110,23 @@ def array_fault_zone_exposure(tag_assignment: DataFrame,
                               as_of: _dt.date = _dt.date(2024, 1, 31)) -> DataFrame:
     """Per storage array: how many clusters of each fault zone it serves.
 
-    A cluster's zone is its single fault-zone tag; clusters with none or both
-    count as unzoned.  ``exposure`` is 'both' when the array serves clusters
+    A cluster tagged with both zones counts for both, as in the verdict; one without
+    a zone counts as unzoned.  ``exposure`` is 'both' when the array serves clusters
     of both zones (one array failure reaches both), else the one zone it
     serves, else 'none'."""
     cluster_zones = _zones(tag_assignment, CLUSTER_ENTITY_TYPE) \
-        .select(F.col("entity").alias("cluster_name"),
-                F.when(F.size("zones") == 1, F.col("zones")[0]).alias("zone"))
+        .select(F.col("entity").alias("cluster_name"), "zones")
     links = (cluster_storage(chargeback_fact, host_dim, storage_dim, date_dim, vm_cluster, as_of)
              .where(F.col("array_name").isNotNull() & F.col("cluster_base").isNotNull())
              .select("array_name",
                      joined_name("cluster_base", "cluster_suffix").alias("cluster_name"))
              .distinct()
              .join(cluster_zones, "cluster_name", "left"))
-    fz1 = F.count(F.when(F.col("zone") == "FZ1", F.lit(1)))
-    fz2 = F.count(F.when(F.col("zone") == "FZ2", F.lit(1)))
+    fz1, fz2 = (F.count_if(F.coalesce(F.array_contains("zones", z), F.lit(False))) for z in ("FZ1", "FZ2"))
     out = (links.groupBy("array_name")
            .agg(F.count(F.lit(1)).alias("clusters"), fz1.alias("fz1_clusters"),
                 fz2.alias("fz2_clusters"),
-                F.count(F.when(F.col("zone").isNull(), F.lit(1))).alias("unzoned_clusters")))
+                F.count_if(F.col("zones").isNull()).alias("unzoned_clusters")))
     exposure = (F.when((F.col("fz1_clusters") > 0) & (F.col("fz2_clusters") > 0), "both")
                 .when(F.col("fz1_clusters") > 0, "FZ1").when(F.col("fz2_clusters") > 0, "FZ2")
                 .otherwise("none"))

@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from poolscope.plans.chargeback import chargeback_anomalies
-from poolscope.plans.compliance import placement_compliance_verdict
+from poolscope.plans.billing import storage_monthly_bill, vm_storage_showback
+from poolscope.plans.compliance import array_fault_zone_exposure, placement_compliance_verdict
 from test_golden import frame
 
 DAY0 = dt.date(2024, 1, 1)
@@ -65,3 +66,49 @@ def test_anomaly_is_a_jump_per_volume(spark):
     flagged = chargeback_anomalies(fact, hosts, arrays, date_dim)
     assert {(r.kind, r.key, r.name, r.day) for r in flagged.collect()} == {
         ("array", 7, "A7", days[15]), ("host", 1, "h1", days[15])}
+
+
+def one_array(spark, hosts, mb):
+    """Made-up dimensions and facts: one array that charges every host ``mb`` on one latest day."""
+    return (frame(spark, "chargeback_fact", [(k, 1, 1, 1, mb, mb) for k in range(len(hosts))],
+                  ["host_tk", "storage_tk", "date_tk", "mapped_by_vm", "provisioned_mb", "used_mb"]),
+            frame(spark, "host_dim", list(enumerate(hosts)), ["host_tk", "host_name"]),
+            frame(spark, "storage_dim", [(1, "A", "T1", "Block", "5")],
+                  ["storage_tk", "array_name", "tier", "family", "microcode_version"]),
+            frame(spark, "date_dim", [(1, DAY0, 1)], ["date_tk", "day", "latest"]))
+
+
+def test_cluster_with_both_zones_counts_for_both(spark):
+    # Made-up clusters: C1 carries both zones, C2 none; they share the only array.
+    tags = frame(spark, "tag_assignment", [("C1", "ClusterComputeResource", "FZ1"),
+                                           ("C1", "ClusterComputeResource", "FZ2")],
+                 ["entity", "entity_type", "tag_name"])
+    placed = frame(spark, "vm_cluster", [("v1", "h1", "C1"), ("v2", "h2", "C2")],
+                   ["vm_name", "host_name", "cluster_name"])
+    storage = one_array(spark, ["h1", "h2"], 10)
+    row, = array_fault_zone_exposure(tags, *storage, placed).collect()
+    assert tuple(row) == ("A", 2, 1, 1, 1, "both")
+    hw = frame(spark, "host_hw", [("vc", "C1", "h1"), ("vc", "C2", "h2")],
+               ["vcenter", "cluster_name", "host_name"])
+    verdicts = {r.cluster_name: r for r in placement_compliance_verdict(hw, tags, *storage, placed).collect()}
+    assert verdicts["C1"].verdict == "non_compliant" and verdicts["C2"].verdict == "unknown"
+    assert verdicts["C2"].arrays_shared_across_zones == 1
+
+
+def test_storage_is_shared_out_without_loss(spark):
+    # Made-up hosts with 4 TB each: h1 in two clusters, h2 in none.
+    tb = 1048576
+    storage = one_array(spark, ["h1.x", "h2.x"], 4 * tb)
+    placed = frame(spark, "vm_cluster", [("v1", "H1", "C1"), ("v2", "h1.y", "C2"), ("v3", "h1", "C1")],
+                   ["vm_name", "host_name", "cluster_name"])
+    bill = storage_monthly_bill(*storage, placed)
+    assert {(r.month, r.cluster_name, r.allocated_tb_days) for r in bill.collect()} == {
+        (DAY0, "C1", 2.0), (DAY0, "C2", 2.0), (DAY0, None, 4.0)}
+    # h1 runs two VMs, one with three times the storage of the other; an inactive one has no part.
+    vms = frame(spark, "vm_inventory", [("v1", "u1", "h1", 1), ("v2", "u2", "H1.x", 1), ("v3", "u3", "h1", 0)],
+                ["vm_name", "vm_uuid", "host_name", "is_active"])
+    sizes = frame(spark, "vm_storage", [("V1", 3.0), ("v2", 1.0), ("v2", 1.0), ("v2", -5.0)],
+                  ["vm_name", "vm_allocated_tb"])
+    shares = vm_storage_showback(vms, sizes, *storage)
+    assert {(r.host_name, r.vm_uuid, r.allocated_tb) for r in shares.collect()} == {
+        ("h1", "u1", 3.0), ("h1", "u2", 1.0), ("h2", None, 4.0)}
