@@ -10,10 +10,14 @@ shingles reaches a threshold; groups are the connected components. The work:
    another value. Classes that share the first ``DEPTH`` values of an order form
    a region; where that is crowded, those that share ``DEEPER`` values. Sorted
    neighbours in a region have the longest common prefixes. Where their
-   signatures look similar enough, they go into one cluster.
-3. Within each cluster all full sets are compared, large clusters in pairs of
-   blocks. An index of the shingles in a block counts what two sets have in
-   common, so only sets that share something cost time.
+   signatures look similar enough, they go into one cluster. Regions that still
+   hold several clusters are then compared whole, so that no similar pair is
+   left out for standing too far apart.
+3. Within each cluster full sets are compared. A large cluster is first compared
+   in random blocks, which joins nearly all of a group of copies; after that only
+   blocks with sets not yet joined meet each other. An index of the shingles in a
+   block counts what two sets have in common, so only sets that share something
+   cost time.
 
 Steps 2 and 3 return spanning trees, never all pairs of a group, so the output
 grows with the documents however alike they are. Intermediate tables lie in the
@@ -27,7 +31,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.llm.words import SPACED, bounded, mix, shingles, split_words
@@ -38,8 +42,10 @@ TREES = 20  # sorted orders of the signature
 DEPTH = 4  # values that a region shares; at 0.8, one pair in 40,000 shares no region
 DEEPER = 8  # values that a crowded region shares
 CROWDED = 1000  # classes
+CHUNK = 1_000_000  # classes of a region that one task sorts
 VALUES = TREES * DEPTH
-NEIGHBOURS = 32  # following classes of a region that each class is compared with
+NEIGHBOURS = 32  # following classes of a region that each class is compared with at first
+SIGNATURES = 4096  # on either side of one comparison of a whole region
 SLACK = 0.2  # signatures may fall this far below the threshold: over four standard deviations
 BLOCK = 1_000_000  # shingles on either side of one comparison
 
@@ -73,8 +79,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         .write.parquet(f"{folder}/classes")
     members = spark.read.parquet(f"{folder}/classes")
 
-    clusters = connected_components(_neighbours(members, percent / 100 - SLACK))
-    near = connected_components(_confirmed(clusters, members, texts, shingle, percent))
+    near = _confirmed(_clusters(members, percent / 100 - SLACK), members, texts, shingle, percent)
     named = (classes.join(near.withColumnRenamed("node", "class_id"), "class_id", "left")
              .select("key", F.coalesce("component", "class_id").alias("component_id")))
     found = features.select("doc_id", "n_shingles", "key").join(named, "key", "left").select(
@@ -111,26 +116,73 @@ def _features(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Re
                               ["doc_id", "n_shingles", "key", "regions", "marks"])
 
 
-def _neighbours(members: DataFrame, least: float) -> DataFrame:
-    """Links (src, dst) that connect classes with similar signatures in the same region."""
+def _clusters(members: DataFrame, least: float) -> DataFrame:
+    """(node, component) of all classes with a similar signature in a region of theirs."""
     places = members.select("class_id", F.posexplode(F.slice("regions", 1, TREES)).alias("tree", "region"))
-    shared = (places.groupBy("region").agg(F.count(F.lit(1)).alias("classes")).where(F.col("classes") > 1))
-    rows = places.join(shared, "region").join(members, "class_id")
-    region = F.when(F.col("classes") > CROWDED, F.get("regions", F.col("tree") + TREES)).otherwise(F.col("region"))
+    shared = places.groupBy("region").agg(F.count(F.lit(1)).alias("classes"))
+    rows = places.join(shared.where(F.col("classes") > 1), "region").join(members, "class_id")
+    chunk = F.pmod(F.xxhash64("class_id", "tree"), F.ceil(F.col("classes") / CHUNK))
+    region = F.when(F.col("classes") > CROWDED, F.xxhash64(F.get("regions", F.col("tree") + TREES), chunk)) \
+        .otherwise(F.col("region"))
     order = F.concat(F.expr(f"substring(marks, tree * {DEPTH} + 1)"), F.expr(f"substring(marks, 1, tree * {DEPTH})"))
-    return (rows.select(region.alias("region"), order.alias("marks"), "class_id", "n_shingles")
-            .repartition("region").sortWithinPartitions("region", "marks")
-            .mapInArrow(partial(_similar, least=least), "src bigint, dst bigint"))
+    clusters = connected_components(
+        rows.select(region.alias("region"), order.alias("marks"), "class_id", "n_shingles")
+        .repartition("region").sortWithinPartitions("region", "marks")
+        .mapInArrow(partial(_similar, least=least, neighbours=NEIGHBOURS), "src bigint, dst bigint"))
 
+    wide = places.join(shared.where(F.col("classes") > NEIGHBOURS + 1), "region").select("region", "class_id")
+    rest = _meetings(_with_part(wide, clusters), "region", F.lit(1), SIGNATURES)
+    return _joined(clusters, rest.join(members.select("class_id", "n_shingles", "marks"), "class_id")
+                   .groupBy("region", "low", "high").applyInArrow(_alike(least), "src bigint, dst bigint"))
 
-def _similar(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+
+def _with_part(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """``rows`` with the component of their class, the class itself where it has none."""
+    named = parts.select(F.col("node").alias("class_id"), "component")
+    return rows.join(named, "class_id", "left").withColumn("part", F.coalesce("component", "class_id")).drop("component")
+
+
+def _joined(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``parts`` after some more links."""
+    links = links.checkpoint()
+    if links.isEmpty():
+        return parts
+    return connected_components(parts.select(F.col("component").alias("src"), F.col("node").alias("dst")).union(links))
+
+
+def _meetings(rows: DataFrame, group: str, weight: Column, block: int) -> DataFrame:
+    """``rows`` (class_id, part, a group) repeated for each pair of blocks (low, high) they are compared in.
+
+    Any two rows of one group but of different parts meet in some pair. A part
+    heavier than a block has blocks of its own, which never meet each other;
+    all other parts of the group share blocks. Groups of one part are left out."""
+    parts = rows.groupBy(group, "part").agg(F.sum(weight).alias("total"))
+    owner = F.when(F.col("total") > block, F.col("part"))
+    groups = parts.groupBy(group).agg(
+        F.count(F.lit(1)).alias("parts"), F.sum(F.when(owner.isNull(), F.col("total"))).alias("shared")).where("parts > 1")
+    parts = parts.join(groups, group).select(
+        group, "part", owner.alias("owner"),
+        F.ceil(F.when(owner.isNull(), F.col("shared")).otherwise(F.col("total")) / block).alias("slots"))
+    blocks = (parts.select(group, "owner", "slots").distinct()
+              .select(group, "owner", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slots") - 1)).alias("slot"))
+              .groupBy(group).agg(F.collect_list(F.struct("owner", "slot")).alias("blocks")))
+    own = F.struct("owner", F.pmod(F.xxhash64("class_id"), F.col("slots")).alias("slot"))
+    met = (rows.join(parts, [group, "part"]).join(blocks, group)
+           .withColumn("own", own).withColumn("other", F.explode("blocks"))
+           .where(F.col("owner").isNull() | ~F.col("owner").eqNullSafe(F.col("other.owner")))
+           .where((F.size("blocks") == 1) | ~F.col("own").eqNullSafe(F.col("other"))))
+    return met.select(*rows.columns, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
+def _similar(batches: Iterator[pa.RecordBatch], least: float, neighbours: int) -> Iterator[pa.RecordBatch]:
+    """Links that connect classes with similar signatures among the next ones of their region."""
     held = None  # the last rows of the batch before
     for batch in batches:
         table = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
         region, ids, size = (table[c].to_numpy() for c in ("region", "class_id", "n_shingles"))
         marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(-1, VALUES)
         pairs = [np.zeros((2, 0), np.int64)]
-        for step in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
+        for step in range(1, min(neighbours, len(ids) - 1) + 1):
             a = np.flatnonzero(region[step:] == region[:-step])
             if not len(a):
                 break
@@ -142,7 +194,27 @@ def _similar(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Rec
         part = join_parts(np.arange(len(ids)), *np.concatenate(pairs, 1))
         moved = np.flatnonzero(part != np.arange(len(ids)))
         yield pa.record_batch([pa.array(ids[part[moved]]), pa.array(ids[moved])], ["src", "dst"])
-        held = table.slice(max(0, len(ids) - NEIGHBOURS))
+        held = table.slice(max(0, len(ids) - neighbours))
+
+
+def _alike(least: float):
+    """Links that connect classes of different parts with similar signatures."""
+    def compare(table: pa.Table) -> pa.Table:
+        ids, part, size = (table[c].to_numpy() for c in ("class_id", "part", "n_shingles"))
+        marks, n = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(-1, VALUES), len(ids)
+        columns, a, b = np.ascontiguousarray(marks.T), [], []
+        for low in range(0, n, 256):
+            high = min(n, low + 256)
+            same = np.zeros((high - low, n - low), np.uint8)
+            for values in columns:
+                same += values[low:high, None] == values[None, low:]
+            x, y = np.nonzero(same >= least * VALUES)
+            x, y = x + low, y + low
+            fit = (part[x] != part[y]) & (np.minimum(size[x], size[y]) >= least * np.maximum(size[x], size[y]))
+            a, b = _tree(n, [*a, x[fit]], [*b, y[fit]])
+        return pa.table({"src": pa.array(ids[a[0]], pa.int64()), "dst": pa.array(ids[b[0]], pa.int64())})
+
+    return compare
 
 
 def join_parts(part: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -159,29 +231,36 @@ def join_parts(part: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _confirmed(clusters: DataFrame, members: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links (src, dst) that connect classes whose full sets are similar enough.
+    """(node, component) of all classes linked with another by their full sets.
 
     Small clusters share a comparison until it holds about a block. A large one
-    is cut into blocks, and each pair of its blocks is a comparison."""
+    is cut into random blocks in two ways; then its parts still apart meet."""
     rows = clusters.withColumnRenamed("node", "class_id").join(members.select("class_id", "n_shingles"), "class_id")
     sizes = rows.groupBy("component").agg(F.sum("n_shingles").alias("total"))
-    sizes = sizes.withColumn("blocks", F.ceil(F.col("total") / BLOCK).cast("int")).checkpoint()
+    sizes = sizes.withColumn("blocks", F.ceil(F.col("total") / BLOCK)).checkpoint()
     groups = int((sizes.agg(F.sum("total")).first()[0] or 0) * 4 // BLOCK) + 1
-    rows = rows.join(sizes, "component").withColumn(
-        "block", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.join(sizes, "component").withColumnRenamed("component", "cluster")
     large = F.col("blocks") > 1
-    placed = rows.select(
-        "class_id", "block", F.when(large, F.col("component")).alias("cluster"),
-        F.when(~large, F.pmod(F.xxhash64("component"), F.lit(groups))).alias("mixed"),
-        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    return (placed.join(texts.dropna(subset=["doc_id"]).withColumnRenamed("doc_id", "class_id"), "class_id")
-            .groupBy("cluster", "mixed", "low", "high").applyInArrow(_compare(shingle, percent), "src bigint, dst bigint"))
+    texts = texts.dropna(subset=["doc_id"]).withColumnRenamed("doc_id", "class_id")
+    compare, links = _compare(shingle, percent), "src bigint, dst bigint"
+    small = rows.where(~large).select(
+        "class_id", F.lit(None).cast("bigint").alias("cluster"), F.lit(0).alias("way"),
+        F.pmod(F.xxhash64("cluster"), F.lit(groups)).alias("block"))
+    cut = rows.where(large).withColumn("way", F.explode(F.array(F.lit(1), F.lit(2)))).select(
+        "class_id", "cluster", "way", F.pmod(F.xxhash64("class_id", "way"), F.col("blocks")).alias("block"))
+    near = connected_components(
+        small.unionByName(cut).withColumn("part", F.col("class_id")).join(texts, "class_id")
+        .groupBy("cluster", "way", "block").applyInArrow(compare, links))
+
+    apart = _with_part(rows.where(large).select("cluster", "class_id", "n_shingles"), near)
+    return _joined(near, _meetings(apart, "cluster", F.col("n_shingles"), BLOCK).join(texts, "class_id")
+                   .groupBy("cluster", "low", "high").applyInArrow(compare, links))
 
 
 def _compare(shingle: int, percent: int):
+    """Links that connect classes of different parts whose full sets are similar enough."""
     def compare(table: pa.Table) -> pa.Table:
-        ids, n = table["class_id"].to_numpy(), table.num_rows
+        ids, part, n = table["class_id"].to_numpy(), table["part"].to_numpy(), table.num_rows
         words = split_words(table["text"].combine_chunks(), SPACED)
         sets = [shingles(words, shingle, k) for k in range(n)]
         size = np.array([len(x) for x in sets])
@@ -202,21 +281,20 @@ def _compare(shingle: int, percent: int):
             count = length[mine]
             at = np.repeat(run[mine] - np.cumsum(count) + count, count) + np.arange(count.sum())
             common = np.bincount(posting[at], minlength=n)
-            linked = np.flatnonzero((100 * common >= percent * (size[k] + size - common)) & (np.arange(n) != k))
+            linked = np.flatnonzero((100 * common >= percent * (size[k] + size - common)) & (part != part[k]))
             if len(linked):
                 a.append(np.full(len(linked), k))
                 b.append(linked)
                 if len(a) >= 256:
                     a, b = _tree(n, a, b)
-        part = join_parts(np.arange(n), *(np.concatenate([np.zeros(0, np.int64), *x]) for x in (a, b)))
-        moved = np.flatnonzero(part != np.arange(n))
-        return pa.table({"src": pa.array(ids[part[moved]], pa.int64()), "dst": pa.array(ids[moved], pa.int64())})
+        a, b = _tree(n, a, b)
+        return pa.table({"src": pa.array(ids[a[0]], pa.int64()), "dst": pa.array(ids[b[0]], pa.int64())})
 
     return compare
 
 
 def _tree(n: int, a: list[np.ndarray], b: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """As many links as connect the same elements."""
-    part = join_parts(np.arange(n), np.concatenate(a), np.concatenate(b))
+    part = join_parts(np.arange(n), *(np.concatenate([np.zeros(0, np.int64), *x]) for x in (a, b)))
     moved = np.flatnonzero(part != np.arange(n))
     return [part[moved]], [moved]

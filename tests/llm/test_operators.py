@@ -44,7 +44,10 @@ def components(links, ids):
     return {k: find(k) for k in ids}
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("limits", [{}, {"NEIGHBOURS": 1, "CROWDED": 3, "CHUNK": 4, "SIGNATURES": 3, "BLOCK": 300}])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, limits):
+    for name, value in limits.items():  # small enough that regions and clusters are cut
+        monkeypatch.setattr(f"poolscope.llm.near_duplicates.{name}", value)
     rng, texts = random.Random(1), [None, "", " \n ", "One two", "one TWO", "one two three"]
     for seed in range(12):
         words = text(seed, 120).split()
