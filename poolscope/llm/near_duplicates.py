@@ -79,7 +79,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         .write.parquet(f"{folder}/classes")
     members = spark.read.parquet(f"{folder}/classes")
 
-    near = _confirmed(_clusters(members, percent / 100 - SLACK), members, texts, shingle, percent)
+    clusters = _clusters(members, percent / 100 - SLACK, folder)
+    near = _confirmed(clusters, members, texts, shingle, percent, folder)
     named = (classes.join(near.withColumnRenamed("node", "class_id"), "class_id", "left")
              .select("key", F.coalesce("component", "class_id").alias("component_id")))
     found = features.select("doc_id", "n_shingles", "key").join(named, "key", "left").select(
@@ -116,7 +117,13 @@ def _features(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Re
                               ["doc_id", "n_shingles", "key", "regions", "marks"])
 
 
-def _clusters(members: DataFrame, least: float) -> DataFrame:
+def _saved(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` as a table of known size: where it is small, Spark joins large texts without moving them."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _clusters(members: DataFrame, least: float, folder: str) -> DataFrame:
     """(node, component) of all classes with a similar signature in a region of theirs."""
     places = members.select("class_id", F.posexplode(F.slice("regions", 1, TREES)).alias("tree", "region"))
     shared = places.groupBy("region").agg(F.count(F.lit(1)).alias("classes"))
@@ -131,7 +138,9 @@ def _clusters(members: DataFrame, least: float) -> DataFrame:
         .mapInArrow(partial(_similar, least=least, neighbours=NEIGHBOURS), "src bigint, dst bigint"))
 
     wide = places.join(shared.where(F.col("classes") > NEIGHBOURS + 1), "region").select("region", "class_id")
-    rest = _meetings(_with_part(wide, clusters), "region", F.lit(1), SIGNATURES)
+    rest = _saved(_meetings(_with_part(wide, clusters), "region", F.lit(1), SIGNATURES), f"{folder}/regions")
+    if rest.isEmpty():
+        return clusters
     return _joined(clusters, rest.join(members.select("class_id", "n_shingles", "marks"), "class_id")
                    .groupBy("region", "low", "high").applyInArrow(_alike(least), "src bigint, dst bigint"))
 
@@ -144,9 +153,6 @@ def _with_part(rows: DataFrame, parts: DataFrame) -> DataFrame:
 
 def _joined(parts: DataFrame, links: DataFrame) -> DataFrame:
     """The components ``parts`` after some more links."""
-    links = links.checkpoint()
-    if links.isEmpty():
-        return parts
     return connected_components(parts.select(F.col("component").alias("src"), F.col("node").alias("dst")).union(links))
 
 
@@ -230,7 +236,8 @@ def join_parts(part: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         part = new
 
 
-def _confirmed(clusters: DataFrame, members: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _confirmed(clusters: DataFrame, members: DataFrame, texts: DataFrame, shingle: int, percent: int,
+               folder: str) -> DataFrame:
     """(node, component) of all classes linked with another by their full sets.
 
     Small clusters share a comparison until it holds about a block. A large one
@@ -248,13 +255,14 @@ def _confirmed(clusters: DataFrame, members: DataFrame, texts: DataFrame, shingl
         F.pmod(F.xxhash64("cluster"), F.lit(groups)).alias("block"))
     cut = rows.where(large).withColumn("way", F.explode(F.array(F.lit(1), F.lit(2)))).select(
         "class_id", "cluster", "way", F.pmod(F.xxhash64("class_id", "way"), F.col("blocks")).alias("block"))
+    blocks = _saved(small.unionByName(cut).withColumn("part", F.col("class_id")), f"{folder}/blocks")
     near = connected_components(
-        small.unionByName(cut).withColumn("part", F.col("class_id")).join(texts, "class_id")
-        .groupBy("cluster", "way", "block").applyInArrow(compare, links))
-
+        blocks.join(texts, "class_id").groupBy("cluster", "way", "block").applyInArrow(compare, links))
     apart = _with_part(rows.where(large).select("cluster", "class_id", "n_shingles"), near)
-    return _joined(near, _meetings(apart, "cluster", F.col("n_shingles"), BLOCK).join(texts, "class_id")
-                   .groupBy("cluster", "low", "high").applyInArrow(compare, links))
+    rest = _saved(_meetings(apart, "cluster", F.col("n_shingles"), BLOCK), f"{folder}/apart")
+    if rest.isEmpty():
+        return near
+    return _joined(near, rest.join(texts, "class_id").groupBy("cluster", "low", "high").applyInArrow(compare, links))
 
 
 def _compare(shingle: int, percent: int):
