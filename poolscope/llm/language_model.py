@@ -1,11 +1,13 @@
 """Scores of text under two models learned from a corpus: words alone, and context-tree weighting.
 
-The byte model predicts each byte as eight binary choices. A choice has one
-counter per context of 0 to ``DEPTH`` preceding bytes; each counter gives a
-Krichevsky-Trofimov estimate, and context-tree weighting mixes the estimates of
-all depths by how well each depth explains the corpus. Context bytes fall into
-32 classes, so the model has a fixed size whatever the corpus holds. It is
-folded into one table: the log-probability of a byte after its context.
+The byte model predicts each byte from the 0 to ``DEPTH`` bytes before it. Every
+context has counts of the bytes that followed it, and they give an estimate;
+context-tree weighting mixes the estimates of all depths by how well each depth
+explains the corpus. The contexts are a table that grows with the corpus. They
+are weighed from the longest up: subtrees below ``NEAR`` bytes in groups, the few
+shorter contexts together. Texts are scored in chunks, whose distinct contexts
+meet the subtrees they belong to. A context that the corpus does not hold leaves
+the prediction to the longest one that it does.
 
 The word model needs the count of every distinct word of the corpus. Counts of
 the most frequent words, at most ``COMMON``, go to every task; the rest stay a
@@ -15,6 +17,7 @@ table with which the remaining words of the documents are joined.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -26,19 +29,16 @@ from pyspark.sql import functions as F
 from poolscope.llm.words import SPACED, bounded, split_words, text_bytes
 from poolscope.session import run_folder
 
-DEPTH = 3  # preceding bytes in the longest context
+DEPTH = 5  # preceding bytes in the longest context
+NEAR = 2  # preceding bytes in the contexts that every task knows
+PRIOR = 1 / 256  # added to the count of each byte
 COMMON = 1_000_000  # most word counts sent to every task
-SLICE = 1 << 22  # bytes counted or scored together
-CONTEXTS = 32 ** DEPTH
+SLICE = 1 << 19  # bytes counted or scored together
+CHUNK = 1 << 23  # bytes of the texts whose contexts are looked up together
+SUBTREE = 1 << 17  # counts in a group of subtrees, about
 WORD, CONTEXT, TEXT = range(3)  # kinds of counted items
+DOCUMENT, WANTED = range(2)  # kinds of rows made from the texts
 
-# Classes of context bytes: 0 for a text's edge and other marks, 1-26 letters, 27 white space,
-# 28 digits, 29-31 bytes beyond ASCII.
-_class = np.zeros(256, np.int32)
-_class[ord("a"):ord("z") + 1] = _class[ord("A"):ord("Z") + 1] = np.arange(1, 27)
-_class[[9, 10, 11, 12, 13, 32]] = 27
-_class[ord("0"):ord("9") + 1] = 28
-_class[0x80:] = 29 + np.arange(0x80) % 3
 _lower = np.arange(256, dtype=np.int64)
 _lower[ord("A"):ord("Z") + 1] += 32
 
@@ -63,19 +63,37 @@ def score_corpus(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     least = _common_from(words)
     common = words.where(F.col("n") >= least).select("item", "n").toArrow()
-    model = context_tree(counts.where(F.col("kind") == CONTEXT).select("item", "n").toArrow())
-    sent = spark.sparkContext.broadcast((_Counts(common), texts, scale, model))
-    docs.select("doc_id", "text").mapInArrow(
-        partial(_score, sent=sent), "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, n_bytes bigint, "
-                                    "base_score double, score double, rare array<bigint>") \
-        .write.parquet(f"{folder}/scored")
-    scored = spark.read.parquet(f"{folder}/scored")
+    contexts = counts.where(F.col("kind") == CONTEXT).select("item", "n")
+    parts = contexts.count() // SUBTREE + 64
+    contexts.withColumn("part", _part(F.col("item"), parts).cast("int")).groupBy("part") \
+        .applyInArrow(_subtrees, "part int, items binary, counts binary, near array<bigint>, below array<double>") \
+        .write.parquet(f"{folder}/subtrees")
+    subtrees = spark.read.parquet(f"{folder}/subtrees")
+    follows = contexts.groupBy(_shorter(F.col("item"), NEAR).alias("item")).agg(F.sum("n").alias("n")).toArrow()
+    below = (subtrees.select(F.explode(F.arrays_zip("near", "below")).alias("x"))
+             .groupBy("x.near").agg(F.sum("x.below").alias("below")).toArrow())
+    near = spark.sparkContext.broadcast(near_contexts(follows, below))
+
+    sent = spark.sparkContext.broadcast((_Counts(common), texts, scale))
+    document = ("row bigint, doc_id bigint, n_tokens bigint, n_known bigint, n_bytes bigint, base_score double, "
+                "rare array<bigint>")
+    schema = f"kind int, chunk bigint, part int, items binary, text string, {document}"
+    docs.select("doc_id", "text").mapInArrow(partial(_look_up, sent=sent, parts=parts), schema) \
+        .write.partitionBy("kind").option("compression", "zstd").parquet(f"{folder}/texts")
+    made = spark.read.schema(schema).parquet(f"{folder}/texts")
+    documents = made.where(F.col("kind") == DOCUMENT).drop("kind", "part", "items")
+    logs = (subtrees.select("part", "items", "counts").groupBy("part")
+            .cogroup(made.where(F.col("kind") == WANTED).select("part", "chunk", "items").groupBy("part"))
+            .applyInArrow(partial(_predict, near=near), "chunk bigint, part int, logs binary"))
+    scored = (documents.select("chunk", "row", "text").groupBy("chunk")
+              .cogroup(logs.groupBy("chunk"))
+              .applyInArrow(partial(_score, parts=parts), "row bigint, score double"))
     unknown = float(np.log10(0.1 / scale))
-    rare = (scored.select("row", F.explode("rare").alias("item"))
+    rare = (documents.select("row", F.explode("rare").alias("item"))
             .join(words.where(F.col("n") < least).select("item", "n"), "item")
             .groupBy("row").agg(F.count(F.lit(1)).alias("known"),
                                 F.sum(F.log10((F.col("n") + 0.1) / F.lit(scale)) - F.lit(unknown)).alias("gain")))
-    return scored.join(rare, "row", "left").select(
+    return documents.drop("text", "chunk").join(scored, "row").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         (F.col("base_score") + F.size("rare") * F.lit(unknown) + F.coalesce("gain", F.lit(0.0))).alias("base_score"),
@@ -119,26 +137,40 @@ class _Counts:
         return out
 
 
+def _shorter(item, depth: int):
+    """The item (context, byte) with only the nearest ``depth`` bytes of its context; column or array."""
+    if isinstance(item, np.ndarray):
+        return (item >> 8 * (DEPTH - depth + 1) << 8) | (item & 255)
+    return F.shiftleft(F.shiftright(item, 8 * (DEPTH - depth + 1)), 8).bitwiseOR(item.bitwiseAND(F.lit(255)))
+
+
+def _part(item, parts: int):
+    """The group of subtrees that an item belongs to, by the nearest NEAR + 1 bytes; column or array."""
+    top = item >> 8 * (DEPTH - NEAR) if isinstance(item, np.ndarray) else F.shiftright(item, 8 * (DEPTH - NEAR))
+    spread = top * 2654435761
+    return (spread >> 16 if isinstance(item, np.ndarray) else F.shiftright(spread, 16)) % parts
+
+
 def _pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each slice of a column's bytes, where it begins and (context * 256 + byte) of every byte."""
+    """For each slice of a column's bytes, where it begins and the item of every byte: the
+    bytes before it, the nearest in the highest place, and the byte itself."""
     for low in range(0, len(data), SLICE):
         from_ = max(0, low - DEPTH)
-        part = data[from_:low + SLICE]
-        kind, lead = _class[part], low - from_
-        padded = np.concatenate((np.zeros(DEPTH, np.int32), kind))
-        code = np.zeros(len(part) - lead, np.int64)
+        part, lead = _lower[data[from_:low + SLICE]], low - from_
+        padded = np.concatenate((np.zeros(DEPTH, np.int64), part))
+        items = part[lead:].copy()
         edge = offsets[(offsets >= low - DEPTH) & (offsets < low + SLICE)] - low
         for k in range(1, DEPTH + 1):
-            back = padded[DEPTH + lead - k:len(padded) - k].astype(np.int64)
+            back = padded[DEPTH + lead - k:len(padded) - k].copy()
             for j in range(k):  # nothing before a text's first byte is part of its context
                 at = edge + j
                 back[at[(at >= 0) & (at < len(back))]] = 0
-            code = code * 32 + back
-        yield low, code * 256 + _lower[part[lead:]]
+            items |= back << 8 * (DEPTH + 1 - k)
+        yield low, items
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    contexts, texts = np.zeros(CONTEXTS * 256, np.int64), 0
+    texts = 0
 
     def rows(kind: int, items: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch([pa.array(np.full(len(items), kind, np.int32)), pa.array(items.view(np.int64)),
@@ -147,91 +179,190 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches):
         texts += batch.num_rows
         yield rows(WORD, *np.unique(split_words(batch["text"], SPACED).hash, return_counts=True))
-        for _, code in _pieces(*text_bytes(batch["text"])):
-            contexts += np.bincount(code, minlength=len(contexts))
-    at = np.flatnonzero(contexts)
-    yield rows(CONTEXT, at, contexts[at])
+        found = [np.unique(items, return_counts=True) for _, items in _pieces(*text_bytes(batch["text"]))]
+        if found:
+            items, at = np.unique(np.concatenate([x for x, _ in found]), return_inverse=True)
+            yield rows(CONTEXT, items, np.bincount(at, np.concatenate([n for _, n in found])))
     yield rows(TEXT, np.zeros(1, np.int64), np.array([texts]))
 
 
-def _score(batches: Iterator[pa.RecordBatch], sent) -> Iterator[pa.RecordBatch]:
-    counts, texts, scale, model = sent.value
+def _once(items: np.ndarray) -> np.ndarray:
+    """The distinct items in order; sorting is much faster here than np.unique, which hashes."""
+    items = np.sort(items)
+    return items[np.diff(items, prepend=-1) != 0]
+
+
+def _distinct(data: np.ndarray, offsets: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted items of some texts, their order by part, and where each part begins in it."""
+    found = [_once(items) for _, items in _pieces(data, offsets)]
+    items = _once(np.concatenate([np.zeros(0, np.int64), *found]))
+    part = _part(items, parts)
+    order = np.argsort(part, kind="stable")
+    return items, order, np.searchsorted(part[order], np.arange(parts + 1))
+
+
+def _look_up(batches: Iterator[pa.RecordBatch], sent, parts: int) -> Iterator[pa.RecordBatch]:
+    """Every text with its word scores, and the items of each chunk of texts by part."""
+    counts, texts, scale = sent.value
     row = TaskContext.get().partitionId() << 40
-    for batch in bounded(batches):
+    fields = {"kind": pa.int32(), "chunk": pa.int64(), "part": pa.int32(), "items": pa.binary(), "text": pa.string(),
+              "row": pa.int64(), "doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(),
+              "n_bytes": pa.int64(), "base_score": pa.float64(), "rare": pa.list_(pa.int64())}
+
+    def rows(n: int, **columns) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(columns[c], kind) if c in columns else pa.nulls(n, kind)
+                                for c, kind in fields.items()], list(fields))
+
+    for batch in bounded(batches, CHUNK):
         n = batch.num_rows
+        if not n:
+            continue
         words = split_words(batch["text"], SPACED)
         text = np.repeat(np.arange(n), words.count())
         found = counts.of(words.hash)
         known = found > 0
         base = np.bincount(text[known], np.log10((found[known] + 0.1) / scale), n) + np.log10((texts + 0.1) / scale)
-        n_known = np.bincount(text[known], minlength=n) + (texts > 0)
-        rare = words.hash[~known].view(np.int64)
         first = np.concatenate(([0], np.cumsum(np.bincount(text[~known], minlength=n)))).astype(np.int32)
         data, offsets = text_bytes(batch["text"])
-        score, flat = np.zeros(n), model.ravel()
-        for low, code in _pieces(data, offsets):
-            begin = np.unique(np.clip(offsets, low, low + len(code))) - low
-            begin = begin[begin < len(code)]
-            sums = np.add.reduceat(flat[code].astype(np.float64), begin)
-            np.add.at(score, np.searchsorted(offsets, begin + low, "right") - 1, sums)
-        yield pa.record_batch([
-            pa.array(np.arange(row, row + n)), batch["doc_id"].cast(pa.int64()), pa.array(words.count() + 1),
-            pa.array(n_known), pa.array(np.diff(offsets)), pa.array(base), pa.array(score),
-            pa.ListArray.from_arrays(pa.array(first), pa.array(rare))],
-            ["row", "doc_id", "n_tokens", "n_known", "n_bytes", "base_score", "score", "rare"])
+        yield rows(n, kind=np.full(n, DOCUMENT), chunk=np.full(n, row), text=batch["text"].cast(pa.string()),
+                   row=np.arange(row, row + n), doc_id=batch["doc_id"].cast(pa.int64()), n_tokens=words.count() + 1,
+                   n_known=np.bincount(text[known], minlength=n) + (texts > 0), n_bytes=np.diff(offsets),
+                   base_score=base, rare=pa.ListArray.from_arrays(pa.array(first),
+                                                                  pa.array(words.hash[~known].view(np.int64))))
+        items, order, begin = _distinct(data, offsets, parts)
+        held = np.flatnonzero(np.diff(begin))
+        yield rows(len(held), kind=np.full(len(held), WANTED), chunk=np.full(len(held), row), part=held,
+                   items=[items[order[begin[k]:begin[k + 1]]].tobytes() for k in held])
         row += n
 
 
-def context_tree(counts: pa.Table) -> np.ndarray:
-    """log10-probability of each byte after each context, from rows (context * 256 + byte, n)."""
-    tally = np.zeros((32, 32 ** (DEPTH - 1), 256), np.float32)
-    tally.ravel()[counts["item"].to_numpy()] = counts["n"].to_numpy()
-    whole = _choices(tally.sum((0, 1), dtype=np.float64))
-    branch = np.stack([_weigh(part)[0] for part in tally])  # of the contexts of one byte
-    own = _block(whole)
-    alone = _stop(own, branch.sum(0))
-    for part in tally:
-        chance = _weigh(part)[1]
-        chance = alone * _estimate(whole) + (1 - alone) * chance
-        part[:] = _bytes(chance)
-    return tally.reshape(CONTEXTS, 256)
-
-
-def _weigh(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weighted log-probability of all that followed one byte, by choice, and the
-    chance of a 1 in each of its longest contexts."""
-    level = [_choices(part.reshape(*[32] * (DEPTH - 1), 256).astype(np.float64))]
-    for _ in range(DEPTH - 1):
-        level.append(level[-1].sum(-3))
-    weighted, stops = _block(level[0]), []
-    for counts in level[1:]:
-        below, own = weighted.sum(-2), _block(counts)
-        stops.append(_stop(own, below))
-        weighted = np.logaddexp(own, below) + np.log(0.5)
-    chance = _estimate(level[0])
-    mixed, weight = np.zeros_like(chance), 1.0
-    for counts, stop in zip(level[:0:-1], stops[::-1]):  # from the shortest context down
-        spread = (..., *[None] * (chance.ndim - stop.ndim), slice(None))
-        mixed = mixed + weight * stop[spread] * _estimate(counts)[spread]
-        weight = weight * (1 - stop[spread])
-    return weighted, (mixed + weight * chance).reshape(part.shape[0], 255)
-
-
-def _choices(counts: np.ndarray) -> np.ndarray:
-    """Zeros and ones at each of the 255 binary choices that make up a byte: [..., 255, 2]."""
-    return np.concatenate([counts.reshape(*counts.shape[:-1], 1 << k, 2, 1 << (7 - k)).sum(-1)
-                           for k in range(8)], axis=-2)
-
-
-def _estimate(choice: np.ndarray) -> np.ndarray:
-    """Krichevsky-Trofimov chance of a 1."""
-    return (choice[..., 1] + 0.5) / (choice.sum(-1) + 1)
-
-
-def _block(choice: np.ndarray) -> np.ndarray:
-    """Log-probability that the estimator gave to all choices seen."""
-    return (_log_gamma(choice[..., 0] + 0.5) + _log_gamma(choice[..., 1] + 0.5)
-            - _log_gamma(choice.sum(-1) + 1) - np.log(np.pi))
+def _subtrees(rows: pa.Table) -> pa.Table:
+    """The counts of a part in order, and for each context of NEAR bytes the weighted
+    log-probability of what followed the longer ones."""
+    items, counts = rows["item"].to_numpy(), rows["n"].to_numpy()
+    order = np.argsort(items)
+    items, counts = items[order], counts[order]
+    level, weighted = _weigh(items, counts)[0]
+    near, at = np.unique(level.contexts >> 8, return_inverse=True)
+    return pa.table({"part": pa.array([rows["part"][0].as_py()], pa.int32()), "items": [items.tobytes()],
+                     "counts": [counts.tobytes()], "near": [near], "below": [np.bincount(at, weighted)]})
+
+
+@dataclass
+class _Level:
+    """The contexts of one length: what followed them, how often, and how likely longer ones add nothing."""
+
+    items: np.ndarray
+    counts: np.ndarray
+    contexts: np.ndarray
+    totals: np.ndarray
+    stop: np.ndarray
+
+
+def _weigh(items: np.ndarray, counts: np.ndarray) -> list[tuple[_Level, np.ndarray]]:
+    """The levels from NEAR + 1 to DEPTH bytes, each with its contexts' weighted log-probabilities."""
+    out: list[tuple[_Level, np.ndarray]] = []
+    for depth in range(DEPTH, NEAR, -1):
+        if out:
+            items, at = np.unique((items >> 16 << 8) | (items & 255), return_inverse=True)
+            counts = np.bincount(at, counts)
+        contexts, first = np.unique(items >> 8, return_index=True)
+        totals = np.add.reduceat(counts, first).astype(np.float64)
+        own = _block(np.add.reduceat(_gain(counts), first), totals)
+        if out:
+            below = np.bincount(np.searchsorted(contexts, out[0][0].contexts >> 8), out[0][1])
+            stop, weighted = _stop(own, below), np.logaddexp(own, below) + np.log(0.5)
+        else:
+            stop, weighted = np.ones(len(own)), own
+        out.insert(0, (_Level(items, counts, contexts, totals, stop), weighted))
+    return out
+
+
+def near_contexts(follows: pa.Table, below: pa.Table) -> tuple[np.ndarray, ...]:
+    """Predictions from contexts of up to NEAR bytes: the row of each such context, and by row
+    the mixed chances of all bytes, the weight left to longer contexts and the longest one's own chances."""
+    items, n = follows["item"].to_numpy(), follows["n"].to_numpy().astype(np.float64)
+    held, at = np.unique(items >> 8, return_inverse=True)
+    two = np.bincount(at * 256 + (items & 255), n, len(held) * 256).reshape(-1, 256)
+    one = np.bincount((items >> 16) * 256 + (items & 255), n, 1 << 16).reshape(256, 256)
+    none = one.sum(0, keepdims=True)
+    deeper = np.zeros(len(held))
+    deeper[np.searchsorted(held, below["near"].to_numpy())] = below["below"].to_numpy()
+
+    own = _block(_gain(two).sum(1), two.sum(1))
+    stop_two, weighted = _stop(own, deeper), np.logaddexp(own, deeper) + np.log(0.5)
+    deeper = np.bincount(held >> 8, weighted, 256)
+    own = _block(_gain(one).sum(1), one.sum(1))
+    seen = one.sum(1) > 0
+    stop_one, weighted = _stop(own, deeper), (np.logaddexp(own, deeper) + np.log(0.5)) * seen
+    stop_none = _stop(_block(_gain(none).sum(1), none.sum(1)), weighted.sum(keepdims=True))
+
+    chance = [(x + PRIOR) / (x.sum(1, keepdims=True) + 256 * PRIOR) for x in (none, one, two)]
+    rest_one = (1 - stop_none) * (1 - stop_one)
+    mixed_one = stop_none * chance[0] + ((1 - stop_none) * stop_one)[:, None] * chance[1]
+    mixed_two = mixed_one[held >> 8] + (rest_one[held >> 8] * stop_two)[:, None] * chance[2]
+    # A context of two bytes that is not held is predicted by its nearer byte, or by none.
+    alone = np.where(seen[:, None], mixed_one + rest_one[:, None] * chance[1], chance[0])
+    row = np.repeat(np.arange(256), 256) + len(held)
+    row[held] = np.arange(len(held))
+    return (row, np.concatenate((mixed_two, alone)),
+            np.concatenate((rest_one[held >> 8] * (1 - stop_two), np.zeros(256))), np.concatenate((chance[2], alone)))
+
+
+def chances(items: np.ndarray, near: tuple[np.ndarray, ...], levels: list[_Level]) -> np.ndarray:
+    """The chance of each item's byte after its context."""
+    row, mixed, rest, own = near
+    at, byte = row[items >> 8 * (DEPTH - NEAR + 1)], items & 255
+    out, rest, last = mixed[at, byte], rest[at], own[at, byte]
+    for depth, level in enumerate(levels, NEAR + 1):
+        wanted = _shorter(items, depth)
+        at = np.minimum(np.searchsorted(level.contexts, wanted >> 8), len(level.contexts) - 1)
+        held = level.contexts[at] == wanted >> 8
+        out += np.where(held, 0, rest * last)
+        rest = np.where(held, rest, 0)
+        place = np.minimum(np.searchsorted(level.items, wanted), len(level.items) - 1)
+        count = np.where(level.items[place] == wanted, level.counts[place], 0)
+        last = (count + PRIOR) / (level.totals[at] + 256 * PRIOR)
+        out += rest * level.stop[at] * last
+        rest = rest * (1 - level.stop[at])
+    return out + rest * last
+
+
+def _predict(subtrees: pa.Table, wanted: pa.Table, near) -> pa.Table:
+    """log10-probabilities of the items that each chunk wants from one part, in their order."""
+    levels = []
+    if len(subtrees) and len(wanted):
+        levels = [x for x, _ in _weigh(np.frombuffer(subtrees["items"][0].as_py(), np.int64),
+                                       np.frombuffer(subtrees["counts"][0].as_py(), np.int64))]
+    logs = [np.log10(chances(np.frombuffer(x.as_py(), np.int64), near.value, levels)).astype(np.float32).tobytes()
+            for x in wanted["items"]]
+    return pa.table({"chunk": wanted["chunk"], "part": wanted["part"], "logs": pa.array(logs, pa.binary())})
+
+
+def _score(texts: pa.Table, logs: pa.Table, parts: int) -> pa.Table:
+    """The log10-probability of each text of a chunk."""
+    texts, logs = texts.sort_by("row"), logs.sort_by("part")
+    data, offsets = text_bytes(texts["text"].combine_chunks())
+    items, order, _ = _distinct(data, offsets, parts)
+    log, score = np.zeros(len(items)), np.zeros(len(texts))
+    log[order] = np.frombuffer(b"".join(logs["logs"].to_pylist()), np.float32)
+    for low, part in _pieces(data, offsets):
+        own, at = np.unique(part, return_inverse=True)
+        begin = np.unique(np.clip(offsets, low, low + len(part))) - low
+        begin = begin[begin < len(part)]
+        sums = np.add.reduceat(log[np.searchsorted(items, own)][at], begin)
+        np.add.at(score, np.searchsorted(offsets, begin + low, "right") - 1, sums)
+    return pa.table({"row": texts["row"], "score": score})
+
+
+def _gain(counts: np.ndarray) -> np.ndarray:
+    """What a byte seen so often adds to its context's log-probability."""
+    return _log_gamma(counts + PRIOR) - _log_gamma(np.float64(PRIOR))
+
+
+def _block(gains: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Log-probability that a context's estimator gave to all that followed it."""
+    return gains + _log_gamma(np.float64(256 * PRIOR)) - _log_gamma(totals + 256 * PRIOR)
 
 
 def _stop(own: np.ndarray, below: np.ndarray) -> np.ndarray:
@@ -244,13 +375,3 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     z = x + 5
     return ((z - 0.5) * np.log(z) - z + 0.5 * np.log(2 * np.pi) + 1 / (12 * z) - 1 / (360 * z ** 3)
             + 1 / (1260 * z ** 5) - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4)))
-
-
-def _bytes(chance: np.ndarray) -> np.ndarray:
-    """log10-probability of each byte from the chances of its eight choices."""
-    out = np.zeros((*chance.shape[:-1], 256))
-    for k in range(8):
-        one = chance[..., (1 << k) - 1:(2 << k) - 1]
-        pair = np.log10(np.stack((1 - one, one), -1)).reshape(*chance.shape[:-1], 2 << k)
-        out += np.repeat(pair, 1 << (7 - k), axis=-1)
-    return out

@@ -153,9 +153,25 @@ def test_context_tree_is_a_distribution():
     import pyarrow as pa
 
     rng = np.random.default_rng(1)
-    items = np.unique(rng.integers(0, language_model.CONTEXTS * 256, 5000))
-    model = language_model.context_tree(pa.table({"item": items, "n": rng.integers(1, 90, len(items))}))
-    assert np.allclose((10.0 ** model.astype(np.float64)).sum(1), 1, atol=1e-4)
+    items = np.unique(rng.integers(97, 101, (5000, language_model.DEPTH + 1)) @ 256 ** np.arange(language_model.DEPTH + 1))
+    counts = rng.integers(1, 90, len(items))
+    levels = language_model._weigh(items, counts)
+    near, at = np.unique(levels[0][0].contexts >> 8, return_inverse=True)
+    table = language_model.near_contexts(
+        pa.table({"item": language_model._shorter(items, language_model.NEAR), "n": counts}),
+        pa.table({"near": near, "below": np.bincount(at, levels[0][1])}))
+    contexts = rng.integers(96, 102, (500, language_model.DEPTH)) @ 256 ** np.arange(language_model.DEPTH)  # some unseen
+    asked = (contexts[:, None] * 256 + np.arange(256)).ravel()
+    chances = language_model.chances(asked, table, [x for x, _ in levels])
+    assert np.allclose(chances.reshape(-1, 256).sum(1), 1) and chances.min() > 0
+
+
+def test_scores_use_long_contexts_of_any_script(spark):
+    # Two letters, four bytes, tell the next one here; one letter does not.
+    learned = frame(spark, *["абвкагдтаежкб" * 20] * 3)
+    docs = frame(spark, "абвкагдтаежкб" * 5, "бавкбгдтбежка" * 5)
+    bits = [r["bits_per_byte"] for r in language_model.score_corpus(docs, learned).orderBy("doc_id").collect()]
+    assert bits[0] < 0.5 < bits[1]
 
 
 def test_packing_returns_every_id_once(spark):
