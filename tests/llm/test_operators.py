@@ -90,6 +90,14 @@ def test_licences(spark):
         (0, None, None, ""), (2, 0, 3, "reserved"), (0, None, None, ""), (0, None, None, ""), (0, None, None, "mit")]
 
 
+def test_short_licence_notices(spark):
+    rows = scan_licenses(frame(
+        spark, "Apache License, Version 2.0, January 2004", "Mozilla Public License Version 2.0",
+        "under the Mozilla Public License 2.0", "a public license")).collect()
+    assert [r["labels"] for r in rows] == ["apache-2.0", "mpl-2.0", "mpl-2.0", ""]
+    assert all(0 < r["score"] < 0.3 for r in rows[:3])
+
+
 def test_benchmark_windows(spark):
     item, short = text(5, 30), "quite short item"
     benchmark = spark.createDataFrame([(1, item), (2, short), (3, None), (4, "")], "item_id bigint, text string")
