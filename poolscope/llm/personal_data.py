@@ -25,6 +25,14 @@ SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 #: Words that announce an identifier when a mark and a value with a digit follow.
 CUES = ("password", "passwd", "passport", "account", "iban", "ssn", "token", "secret", "api_key", "apikey")
+#: Those after which a number may follow without a mark.
+NUMBERED = ("passport", "account", "iban", "ssn")
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {x[:2]: int(x[2:]) for x in """AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28
+CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26
+IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24
+PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20
+YE30""".split()}
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -33,7 +41,12 @@ ADDRESS = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"[^\s/?#@:\"'<>]+:[^\s/?#@\"'<>]+(?=@)")
-VALUE = re.compile(r"(?:[ _-]?(?:no|number|id|key))?[ ]?[:=#][ ]?[\"']?([A-Za-z0-9][A-Za-z0-9+/_-]{5,})", re.I)
+VALUE = re.compile(r"(?:[ _-]?(?:no|number|id|key))?[\"']?[ ]?[:=#][ ]?[\"']?([A-Za-z0-9][A-Za-z0-9+/_-]{5,})", re.I)
+
+NUMBER = re.compile(r"(?:[ _-]?(?i:no\.?|number|id))?(?: is)? (?![0-9]{4}-[0-9]{2}-[0-9]{2}\b)"
+                    r"([A-Z]{0,3}[0-9][0-9-]{4,}[0-9])\b")
+IBAN = re.compile(r"(?:[ _-]?(?:no\.?|number|id))?[\"']?(?: is)?[ ]?[:=#]?[ ]?[\"']?([A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]){11,30})",
+                  re.I)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -98,7 +111,7 @@ def _anchors() -> ahocorasick.Automaton:
         found.add_word(word, what)
     for cue in CUES:
         for spelled in (cue, cue.capitalize(), cue.upper()):
-            found.add_word(spelled, "cue")
+            found.add_word(spelled, "number" if cue in NUMBERED else "cue")
     found.make_automaton()
     return found
 
@@ -136,7 +149,11 @@ def spans_of(text: str) -> list[tuple[str, int, int]]:
         elif anchor == "scheme":
             if at >= used["login"] and (match := LOGIN.match(text, at + 1)):
                 add("login", at + 1, match.end())
-        elif at >= used["account"] and (match := VALUE.match(text, at + 1)):
+        elif at < used["account"]:
+            continue
+        elif anchor == "number" and (match := IBAN.match(text, at + 1)) and (size := _iban_size(match[1])):
+            add("account", match.start(1), match.start(1) + size)
+        elif match := VALUE.match(text, at + 1) or anchor == "number" and NUMBER.match(text, at + 1):
             if any("0" <= c <= "9" for c in match[1]):
                 add("account", match.start(1), match.end(1))
     spans.sort(key=lambda s: (s[1], KINDS.index(s[0])))
@@ -147,6 +164,16 @@ def _octet(digits: str) -> bool:
     return len(digits := digits.lstrip("0")) <= 3 and int(digits or 0) <= 255
 
 
+def _iban_size(text: str) -> int:
+    """How much of the text is an IBAN of its country's length with right check digits; 0 if none is."""
+    places = [k for k, c in enumerate(text) if c != " "]
+    length = IBAN_LENGTHS.get(text[:2].upper(), 0)
+    if not length or len(places) < length or len(places) > length and places[length] == places[length - 1] + 1:
+        return 0
+    code = "".join(text[k] for k in places[:length])
+    return places[length - 1] + 1 if int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1 else 0
+
+
 def _is_card(text: str) -> bool:
     """12 to 19 digits with a right Luhn check digit."""
     digits = [ord(c) - 48 for c in text if c not in " -"]

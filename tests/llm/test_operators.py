@@ -120,6 +120,17 @@ def test_personal_data(spark):
     assert clean[0]["text"] is None and clean[1]["text"] == "mail <email>, no@where"
 
 
+def test_identifiers_as_they_are_written():
+    # Made-up credentials and numbers; the IBAN is the usual example.
+    for before, value, after in (('{"password": "', "abc123def", '"}'), ("account number ", "12345678", " was"),
+                                 ("SSN ", "123-45-6789", "."), ("IBAN: ", "DE89 3704 0044 0532 0130 00", " BIC X"),
+                                 ("my iban is ", "DE89370400440532013000", ", thanks")):
+        found = [s for s in personal_data.spans_of(before + value + after) if s[0] == "account"]
+        assert found == [("account", len(before), len(before + value))]
+    assert not personal_data.spans_of("IBAN: DE89 3704 0044 0532 0130 01")
+    assert not personal_data.spans_of("account 2024-01-31, token 12345678")
+
+
 def test_main_text():
     page = """<html><head><title>t</title></head><body><nav><a href=x>Menu</a></nav><article><h1>A &amp; B</h1>
       <p>First   <b>bold</b><br>line<p>Short.<div class="ad">Buy</div><script>x="<p>"</script></article>
