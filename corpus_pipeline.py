@@ -20,7 +20,7 @@ from poolscope.llm.personal_data import redact_personal_data
 from poolscope.session import run_folder
 from poolscope.sources.tables import read_table
 
-LEAST_SHARE = 0.5  # of a text's letters in its main language
+LEAST_SHARE = 0.5  # of a text's letters in languages of the corpus
 
 
 def _plain_names(docs: DataFrame) -> DataFrame:
@@ -29,10 +29,10 @@ def _plain_names(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with a main language; what has no letters or mixes languages evenly goes."""
+    """Documents written in known languages, one or several; what has no letters or an unknown script goes."""
     named = identify_languages(_plain_names(docs), fit_languages(docs))
-    kept = named.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SHARE))
-    return kept.drop("lang_pred", "score", "spans").toDF(*docs.columns)
+    kept = named.where((F.col("lang_pred") != UNKNOWN) & (F.col("known_share") >= LEAST_SHARE))
+    return kept.drop("lang_pred", "score", "known_share", "spans").toDF(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -67,15 +67,16 @@ def fit_languages(labelled: DataFrame) -> Model:
 
 
 def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with lang_pred, score and spans; columns of those names are replaced.
+    """``docs`` with lang_pred, score, known_share and spans; columns of those names are replaced.
 
     lang_pred is a language of the model, or 'und' where the text is null or
     holds no letter. score is the share of the text's letters, by bytes, in
-    spans of that language. spans lists runs of words with one language. Text
+    spans of that language; known_share is that of all languages together. Symbols such
+    as emoji, bullets and dashes are no letters. spans lists runs of words with one language. Text
     in a script that no language uses gets the likeliest language and score 0."""
-    docs = docs.select(*[c for c in docs.columns if c.lower() not in ("lang_pred", "score", "spans")])
+    docs = docs.select(*[c for c in docs.columns if c.lower() not in ("lang_pred", "score", "known_share", "spans")])
     new = docs.withColumns({"lang_pred": F.lit(None).cast("string"), "score": F.lit(None).cast("double"),
-                            "spans": F.lit(None).cast(SPAN)})
+                            "known_share": F.lit(None).cast("double"), "spans": F.lit(None).cast(SPAN)})
     sent = docs.sparkSession.sparkContext.broadcast(model)
     return docs.mapInArrow(partial(_identify, sent=sent), new.schema)
 
@@ -122,6 +123,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                pa.array(row[at], pa.int64())], ["lang", "bucket", "n"])
 
 
+def _symbols(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to symbols and marks beyond ASCII: dashes, bullets, box drawing, emoji."""
+    after = np.append(data[1:], np.uint8(0))
+    first = ((data == 0xC2) & ~np.isin(after, (0xAA, 0xB5, 0xBA)) | (data == 0xE2) & (after < 0xB0)
+             | (data == 0xF0) & (after == 0x9F) | (data == 0xEF) & ((after == 0xB8) | (after == 0xBF)))
+    start = np.where(data & 0xC0 != 0x80, np.arange(len(data)), 0)
+    return first[np.maximum.accumulate(start)]
+
+
 def _word_scores(data: np.ndarray, offsets: np.ndarray, model: Model) -> tuple[np.ndarray, ...]:
     """Start, letter bytes, usable languages and score per language of each word."""
     parts = []
@@ -135,7 +145,7 @@ def _word_scores(data: np.ndarray, offsets: np.ndarray, model: Model) -> tuple[n
         if not len(start):
             continue
         score = np.add.reduceat(model.logs[_grams(part)], start, axis=0)
-        size = np.add.reduceat(letter.astype(np.int64), start)
+        size = np.add.reduceat((letter & ~_symbols(part)).astype(np.int64), start)
         kind = _script[part]
         main = np.maximum.reduceat(kind, start)  # of a word in several scripts, the one beyond Latin
         allowed = np.where(main[:, None] >= 0, model.scripts[main], False)
@@ -189,23 +199,25 @@ def _identify(batches: Iterator[pa.RecordBatch], sent) -> Iterator[pa.RecordBatc
     for batch in batches:
         n = batch.num_rows
         pred, share, spans = np.full(n, UNKNOWN, object), np.zeros(n), np.empty(n, object)
+        known = np.zeros(n)
         for rows in _groups(batch["text"]):
-            pred[rows], share[rows], spans[rows] = _label(batch["text"].take(pa.array(rows)), model)
-        new = {"lang_pred": pa.array(pred, pa.string()), "score": pa.array(share, pa.float64())}
+            pred[rows], share[rows], known[rows], spans[rows] = _label(batch["text"].take(pa.array(rows)), model)
+        new = {"lang_pred": pa.array(pred, pa.string()), "score": pa.array(share, pa.float64()),
+               "known_share": pa.array(known, pa.float64())}
         columns = {c: batch[c] for c in batch.schema.names}
         columns |= new | {"spans": pa.array(spans.tolist(), pa.list_(pa.struct(
             [("lang", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64())])))}
         yield pa.record_batch(list(columns.values()), list(columns))
 
 
-def _label(column: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Language, share and spans of each text."""
+def _label(column: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Language, its share, the share of all languages and the spans of each text."""
     names, n_lang, n = model.languages, len(model.languages), len(column)
     pred, share, spans = np.full(n, UNKNOWN, object), np.zeros(n), np.empty(n, object)
     spans[:] = [[] for _ in range(n)]
     data, offsets = text_bytes(column)
     if not n_lang or not len(data):
-        return pred, share, spans
+        return pred, share, share, spans
     start, size, allowed, score = _word_scores(data, offsets, model)
     first = np.searchsorted(start, offsets)
     known = allowed.any(1)
@@ -216,6 +228,7 @@ def _label(column: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, np.n
     sure = np.bincount(text * n_lang + lang, size * known, n * n_lang).reshape(-1, n_lang)
     top = letters.argmax(1)
     share = sure[np.arange(n), top] / np.maximum(letters.sum(1), 1)
+    any_share = sure.sum(1) / np.maximum(letters.sum(1), 1)
     head = np.flatnonzero(np.diff(text * n_lang + lang, prepend=-1))
     for a, b in zip(head.tolist(), [*head[1:].tolist(), len(text)]):
         spans[text[a]].append({"lang": names[lang[a]], "first_word": a - int(first[text[a]]), "n_words": b - a})
@@ -226,5 +239,5 @@ def _label(column: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, np.n
         if plain[k] or any(map(str.isalpha, column[k].as_py() or "")):
             pred[k] = names[top[k]]
         else:
-            share[k], spans[k] = 0, []
-    return pred, share, spans
+            share[k], any_share[k], spans[k] = 0, 0, []
+    return pred, share, any_share, spans

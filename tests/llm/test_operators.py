@@ -151,6 +151,20 @@ def test_languages(spark):
     assert {r["lang_pred"] for r in identify_languages(docs, empty).collect()} == {"und"}
 
 
+def test_clean_text_with_symbols_or_several_languages_is_kept(spark):
+    import corpus_pipeline
+
+    learned = [("great news and the dog", "en"), ("der hund und die katze", "de"), ("кот и собака", "ru"),
+               ("ο σκύλος και η γάτα", "el")]
+    odd = ["Great news 🎉 🎉 🎉", "• the dog ──────────── —", "the great dog and news, кот и собака, ο σκύλος και η γάτα",
+           "12 — 13", "שלום"]
+    rows = [(k, t, lang) for k, (t, lang) in enumerate([*learned * 5, *[(t, None) for t in odd]])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r["text"] for r in kept.where("lang is null").collect()} == set(odd[:3])
+
+
 def test_corpus_scores(spark, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON", 20)  # most words take the joined path
     docs = frame(spark, *[text(k, 50) for k in range(9)], None, "unseen words")
