@@ -21,6 +21,7 @@ from poolscope.llm.licenses import scan_licenses
 from poolscope.llm.main_text import extract_main_text
 from poolscope.llm.near_duplicates import near_duplicates
 from poolscope.llm.packing import pack_documents
+from poolscope.llm.token_counts import count_tokens
 from poolscope.sources.tables import read_table
 
 
@@ -76,16 +77,24 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
                         decontaminate.is_contaminated().alias("contaminated"))
 
 
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Every piece of every document in sequences of 2048 tokens.
 
     ``tokenizer`` defaults to byte_bpe_50k.json in the folder TOKENIZER_DIR."""
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = pack_documents(read_table(spark, root, "documents"), tokenizer, capacity=2048)
+    pieces = pack_documents(read_table(spark, root, "documents"), tokenizer or _tokenizer(), capacity=2048)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
 
 
+def token_counts(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """How many tokens every document has, and whether that is more than 1024; ``tokenizer`` as above."""
+    return count_tokens(read_table(spark, root, "documents"), tokenizer or _tokenizer(), limit=1024)
+
+
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Documents that share four fifths of their runs of four words, with their groups."""
     return near_duplicates(read_table(spark, root, "documents"), shingle=4, percent=80)

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from poolscope.llm.words import BASE, _power, mix, text_bytes
 
@@ -28,13 +30,12 @@ ENDINGS = {"s": 2, "t": 2, "m": 2, "d": 2, "re": 3, "ve": 3, "ll": 3}  # pieces
 
 @cache
 def _characters() -> tuple[np.ndarray, np.ndarray]:
-    """Class and hash value of every code point."""
+    """Class and hash value of every code point; the tokenizer library says which are letters."""
     kind = np.zeros(0x110000, np.int8)
-    text = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
-    for value, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
-        for match in regex.finditer(pattern, text):
-            a, b = ord(match[0][0]), ord(match[0][-1])
-            kind[a:b + 1] = value
+    text = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x40000))))  # no letters, numbers or blanks lie beyond
+    for value, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+        for run, _ in Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(text):
+            kind[ord(run[0]):ord(run[-1]) + 1] = value
     kind[0xD800:0xE000] = OTHER
     return kind, mix(np.arange(1, 0x110001, dtype=np.uint64))
 
@@ -60,16 +61,70 @@ def _starts(point: np.ndarray, kind: np.ndarray, edge: np.ndarray) -> np.ndarray
     return starts
 
 
-class Encoder:
-    """Encodes columns with a tokenizer given as its JSON text."""
+@dataclass
+class Pieces:
+    """Pieces of a slice of texts: where each starts and ends, its hash, and the first piece of every text."""
+
+    text: str
+    start: np.ndarray
+    end: np.ndarray
+    hash: np.ndarray
+    first: np.ndarray
+
+
+class Splitter:
+    """Finds the pieces that a byte-level BPE tokenizer, given as its JSON text, encodes one by one."""
 
     def __init__(self, definition: str) -> None:
         steps = json.loads(definition)
         split = steps.get("pre_tokenizer") or {}
         if split.get("type") != "ByteLevel" or split.get("add_prefix_space") or steps.get("normalizer"):
             raise ValueError("a byte-level tokenizer without normalizer and prefix blank is needed")
+        added = steps.get("added_tokens") or []
+        if any(t[flag] for t in added for flag in ("single_word", "lstrip", "rstrip")) \
+                or any(regex.search(r"\s", t["content"]) for t in added):
+            raise ValueError("added tokens must be plain strings without white space")
+        longest_first = sorted((t["content"] for t in added), key=len, reverse=True)
+        self.added = regex.compile("|".join(map(regex.escape, longest_first)) or r"(?!)")
+
+    def slices(self, column: pa.Array) -> Iterator[tuple[Pieces, np.ndarray, np.ndarray]]:
+        """Pieces slice by slice, with the texts that start in the slice and those that start after it."""
+        data, offsets = text_bytes(column)
+        for low, high in _cuts(data, offsets):
+            inside = (offsets >= low) & (offsets < high)
+            yield self.split(data[low:high], offsets[inside] - low), inside, offsets >= high
+
+    def split(self, data: np.ndarray, edges: np.ndarray) -> Pieces:
+        """Pieces of UTF-8 bytes in which texts start at ``edges``. An added token in a text is one piece."""
+        text = data.tobytes().decode()
+        point = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        kinds, values = _characters()
+        lead = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))  # characters before each byte
+        edge = np.zeros(len(point) + 1, bool)
+        edge[lead[edges]] = edge[0] = True
+        added = self._added(text, np.flatnonzero(edge[:-1])) if self.added.search(text) else []
+        edge[[at for span in added for at in span]] = True
+        starts = _starts(point, kinds[point], edge[:-1])
+        for a, b in added:
+            starts[a + 1:b] = False
+        start = np.flatnonzero(starts)
+        end = np.append(start[1:], len(point))
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values[point] * _power(BASE, len(point))[:len(point)])))
+        hashes = (sums[end] - sums[start]) * _power(pow(BASE, -1, 1 << 64), len(point))[start]
+        return Pieces(text, start, end, hashes, np.searchsorted(start, lead[edges]))
+
+    def _added(self, text: str, edges: np.ndarray) -> list[tuple[int, int]]:
+        """Spans of added tokens, none of which reaches over two texts."""
+        bounds = [*edges.tolist(), len(text)]
+        return [m.span() for a, b in zip(bounds, bounds[1:]) for m in self.added.finditer(text, a, b)]
+
+
+class Encoder(Splitter):
+    """Encodes columns just as the tokenizer does without adding tokens at the ends of a text."""
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._forget()
 
     def _forget(self) -> None:
@@ -79,34 +134,23 @@ class Encoder:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts after each other, and the n + 1 offsets of the texts; null is empty."""
-        data, offsets = text_bytes(column)
-        ids, total, ends = [np.zeros(0, np.uint32)], 0, np.zeros(len(offsets), np.int64)
-        for low, high in _cuts(data, offsets):
-            own, sizes, first = self._slice(data[low:high], offsets[(offsets >= low) & (offsets < high)] - low)
-            inside = (offsets >= low) & (offsets < high)
+        ids, total, ends = [np.zeros(0, np.uint32)], 0, np.zeros(len(column) + 1, np.int64)
+        for pieces, inside, after in self.slices(column):
+            own, sizes = self._ids(pieces)
             before = np.concatenate(([0], np.cumsum(sizes)))
-            ends[inside] = total + before[first]
+            ends[inside] = total + before[pieces.first]
             total += int(before[-1])
-            ends[offsets >= high] = total
+            ends[after] = total
             ids.append(own)
         return np.concatenate(ids), ends
 
-    def _slice(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        text = data.tobytes().decode()
-        point = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        kinds, values = _characters()
-        edge = np.zeros(len(point), bool)
-        lead = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))  # characters before each byte
-        edge[lead[edges]] = edge[0] = True
-        starts = np.flatnonzero(_starts(point, kinds[point], edge))
-        ends = np.append(starts[1:], len(point))
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values[point] * _power(BASE, len(point))[:len(point)])))
-        hashes = (sums[ends] - sums[starts]) * _power(pow(BASE, -1, 1 << 64), len(point))[starts]
-        distinct, where, which = np.unique(hashes, return_index=True, return_inverse=True)
-        slots = self._slots(distinct, text, starts[where], ends[where])
+    def _ids(self, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces after each other, and how many each has."""
+        distinct, where, which = np.unique(pieces.hash, return_index=True, return_inverse=True)
+        slots = self._slots(distinct, pieces.text, pieces.start[where], pieces.end[where])
         sizes = self.size[slots][which]
         at = np.repeat(self.begin[slots][which] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        return self.ids[at], sizes, np.searchsorted(starts, lead[edges])
+        return self.ids[at], sizes
 
     def _slots(self, distinct: np.ndarray, text: str, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Places of distinct sorted hashes among the known ones; pieces not met before are encoded."""

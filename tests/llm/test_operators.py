@@ -213,7 +213,6 @@ def test_packing_returns_every_id_once(spark):
     texts = [None, "", text(1, 5000), *["".join(random.Random(k).choices(marks + WORDS, k=k)) for k in range(60)]]
     rows = pack_documents(frame(spark, *texts), path).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     pieces, sequences = {}, {}
     for r in rows:
         pieces.setdefault(r["doc_id"], []).append((r["start"], np.frombuffer(r["ids"], "<u4").tolist()))
