@@ -17,6 +17,7 @@ from poolscope.llm import chat, decontaminate, personal_data
 from poolscope.llm.embeddings import similar_vectors
 from poolscope.llm.language import fit_languages, identify_languages
 from poolscope.llm.language_model import score_corpus
+from poolscope.llm.lexical_search import rank_documents
 from poolscope.llm.licenses import scan_licenses
 from poolscope.llm.main_text import extract_main_text
 from poolscope.llm.near_duplicates import near_duplicates
@@ -119,3 +120,8 @@ def chat_texts(conversations: DataFrame) -> DataFrame:
                        F.sha2(said, 256).alias("turns_sha256"),
                        F.length(loss).cast("bigint").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"),
                        F.length("formatted").cast("bigint").alias("formatted_chars"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share the most, and the rarest, words with each benchmark item."""
+    return rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), top=10)

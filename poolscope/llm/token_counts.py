@@ -11,7 +11,7 @@ remembers how many tokens that left.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
-from poolscope.llm.tokens import Pieces, Splitter
+from poolscope.llm.tokens import Pieces, Splitter, encode_pieces
 from poolscope.llm.words import bounded
 
 KEPT = 1_000_000  # pieces whose token counts a task remembers
@@ -45,18 +45,19 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFram
     token. A null or empty text has no tokens; other columns change nothing."""
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
-    sent = docs.sparkSession.sparkContext.broadcast((definition, whole_tokens(definition)))
+    whole = Splitter(definition).hashes(whole_tokens(definition)).tobytes()
+    sent = docs.sparkSession.sparkContext.broadcast((definition, whole))
     counted = docs.select("doc_id", "text").mapInArrow(partial(_count, sent=sent), COUNT)
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
 class Counter(Splitter):
-    """Counts tokens of text columns."""
+    """Counts tokens of text columns; ``whole`` holds the hashes of all pieces that are one token."""
 
-    def __init__(self, definition: str, whole: list[str]) -> None:
+    def __init__(self, definition: str, whole: bytes) -> None:
         super().__init__(definition)
         self.tokenizer = Tokenizer.from_str(definition)
-        self.whole = np.unique(np.concatenate([pieces.hash for pieces, _, _ in self.slices(pa.array(whole))]))
+        self.whole = np.unique(np.frombuffer(whole, np.uint64))
         self._forget()
 
     def _forget(self) -> None:
@@ -80,15 +81,20 @@ class Counter(Splitter):
             self._forget()
         at = np.searchsorted(self.known, distinct)
         new = np.append(self.known, np.uint64(0))[at] != distinct
-        spans = zip(pieces.start[where[new]].tolist(), pieces.end[where[new]].tolist())
-        merged = self.tokenizer.encode_batch_fast([pieces.text[a:b] for a, b in spans], add_special_tokens=False)
+        merged = encode_pieces(self.tokenizer, pieces, where[new])
         self.known = np.insert(self.known, at[new], distinct[new])
-        self.size = np.insert(self.size, at[new], [len(tokens.ids) for tokens in merged])
+        self.size = np.insert(self.size, at[new], [len(ids) for ids in merged])
         return self.size[np.searchsorted(self.known, distinct)][which]
 
 
+@cache
+def _counter(definition: str, whole: bytes) -> Counter:
+    """One counter per process, so that later tasks know the pieces of earlier ones."""
+    return Counter(definition, whole)
+
+
 def _count(batches: Iterator[pa.RecordBatch], sent) -> Iterator[pa.RecordBatch]:
-    counter = Counter(*sent.value)
+    counter = _counter(*sent.value)
     for batch in bounded(batches):
         n_bytes = pc.fill_null(pc.binary_length(batch["text"]), 0).cast(pa.int64())
         yield pa.record_batch([batch["doc_id"].cast(pa.int64()), n_bytes, pa.array(counter.count(batch["text"]))],

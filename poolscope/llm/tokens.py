@@ -23,6 +23,7 @@ from tokenizers.pre_tokenizers import Split
 from poolscope.llm.words import BASE, _power, mix, text_bytes
 
 SLICE = 1 << 20  # bytes split together
+TOGETHER = 4096  # pieces the tokenizer encodes in one call
 KEPT = 1_500_000  # pieces whose ids a process remembers
 OTHER, LETTER, NUMBER, SPACE = range(4)
 ENDINGS = {"s": 2, "t": 2, "m": 2, "d": 2, "re": 3, "ve": 3, "ll": 3}  # pieces that begin with an apostrophe
@@ -113,12 +114,24 @@ class Splitter:
         hashes = (sums[end] - sums[start]) * _power(pow(BASE, -1, 1 << 64), len(point))[start]
         return Pieces(text, start, end, hashes, np.searchsorted(start, lead[edges]))
 
+    def hashes(self, pieces: list[str]) -> np.ndarray:
+        """Hashes of strings that are one piece each."""
+        return np.concatenate([found.hash for found, _, _ in self.slices(pa.array(pieces))])
+
     def _added(self, text: str, edges: np.ndarray) -> list[tuple[int, int]]:
         """Spans of added tokens, none of which reaches over two texts."""
         bounds = [*edges.tolist(), len(text)]
         return [m.span() for a, b in zip(bounds, bounds[1:]) for m in self.added.finditer(text, a, b)]
 
 
+def encode_pieces(tokenizer: Tokenizer, pieces: Pieces, which: np.ndarray) -> Iterator[list[int]]:
+    """Ids of some of the pieces, through the merges of the tokenizer, a few thousand at a time."""
+    for low in range(0, len(which), TOGETHER):
+        spans = zip(pieces.start[which[low:low + TOGETHER]].tolist(), pieces.end[which[low:low + TOGETHER]].tolist())
+        encoded = tokenizer.encode_batch_fast([pieces.text[a:b] for a, b in spans], add_special_tokens=False)
+        yield from (tokens.ids for tokens in encoded)
+
+
 class Encoder(Splitter):
     """Encodes columns just as the tokenizer does without adding tokens at the ends of a text."""
 
@@ -147,12 +160,12 @@ class Encoder(Splitter):
     def _ids(self, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces after each other, and how many each has."""
         distinct, where, which = np.unique(pieces.hash, return_index=True, return_inverse=True)
-        slots = self._slots(distinct, pieces.text, pieces.start[where], pieces.end[where])
+        slots = self._slots(distinct, pieces, where)
         sizes = self.size[slots][which]
         at = np.repeat(self.begin[slots][which] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         return self.ids[at], sizes
 
-    def _slots(self, distinct: np.ndarray, text: str, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    def _slots(self, distinct: np.ndarray, pieces: Pieces, where: np.ndarray) -> np.ndarray:
         """Places of distinct sorted hashes among the known ones; pieces not met before are encoded."""
         if len(self.hashes) + len(distinct) > KEPT:
             self._forget()
@@ -160,8 +173,7 @@ class Encoder(Splitter):
         new = np.append(self.hashes, np.uint64(0))[at] != distinct if len(self.hashes) else np.ones(len(at), bool)
         new |= at == len(self.hashes)
         if new.any():
-            words = [text[a:b] for a, b in zip(start[new].tolist(), end[new].tolist())]
-            lists = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            lists = list(encode_pieces(self.tokenizer, pieces, where[new]))
             size = np.fromiter(map(len, lists), np.int32, len(lists))
             used = self.used + int(size.sum())
             if used > len(self.ids):
