@@ -29,7 +29,7 @@ from poolscope.llm.words import PLAIN, Words, bounded, split_words
 
 SHARD = 1 << 22  # bytes of text searched together, or one longer text
 QUERIES = 1 << 22  # bytes of query text per pass over the documents
-SHORT = 32  # documents scored one by one
+SHORT = 512  # documents in an interval scored one by one
 PLACE = 20  # bits for the place of a document in its shard
 
 
