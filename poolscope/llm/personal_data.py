@@ -18,13 +18,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from poolscope.llm.words import bounded
+
 #: Kinds in the order in which spans with the same start are listed.
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "login", "account")
+KINDS = (*BASE_KINDS, "login", "account", "key")
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 #: Words that announce an identifier when a mark and a value with a digit follow.
-CUES = ("password", "passwd", "passport", "account", "iban", "ssn", "token", "secret", "api_key", "apikey")
+CUES = ("password", "passwd", "pwd", "passphrase", "passport", "account", "iban", "ssn", "token", "secret", "bearer",
+        "api_key", "api-key", "api key", "apikey", "apiKey", "access_key", "accessKey", "private_key")
 #: Those after which a number may follow without a mark.
 NUMBERED = ("passport", "account", "iban", "ssn")
 #: Characters of an IBAN by country.
@@ -41,7 +44,16 @@ ADDRESS = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"[^\s/?#@:\"'<>]+:[^\s/?#@\"'<>]+(?=@)")
-VALUE = re.compile(r"(?:[ _-]?(?:no|number|id|key))?[\"']?[ ]?[:=#][ ]?[\"']?([A-Za-z0-9][A-Za-z0-9+/_-]{5,})", re.I)
+#: What may stand between a cue and its value, and the value: up to the closing quote, or to the next blank.
+VALUE = re.compile(r"""(?:[ _-]?(?:no|number|id|key))?(?:["']?[ ]?(?::=|=>|[:=#])[ ]?|[ ]is[ :]{1,2})"""
+                   r"""(?:"([^"\s]{6,})"|'([^'\s]{6,})'|["']?([^\s"'<>,;(){}\[\]]{6,}))""", re.I)
+BEARER = re.compile(r"[ ]([A-Za-z0-9._~+/-]{16,}=*)")
+#: Strings with which keys of well-known services begin, and the rest of them.
+KEYS = {"AKIA": "[A-Z0-9]{16}", "ASIA": "[A-Z0-9]{16}", "github_pat_": "[A-Za-z0-9_]{22,}",
+        **{f"gh{x}_": "[A-Za-z0-9]{36,}" for x in "pousr"}}
+KEY = re.compile("|".join(f"{start}{rest}(?![A-Za-z0-9])" for start, rest in KEYS.items()))
+BLOCK = re.compile(r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:\s+[A-Za-z0-9+/=]{16,})*"
+                   r"(?:(?:\s+[A-Za-z0-9+/=]+)?\s*-----END [A-Z ]{0,30}PRIVATE KEY-----)?")
 
 NUMBER = re.compile(r"(?:[ _-]?(?i:no\.?|number|id))?(?: is)? (?![0-9]{4}-[0-9]{2}-[0-9]{2}\b)"
                     r"([A-Z]{0,3}[0-9][0-9-]{4,}[0-9])\b")
@@ -55,8 +67,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Spans are ordered by start, then by KINDS; those of different kinds may
     overlap. Base kinds follow the patterns above, leftmost first; a match that
     fails its check is dropped as a whole. ``login`` is the user and password
-    of an address, ``account`` a value that a cue word announces. A null text
-    is empty and has no spans. A column named spans is replaced."""
+    of an address, ``account`` a value that a cue word announces, ``key`` an access
+    key or private key by its shape. A null text is empty and has no spans. A column named spans is replaced."""
     return _apply(docs, redact=False)
 
 
@@ -81,7 +93,7 @@ def _apply(docs: DataFrame, redact: bool) -> DataFrame:
 
 def _scan(batches: Iterator[pa.RecordBatch], redact: bool) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-    for batch in batches:
+    for batch in bounded(batches):
         texts = batch["text"].to_pylist()
         found = [spans_of(t) if t else [] for t in texts]
         columns = {c: batch[c] for c in batch.schema.names}
@@ -110,8 +122,11 @@ def _anchors() -> ahocorasick.Automaton:
     for word, what in (("@", "at"), ("+", "plus"), ("://", "scheme")):
         found.add_word(word, what)
     for cue in CUES:
-        for spelled in (cue, cue.capitalize(), cue.upper()):
-            found.add_word(spelled, "number" if cue in NUMBERED else "cue")
+        for spelled in (cue, cue[0].upper() + cue[1:], cue.upper()):
+            found.add_word(spelled, "number" if cue in NUMBERED else "bearer" if cue == "bearer" else "cue")
+    for start in KEYS:
+        found.add_word(start, ("key", len(start)))
+    found.add_word("-----BEGIN ", "block")
     found.make_automaton()
     return found
 
@@ -149,13 +164,22 @@ def spans_of(text: str) -> list[tuple[str, int, int]]:
         elif anchor == "scheme":
             if at >= used["login"] and (match := LOGIN.match(text, at + 1)):
                 add("login", at + 1, match.end())
+        elif anchor == "block":
+            if match := BLOCK.match(text, at - 10):
+                add("key", match.start(), match.end())
+        elif isinstance(anchor, tuple):
+            start = at + 1 - anchor[1]
+            if not text[start - 1:start].isalnum() and (match := KEY.match(text, start)):
+                add("key", start, match.end())
         elif at < used["account"]:
             continue
         elif anchor == "number" and (match := IBAN.match(text, at + 1)) and (size := _iban_size(match[1])):
             add("account", match.start(1), match.start(1) + size)
-        elif match := VALUE.match(text, at + 1) or anchor == "number" and NUMBER.match(text, at + 1):
-            if any("0" <= c <= "9" for c in match[1]):
-                add("account", match.start(1), match.end(1))
+        elif match := (VALUE.match(text, at + 1) or anchor == "number" and NUMBER.match(text, at + 1)
+                       or anchor == "bearer" and BEARER.match(text, at + 1)):
+            value = match[match.lastindex].rstrip(".:?")  # marks that end a sentence
+            if len(value) >= 6 and any("0" <= c <= "9" for c in value):
+                add("account", match.start(match.lastindex), match.start(match.lastindex) + len(value))
     spans.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     return spans
 
