@@ -29,8 +29,13 @@ def _plain_names(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents written in known languages, one or several; what has no letters or an unknown script goes."""
-    named = identify_languages(_plain_names(docs), fit_languages(docs))
+    """Documents written in known languages, one or several; what has no letters or an unknown script goes.
+
+    Where no document names its language, none is known and all stay."""
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs
+    named = identify_languages(_plain_names(docs), model)
     kept = named.where((F.col("lang_pred") != UNKNOWN) & (F.col("known_share") >= LEAST_SHARE))
     return kept.drop("lang_pred", "score", "known_share", "spans").toDF(*docs.columns)
 
