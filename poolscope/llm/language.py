@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolscope.llm.words import text_bytes
+from poolscope.llm.words import bounded, text_bytes
 
 BUCKETS = 1 << 16  # hashed trigrams counted per language
 SWITCH = 12.0  # log-likelihood that a change of language costs
 SCRIPT_SHARE = 0.01  # a language uses a script that holds this share of its letters
 SLICE = 1 << 20  # bytes scored together
-GROUP = 1 << 22  # bytes labelled together
+GROUP = 1 << 20  # bytes labelled together
 UNKNOWN = "und"
 SPAN = "array<struct<lang:string,first_word:bigint,n_words:bigint>>"
 
@@ -105,7 +105,7 @@ def _grams(data: np.ndarray) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Trigrams and letters by script of each language, summed over the partition."""
     totals: dict[str, np.ndarray] = {}
-    for batch in batches:
+    for batch in bounded(batches):
         data, offsets = text_bytes(batch["text"])
         names, lang = np.unique(np.array(batch["lang"].to_pylist(), object).astype(str), return_inverse=True)
         where = np.repeat(lang.astype(np.int16), np.diff(offsets))
@@ -196,7 +196,7 @@ def _groups(column: pa.Array) -> Iterator[np.ndarray]:
 
 def _identify(batches: Iterator[pa.RecordBatch], sent) -> Iterator[pa.RecordBatch]:
     model = sent.value
-    for batch in batches:
+    for batch in bounded(batches):
         n = batch.num_rows
         pred, share, spans = np.full(n, UNKNOWN, object), np.zeros(n), np.empty(n, object)
         known = np.zeros(n)

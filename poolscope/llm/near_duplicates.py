@@ -47,7 +47,7 @@ VALUES = TREES * DEPTH
 NEIGHBOURS = 32  # following classes of a region that each class is compared with at first
 SIGNATURES = 4096  # on either side of one comparison of a whole region
 SLACK = 0.2  # signatures may fall this far below the threshold: over four standard deviations
-BLOCK = 1_000_000  # shingles on either side of one comparison
+BLOCK = 500_000  # shingles on either side of one comparison
 
 _rng = np.random.default_rng(11)
 _LOW, _HIGH = _rng.integers(0, 1 << 31, (2, VALUES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)

@@ -69,6 +69,7 @@ def bounded(batches: Iterator[pa.RecordBatch], limit: int = 1 << 22) -> Iterator
         cuts = [0, *(np.flatnonzero(np.diff(ends // limit)) + 1).tolist(), batch.num_rows]
         for low, high in zip(cuts, cuts[1:]):
             yield batch.slice(low, high - low)
+        pa.default_memory_pool().release_unused()  # else a task leaves its buffers to the process for good
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
