@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from poolscope.plans import (billing, capacity, chargeback, compliance, compute, inventory, jobs,
-                             pools, storage, tags, topology)
+                             pools, storage, tags, timelines, topology)
 from poolscope.session import run_folder
 from poolscope.sources.tables import Tables, read_table
 from poolscope.streaming import capacity as capacity_stream
@@ -469,6 +469,34 @@ def capacity_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
                                      f"{out}/quarantine")
 
 
+def chargeback_hardware_asof(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return timelines.chargeback_hardware_asof(t.chargeback_fact, t.host_dim, t.host_hw)
+
+
+def missing_snapshot_runs(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return timelines.missing_snapshot_runs(t.chargeback_fact, t.date_dim)
+
+
+def simultaneous_shortfalls(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.simultaneous_shortfalls(Tables(spark, root).capacity_feed)
+
+
+def vm_placement_history(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.vm_placement_history(Tables(spark, root).vm_placement_log)
+
+
+def fault_zone_history(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return timelines.fault_zone_history(t.vm_placement_log, t.tag_assignment)
+
+
+def host_master(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return timelines.host_master(t.host_hw, t.vm_inventory, t.vm_cluster, t.host_dim)
+
+
 # Streams over the landed table files.
 
 

@@ -90,15 +90,17 @@ def bytes_to_unit(c: Column | str, unit: str = "GB") -> Column:
 def format_bytes(c: Column | str, unit: str = "GB") -> Column:
     """Bytes as unit-less text in ``unit``: exactly 2 decimals, ties to even, a
     leading '-' for negative values, no separators. ``B`` gives the plain
-    number with one decimal. NULL stays NULL."""
+    number with one decimal. Amounts beyond what a decimal holds keep the
+    digits of the double, then zeros. NULL and infinite values give NULL."""
     k = unit_exponent(unit)
     col = _col(c).cast("double")
+    finite = F.abs(col) < F.lit(float("inf"))
     if k == 0:
-        return col.cast("decimal(38,1)").cast("string")
+        return F.when(finite, F.coalesce(col.try_cast("decimal(38,1)").cast("string"), F.format_string("%.1f", col)))
     hundredths = _hundredths_half_even(col, 10 * k)
-    text = (hundredths.cast("decimal(38,0)") * F.lit(0.01).cast("decimal(2,2)")).cast("string")
-    return F.when(col.isNotNull(),
-                  F.concat(F.when(col < 0, F.lit("-")).otherwise(F.lit("")), text))
+    exact = hundredths.try_cast("decimal(35,0)") * F.lit(0.01).cast("decimal(2,2)")
+    text = F.coalesce(exact.cast("string"), F.format_string("%.2f", F.abs(col) / F.lit(float(1 << 10 * k))))
+    return F.when(finite, F.concat(F.when(col < 0, F.lit("-")).otherwise(F.lit("")), text))
 
 
 def mb_to_tb(c: Column | str, decimals: int = 4) -> Column:

@@ -144,10 +144,14 @@ def vm_storage_by_host(vm_cluster: DataFrame, vm_storage: DataFrame) -> DataFram
 
     Each placement row pairs with every storage row of its VM name (ignoring
     case).  Both sides are pre-aggregated per VM name first, which keeps the
-    sum over pairs exact and a VM with many rows from inflating the join."""
+    sum over pairs exact and a VM with many rows from inflating the join. Only
+    NULL amounts are skipped: NaN and infinity, which no decimal holds, are summed apart."""
     # Sums run as decimals exact to 1e-10 TB, independent of combine order.
+    amount = F.col("vm_allocated_tb")
+    finite = F.abs(amount) < F.lit(float("inf"))
     per_vm = (vm_storage.groupBy(F.lower("vm_name").alias("vm_key"))
-              .agg(F.sum(F.col("vm_allocated_tb").cast(VM_TB_DECIMAL)).alias("vm_tb")))
+              .agg(F.sum(F.when(finite, amount).cast(VM_TB_DECIMAL)).alias("vm_tb"),
+                   F.sum(F.when(~finite, amount)).alias("not_finite")))
     placed = (vm_cluster.where(F.col("cluster_name").isNotNull() & F.col("host_name").isNotNull())
               .groupBy("cluster_name", short_hostname("host_name").alias("host_name"),
                        F.lower("vm_name").alias("vm_key"))
@@ -155,7 +159,8 @@ def vm_storage_by_host(vm_cluster: DataFrame, vm_storage: DataFrame) -> DataFram
     pairs = placed.join(per_vm, "vm_key", "left")
     total = F.sum(F.col("vm_tb").cast("decimal(27,10)") * F.col("copies").cast("decimal(10,0)")).cast("double")
     return (pairs.groupBy("cluster_name", "host_name")
-            .agg(F.coalesce(total, F.lit(0.0)).alias("vm_allocated_tb")))
+            .agg((F.coalesce(total, F.lit(0.0)) + F.coalesce(F.sum("not_finite"), F.lit(0.0)))
+                 .alias("vm_allocated_tb")))
 
 
 def vm_storage_by_cluster(vm_cluster: DataFrame, vm_storage: DataFrame) -> DataFrame:

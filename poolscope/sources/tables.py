@@ -36,6 +36,7 @@ SCHEMAS = {
                                ("loaded_at", TS)),
     "vm_storage": _schema(("vm_name", S), ("vm_allocated_tb", D)),
     "vm_cluster": _schema(("vm_name", S), ("host_name", S), ("cluster_name", S)),
+    "vm_placement_log": _schema(("vm_name", S), ("host_name", S), ("cluster_name", S), ("collected_at", TS)),
 }
 
 

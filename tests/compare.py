@@ -7,7 +7,8 @@ import math
 import duckdb
 
 TABLES = ("host_hw", "vm_inventory", "tag_assignment", "capacity_feed", "host_dim",
-          "storage_dim", "date_dim", "chargeback_fact", "vm_storage", "vm_cluster")
+          "storage_dim", "date_dim", "chargeback_fact", "vm_storage", "vm_cluster",
+          "vm_placement_log")
 
 
 def norm(v):

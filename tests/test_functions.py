@@ -92,3 +92,14 @@ def test_unit_rounding_matches_python_at_every_size(spark):
         .select("v", bytes_to_unit("v", "GB").alias("gb"), format_bytes("v", "GB").alias("text"))
     for r in rows.collect():
         assert r.text == f"{r.v / 2**30:.2f}" and r.gb == float(r.text), r
+
+
+def test_huge_amounts_as_text(spark):
+    from poolscope.functions.units import format_bytes
+
+    rows = spark.createDataFrame([(1e60,), (-1e40,), (1.5 * 2**30,), (float("inf"),), (None,), (1e300,)], "v double")
+    text = [r[0] for r in rows.select(format_bytes("v", "GB")).collect()]
+    assert text[2:5] == ["1.50", None, None]
+    assert float(text[0]) == 1e60 / 2**30 and float(text[1]) == -1e40 / 2**30 and float(text[5]) == 1e300 / 2**30
+    assert all(t[-3] == "." for t in text if t)
+    assert float(rows.select(format_bytes("v", "B")).first()[0]) == 1e60
