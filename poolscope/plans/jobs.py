@@ -17,7 +17,7 @@ from poolscope.operators.relational import newest_per_key
 from poolscope.plans import compute, storage
 from poolscope.plans.capacity import validate_feed
 from poolscope.sources.delimited import read_delimited, write_delimited
-from poolscope.sources.store import BucketedTable, PartitionedTable, VersionedStore
+from poolscope.sources.store import VersionedStore, replacing
 from poolscope.sources.tables import SCHEMAS
 
 REPORT_DATASETS = ("cluster_report", "cluster_audit", "capacity_clean")
@@ -103,19 +103,19 @@ def _run_history(spark: SparkSession, undated: DataFrame, columns, run_dates, fm
     undated.write.mode("overwrite").parquet(staging)
     base = spark.read.parquet(staging)
     schema = base.withColumn("date_update", F.lit("")).select(*columns).schema
-    table = PartitionedTable(spark, history, schema, "date_update")
-    for d in run_dates:
-        stamp = d.strftime(fmt)
-        table.replace(base.withColumn("date_update", F.lit(stamp)), [stamp])
-    return table.read()
+    store = VersionedStore(spark, history)
+    if not run_dates:
+        return store.read("data", schema)
+    stamps = sorted({d.strftime(fmt) for d in run_dates})
+    dated = base.withColumn("date_update", F.explode(F.lit(stamps))).select(*columns)
+    return store.update(replacing("date_update", stamps, dated), schema)
 
 
 def cluster_report_history(spark: SparkSession, host_hw: DataFrame, vm_inventory: DataFrame,
                            capacity_feed: DataFrame, tag_assignment: DataFrame,
                            run_dates: list[_dt.date] | tuple, history: str,
                            staging: str) -> DataFrame:
-    """Keep one cluster report per run date in ``history`` (partitioned by
-    date_update); a date run again replaces only its own rows."""
+    """Keep one cluster report per run date in ``history``; a date run again replaces only its own rows."""
     undated = compute.cluster_report(host_hw, vm_inventory, capacity_feed, tag_assignment,
                                      _dt.date(1970, 1, 1)).drop("date_update")
     return _run_history(spark, undated, compute.REPORT_COLUMNS, run_dates, "%Y-%m-%d", history,
@@ -126,8 +126,7 @@ def cluster_storage_history(spark: SparkSession, chargeback_fact: DataFrame, hos
                             storage_dim: DataFrame, date_dim: DataFrame, vm_cluster: DataFrame,
                             run_dates: list[_dt.date] | tuple, history: str,
                             staging: str) -> DataFrame:
-    """Keep one cluster-to-array map per run date in ``history``
-    (partitioned by date_update); rerunning a date replaces only that date."""
+    """Keep one cluster-to-array map per run date in ``history``; rerunning a date replaces only that date."""
     undated = storage.cluster_storage(chargeback_fact, host_dim, storage_dim, date_dim,
                                       vm_cluster, _dt.date(1970, 1, 1)).drop("date_update")
     return _run_history(spark, undated, storage.CLUSTER_STORAGE_COLUMNS, run_dates, "%m.%d.%Y",
@@ -157,15 +156,10 @@ HOST_CURRENT_SCHEMA = T.StructType([SCHEMAS["host_hw"][c] for c in HOST_CURRENT_
 VM_CURRENT_SCHEMA = T.StructType([SCHEMAS["vm_inventory"][c] for c in VM_CURRENT_COLUMNS])
 
 
-def upsert_host_hw(spark: SparkSession, batch: DataFrame, current_table: str,
-                   buckets: int = 64) -> DataFrame:
-    """Merge a batch of host rows into the current-state table and return it.
-
-    The table is bucketed by host name; only the buckets the batch touches
-    are read and rewritten."""
-    table = BucketedTable(spark, current_table, "host_name", HOST_CURRENT_SCHEMA, buckets)
-    rows = batch.withColumn("host_name", F.lower("host_name")).select(*HOST_CURRENT_COLUMNS)
-    return table.merge(rows, merge_host_hw)
+def upsert_host_hw(spark: SparkSession, batch: DataFrame, current_table: str) -> DataFrame:
+    """Merge a batch of host rows into the current-state table and return it."""
+    return VersionedStore(spark, current_table).update(lambda current: merge_host_hw(current, batch),
+                                                       HOST_CURRENT_SCHEMA)
 
 
 def merge_vm_inventory(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -180,17 +174,15 @@ def merge_vm_inventory(current: DataFrame | None, batch: DataFrame) -> DataFrame
 
 
 def upsert_vm_inventory(spark: SparkSession, batch: DataFrame, current_table: str,
-                        rejects: str, batch_id: str, buckets: int = 64) -> DataFrame:
-    """Merge a batch of VM records into the current-state table (bucketed by
-    uuid; only touched buckets are rewritten); records with no uuid go
+                        rejects: str, batch_id: str) -> DataFrame:
+    """Merge a batch of VM records into the current-state table; records with no uuid go
     unchanged to ``rejects`` under the batch's id, so a re-merged batch
     replaces its own rejects. Returns the current table."""
     (batch.where(F.col("vm_uuid").isNull()).withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(rejects))
-    table = BucketedTable(spark, current_table, "vm_uuid", VM_CURRENT_SCHEMA, buckets)
-    rows = batch.where(F.col("vm_uuid").isNotNull()).select(*VM_CURRENT_COLUMNS)
-    return table.merge(rows, merge_vm_inventory)
+    return VersionedStore(spark, current_table).update(lambda current: merge_vm_inventory(current, batch),
+                                                       VM_CURRENT_SCHEMA)
 
 
 def ingest_capacity_feed(spark: SparkSession, capacity_feed: DataFrame, good_path: str,

@@ -1,5 +1,4 @@
-"""Parquet tables that are replaced atomically: as a whole, partition by
-partition, or merged by key bucket.
+"""Parquet tables that are replaced atomically, as a whole.
 
 A store folder holds numbered versions.  Each version is a folder with one
 or more named datasets, written in full before a one-row commit record is
@@ -14,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -95,128 +95,14 @@ class VersionedStore:
             reader = reader.schema(schema)
         return reader.parquet(f"{head.folder}/{name}")
 
+    def update(self, change: Callable[[DataFrame], DataFrame], schema: T.StructType) -> DataFrame:
+        """Keep one table, "data", in this store: write ``change`` of its current rows as the
+        next version and return that. Interrupted before the commit, it leaves the old rows."""
+        self.commit({"data": change(self.read("data", schema)).select(*schema.fieldNames())})
+        return self.read("data", schema)
 
-PARTITION_COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType(), False),
-    T.StructField("run", T.StringType(), False),
-    T.StructField("layout", T.StringType(), False),
-    T.StructField("partitions", T.ArrayType(T.StringType()), False),
-])
-
-
-class PartitionedTable:
-    """A table of which whole partitions are replaced together.
 
-    ``replace`` writes the new rows to a folder of their own, then appends one
-    commit record naming the partitions that now live there.  Until that record
-    exists readers see the old rows, so a job that stops half way loses
-    nothing and can simply run again.  Old folders are left for readers still
-    using them; ``superseded`` lists those that may be removed.  One writer per
-    table at a time is assumed."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition: str,
-                 layout: str | None = None):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.partition = partition
-        self.layout = layout or partition
-
-    def _log(self) -> DataFrame | None:
-        return read_if_written(self.spark, f"{self.path}/commits", PARTITION_COMMIT_SCHEMA)
-
-    def _live(self) -> dict[str, str]:
-        """The run that holds each partition; one entry per partition, so bounded like them."""
-        log = self._log()
-        if log is None:
-            return {}
-        newest = (log.select("version", "run", "layout", F.explode("partitions").alias("part"))
-                  .groupBy("part").agg(F.max_by("run", "version").alias("run"),
-                                       F.max_by("layout", "version").alias("layout"))).collect()
-        other = {r.layout for r in newest} - {self.layout}
-        if other:
-            raise ValueError(f"{self.path} is laid out by {sorted(other)}, not by {self.layout}")
-        return {r.part: r.run for r in newest}
-
-    def _folder(self, run: str) -> str:
-        return f"{self.path}/data/__run={run}"
-
-    def read(self, partitions=None) -> DataFrame:
-        """The current rows, of all partitions or of those named."""
-        live = self._live()
-        if partitions is not None:
-            wanted = {str(p) for p in partitions}
-            live = {p: run for p, run in live.items() if p in wanted}
-        if not live:
-            return self.spark.createDataFrame([], self.schema)
-        by_run: dict[str, list[str]] = {}
-        for part, run in live.items():
-            by_run.setdefault(run, []).append(part)
-        current = F.lit(False)
-        for run, parts in by_run.items():
-            current = current | ((F.col("__run") == run)
-                                 & F.col(self.partition).cast("string").isin(parts))
-        schema = T.StructType(list(self.schema) + [T.StructField("__run", T.StringType())])
-        rows = (self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-                .parquet(*[self._folder(run) for run in by_run]))
-        return rows.where(current).select(*self.schema.fieldNames())
-
-    def replace(self, rows: DataFrame, partitions) -> None:
-        """Make ``rows`` the whole content of the named partitions, in one step.
-
-        A named partition without rows becomes empty.  Rows are gathered by
-        partition before the write, and large partitions are split again, so
-        that files are neither tiny nor huge."""
-        log = self._log()
-        last = log.agg(F.max("version")).first()[0] if log is not None else None
-        version = (last or 0) + 1
-        run = f"{version:08d}-{uuid.uuid4().hex[:8]}"
-        (rows.select(*self.schema.fieldNames()).hint("rebalance", F.col(self.partition))
-         .write.partitionBy(self.partition).parquet(self._folder(run)))
-        record = self.spark.createDataFrame(
-            [(version, run, self.layout, [str(p) for p in partitions])], PARTITION_COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
-
-    def superseded(self) -> list[str]:
-        """Committed folders that no partition uses any more."""
-        log = self._log()
-        if log is None:
-            return []
-        live = set(self._live().values())
-        return sorted(self._folder(r.run) for r in log.select("run").collect() if r.run not in live)
-
-
-class BucketedTable:
-    """A current-state table split into hash buckets of its key.
-
-    A merge reads only the buckets its batch touches and replaces just those,
-    so its cost follows the batch rather than the table.  The replacement is one
-    commit: a merge that stops before it leaves every stored row as it was.
-    The merge function must be idempotent and order-independent, so that a batch
-    may be merged again.  ``buckets`` is chosen once per table, so that one
-    bucket fits a few tasks; opening a table with another number fails."""
-
-    def __init__(self, spark: SparkSession, path: str, key, schema: T.StructType,
-                 buckets: int = 64):
-        self.key = [key] if isinstance(key, str) else list(key)
-        self.columns = schema.fieldNames()
-        self.buckets = buckets
-        stored = T.StructType(list(schema) + [T.StructField("__bucket", T.LongType())])
-        self.table = PartitionedTable(spark, path, stored, "__bucket", f"{buckets} buckets")
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in self.key]), F.lit(self.buckets))
-        return rows.select(*self.columns, bucket.cast("bigint").alias("__bucket"))
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("__bucket")
-
-    def merge(self, batch: DataFrame, merge_fn) -> DataFrame:
-        """Merge ``batch`` (already in the table's columns) with ``merge_fn(current, batch)``."""
-        # At most ``buckets`` values, so collecting them is bounded.
-        touched = [r[0] for r in self._with_bucket(batch).select("__bucket").distinct().collect()]
-        if touched:
-            current = self.table.read(touched).drop("__bucket")
-            merged = merge_fn(current, batch.select(*self.columns))
-            self.table.replace(self._with_bucket(merged), touched)
-        return self.read()
+def replacing(column: str, values: Sequence, rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A change after which ``rows`` are all rows that have one of ``values`` in ``column``."""
+    given = F.coalesce(F.col(column).isin(list(values)), F.lit(False))
+    return lambda current: current.where(~given).unionByName(rows)

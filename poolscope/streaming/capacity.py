@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from poolscope.functions.units import bytes_to_unit, parse_number
-from poolscope.sources.store import BucketedTable, read_if_written
+from poolscope.sources.store import VersionedStore, read_if_written
 from poolscope.sources.tables import SCHEMAS
 from poolscope.streaming.sources import append_new, file_stream, run_available
 
@@ -34,20 +34,17 @@ def capacity_feed_incremental(spark: SparkSession, source: str, state: str,
     """Keep, per cluster name, the rows of its newest export while exports
     arrive as files. Late older exports never replace newer rows.
 
-    ``state`` holds the current table, bucketed by cluster name so a batch
-    rewrites only the buckets it touches, and the stream's checkpoint.
+    ``state`` holds the current table and the stream's checkpoint.
     Returns the current table after all available files."""
-    table = BucketedTable(spark, f"{state}/current", "cluster_name", SCHEMAS["capacity_feed"])
-
-    def merge(current: DataFrame, rows: DataFrame) -> DataFrame:
-        return newest_export_per_cluster(current.unionByName(rows))
+    store, schema = VersionedStore(spark, f"{state}/current"), SCHEMAS["capacity_feed"]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.select(*FEED_COLUMNS), merge)
+        rows = batch.select(*FEED_COLUMNS)
+        store.update(lambda current: newest_export_per_cluster(current.unionByName(rows)), schema)
 
     stream = file_stream(spark, source, SCHEMAS["capacity_feed"], glob, max_files_per_trigger)
     run_available(stream, f"{state}/checkpoint", upsert)
-    return table.read().select(*FEED_COLUMNS)
+    return store.read("data", schema).select(*FEED_COLUMNS)
 
 
 def shortfall_rows(feed: DataFrame) -> DataFrame:

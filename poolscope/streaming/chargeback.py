@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from poolscope.functions.units import sum_mb_as_tb
-from poolscope.sources.store import PartitionedTable, read_if_written
+from poolscope.sources.store import VersionedStore, read_if_written, replacing
 from poolscope.sources.tables import SCHEMAS
 from poolscope.streaming.sources import append_new, file_stream, run_available
 
@@ -60,14 +60,14 @@ def chargeback_daily_stream_totals(spark: SparkSession, source: str, date_dim: D
     """Daily totals per (date, array) over rows loaded within the allowed delay
     after their snapshot day; later rows go once each to ``state/late``.
 
-    Both kinds are stored once each, partitioned by date.  The totals of the dates
+    Rows of both kinds are stored once each, partitioned by date.  The totals of the dates
     a batch touches are recomputed and replaced.  Once the newest load seen
     lies past a day's deadline, the day's totals are also published in the
     table of closed days (``closed_days``); on-time rows that land after that
     correct them there.  Returns the totals table."""
     deadlines = _deadlines(date_dim, allowed_delay_hours)
     on_time_path, progress_path = f"{state}/on_time", f"{state}/progress"
-    totals, closed = _totals_table(spark, state, "totals"), _totals_table(spark, state, "closed")
+    totals, closed = VersionedStore(spark, f"{state}/totals"), VersionedStore(spark, f"{state}/closed")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*FACT_COLUMNS).join(deadlines, "date_tk", "left")
@@ -76,7 +76,8 @@ def chargeback_daily_stream_totals(spark: SparkSession, source: str, date_dim: D
         touched = append_new(spark, rows.where(on_time), on_time_path, FACT_SCHEMA, "date_tk")
         if touched:
             stored = spark.read.schema(FACT_SCHEMA).parquet(on_time_path)
-            totals.replace(daily_totals(stored.where(F.col("date_tk").isin(touched))), touched)
+            anew = daily_totals(stored.where(F.col("date_tk").isin(touched)))
+            totals.update(replacing("date_tk", touched, anew), TOTALS_SCHEMA)
         before = _newest_load(read_if_written(spark, progress_path, PROGRESS_SCHEMA))
         newest = max(before, _newest_load(
             batch.select(F.unix_micros("loaded_at").alias("newest_load"))))
@@ -85,18 +86,15 @@ def chargeback_daily_stream_totals(spark: SparkSession, source: str, date_dim: D
         # At most one value per day of the calendar.
         due = [r.date_tk for r in deadlines.where(passed & changed).select("date_tk").collect()]
         if due:
-            closed.replace(totals.read(due), due)
+            final = totals.read("data", TOTALS_SCHEMA).where(F.col("date_tk").isin(due))
+            closed.update(replacing("date_tk", due, final), TOTALS_SCHEMA)
         # Written last: a batch that stops before this finds the same days due again.
         spark.createDataFrame([(newest,)], PROGRESS_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(progress_path)
 
     stream = file_stream(spark, source, FACT_SCHEMA, glob, max_files_per_trigger)
     run_available(stream, f"{state}/checkpoint", process)
-    return totals.read()
-
-
-def _totals_table(spark: SparkSession, state: str, name: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{state}/{name}", TOTALS_SCHEMA, "date_tk")
+    return totals.read("data", TOTALS_SCHEMA)
 
 
 def _newest_load(loads: DataFrame | None) -> int:
@@ -107,7 +105,7 @@ def _newest_load(loads: DataFrame | None) -> int:
 
 def closed_days(spark: SparkSession, state: str) -> DataFrame:
     """Totals of the days whose deadline has passed."""
-    return _totals_table(spark, state, "closed").read()
+    return VersionedStore(spark, f"{state}/closed").read("data", TOTALS_SCHEMA)
 
 
 def late_rows(spark: SparkSession, state: str) -> DataFrame:

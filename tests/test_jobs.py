@@ -12,7 +12,7 @@ from compare import norm_rows
 from poolscope.plans import compute, jobs, storage
 from poolscope.plans.capacity import validate_feed
 from poolscope.sources.delimited import read_delimited, write_delimited
-from poolscope.sources.store import BucketedTable, PartitionedTable, VersionedStore
+from poolscope.sources.store import VersionedStore, replacing
 from poolscope.sources.tables import SCHEMAS, Tables
 
 AS_OF = dt.date(2024, 1, 31)
@@ -181,14 +181,15 @@ def test_bucketed_merges_match_one_shot(spark, roots):
 
 def test_interrupted_merge_keeps_every_row(spark, monkeypatch):
     # Made-up readings: the second merge stops after its rows are written, before its commit.
-    table = BucketedTable(spark, scratch("interrupted-"), "k",
-                          spark.createDataFrame([], "k int, v int").schema, buckets=4)
+    store = VersionedStore(spark, scratch("interrupted-"))
+    schema = spark.createDataFrame([], "k int, v int").schema
+    first = spark.createDataFrame([(k, 1) for k in range(20)], schema)
+    batch = spark.createDataFrame([(k, 2) for k in range(5)], schema)
 
-    def newest(current, batch):
-        return current.unionByName(batch).groupBy("k").agg(F.max("v").alias("v"))
+    def newest(rows):
+        return lambda current: current.unionByName(rows).groupBy("k").agg(F.max("v").alias("v"))
 
-    table.merge(spark.createDataFrame([(k, 1) for k in range(20)], "k int, v int"), newest)
-    batch = spark.createDataFrame([(k, 2) for k in range(5)], "k int, v int")
+    store.update(newest(first), schema)
 
     def stop(*args, **kwargs):
         raise RuntimeError("stopped")
@@ -196,23 +197,20 @@ def test_interrupted_merge_keeps_every_row(spark, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(spark, "createDataFrame", stop)
         with pytest.raises(RuntimeError):
-            table.merge(batch, newest)
-    assert sorted(table.read().collect()) == [(k, 1) for k in range(20)]
-    again = table.merge(batch, newest)
+            store.update(newest(batch), schema)
+    assert sorted(store.read("data", schema).collect()) == [(k, 1) for k in range(20)]
+    again = store.update(newest(batch), schema)
     assert sorted(again.collect()) == [(k, 2 if k < 5 else 1) for k in range(20)]
-    with pytest.raises(ValueError):
-        BucketedTable(spark, table.table.path, "k", again.schema, buckets=8).read()
-
-
-def test_partition_replaced_by_no_rows_becomes_empty(spark):
-    rows = spark.createDataFrame([("2024-01-31", 1), ("2024-02-29", 2)], "day string, v int")
-    table = PartitionedTable(spark, scratch("emptied-"), rows.schema, "day")
-    assert table.read().count() == 0 and table.superseded() == []
-    table.replace(rows, ["2024-01-31", "2024-02-29"])
-    table.replace(rows.limit(0), ["2024-01-31"])
-    assert [tuple(r) for r in table.read().collect()] == [("2024-02-29", 2)]
-    table.replace(rows.limit(0), ["2024-02-29"])
-    assert table.read().count() == 0 and len(table.superseded()) == 1
+
+
+def test_values_replaced_by_no_rows_become_empty(spark):
+    rows = spark.createDataFrame([("2024-01-31", 1), ("2024-02-29", 2), (None, 3)], "day string, v int")
+    store = VersionedStore(spark, scratch("emptied-"))
+    assert store.read("data", rows.schema).count() == 0
+    store.update(replacing("day", ["2024-01-31", "2024-02-29"], rows), rows.schema)
+    left = store.update(replacing("day", ["2024-01-31"], rows.limit(0)), rows.schema)
+    assert sorted(map(tuple, left.collect()), key=str) == [("2024-02-29", 2), (None, 3)]
+    assert store.update(replacing("day", ["2024-02-29"], rows.limit(0)), rows.schema).count() == 1
 
 
 def test_history_without_run_dates_is_the_stored_history(spark, roots):
