@@ -41,7 +41,14 @@ HINTS = frozenset("""ad ads advert advertisement adverts banner breadcrumb bread
 cookies disqus footer header login menu nav navbar navigation newsletter notice pagination popup promo related replies
 reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
 
+#: Beginnings of class names that tell a state of the page, such as has-sidebar.
+STATES = ("has-", "with-", "no-", "is-", "hide-", "show-")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 STRONG = 12.0  # an element or name that marks boilerplate
+WRAPPER = 0.9  # of the page's text: an element that holds more is no boilerplate, whatever its name
+FORM = 0.5  # the same for forms, which often enclose an article
+SECTION = 40  # words without links from which on short blocks of a section belong to a text
 INSIDE = 6.0  # inside an article
 NEXT, NEAR = 0.5, 0.5  # cutting neighbours, and blocks of one section
 
@@ -50,7 +57,7 @@ NEXT, NEAR = 0.5, 0.5  # cutting neighbours, and blocks of one section
 class Element:
     name: str
     section: int
-    boilerplate: bool
+    marks: tuple[int, ...]  # the elements around it, and itself, that mark boilerplate
     article: bool
 
 
@@ -77,9 +84,10 @@ def main_text(html: str) -> str:
 
 def _blocks(html: str) -> tuple[list[str], list[tuple[float, float]], list[tuple[int, int, float]]]:
     """Text blocks, (cost as boilerplate, cost as content) of each, and weighted edges."""
-    texts, costs, edges = [], [], []
+    texts, edges, signs = [], [], []
+    held, limits = [], []  # characters in each marking element, and the share it may hold
     last_of: dict[int, int] = {}  # the latest block of each section
-    stack = [Element("", 0, False, False)]
+    stack = [Element("", 0, (), False)]
     parts: list[str] = []
     linked = n_sections = 0
 
@@ -90,8 +98,9 @@ def _blocks(html: str) -> tuple[list[str], list[tuple[float, float]], list[tuple
             texts.append(text)
             words = text.count(" ") + 1
             link_share = min(1.0, linked / len(text))
-            costs.append((INSIDE * top.article + min(3.0, words / 10) + 0.5 * (top.name in ("p", "pre", "h1")),
-                          STRONG * top.boilerplate + 4 * link_share + 1))
+            signs.append((top, words, link_share))
+            for mark in top.marks:
+                held[mark] += len(text)
             if k:
                 edges.append((k - 1, k, NEXT))
             if (before := last_of.get(top.section)) is not None:
@@ -137,16 +146,36 @@ def _blocks(html: str) -> tuple[list[str], list[tuple[float, float]], list[tuple
         top, rest = stack[-1], tag["rest"] or ""
         if name in SECTIONS:
             n_sections += 1
-        marked = name in BOILERPLATE or bool(rest) and (
-            bool(HIDDEN.search(rest)) or any(not HINTS.isdisjoint(re.split(r"[^a-z]+", "".join(m).lower()))
-                                             for m in NAMES.findall(rest)))
-        if name in ("html", "body"):
-            marked = False
-        stack.append(Element(name, n_sections if name in SECTIONS else top.section,
-                             top.boilerplate or marked, top.article or name in ARTICLE))
+        marks = top.marks
+        if name not in ("html", "body") and _marked(name, rest, top.article):
+            marks = (*marks, len(held))
+            held.append(0)
+            limits.append(FORM if name == "form" else WRAPPER)
+        stack.append(Element(name, n_sections if name in SECTIONS else top.section, marks, top.article or name in ARTICLE))
     add(html[at:])
     close_block()
-    return texts, costs, edges
+    return texts, _costs(signs, [n <= limit * sum(map(len, texts)) for n, limit in zip(held, limits)]), edges
+
+
+def _marked(name: str, rest: str, in_article: bool) -> bool:
+    """Whether an element's name or attributes mark boilerplate. The header of an article holds its title."""
+    if name in BOILERPLATE and not (name == "header" and in_article):
+        return True
+    words = {word for found in NAMES.findall(rest) for one in "".join(found).lower().split()
+             if not one.startswith(STATES) for word in re.split(r"[^a-z]+", one)}
+    if name in HEADINGS or name == "header":
+        words.discard("header")
+    return not HINTS.isdisjoint(words) or bool(HIDDEN.search(rest))
+
+
+def _costs(signs: list[tuple[Element, int, float]], valid: list[bool]) -> list[tuple[float, float]]:
+    """Cost of calling each block boilerplate, and content, from its element, words and share of links."""
+    marked = [any(valid[mark] for mark in top.marks) for top, _, _ in signs]
+    plain: dict[int, float] = {}
+    for (top, words, links), out in zip(signs, marked):
+        plain[top.section] = plain.get(top.section, 0) + words * (1 - links) * (not out)
+    return [(INSIDE * top.article + min(3.0, words / 10) + 0.5 * (top.name in ("p", "pre", "h1")),
+             STRONG * out + 4 * links + (plain[top.section] < SECTION)) for (top, words, links), out in zip(signs, marked)]
 
 
 def separate(costs: list[tuple[float, float]], edges: list[tuple[int, int, float]]) -> list[bool]:
