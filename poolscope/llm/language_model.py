@@ -1,7 +1,8 @@
 """Scores of text under two models learned from a corpus: words alone, and context-tree weighting.
 
-The byte model predicts each byte from the 0 to ``DEPTH`` bytes before it. Every
-context has counts of the bytes that followed it, and they give an estimate;
+The byte model predicts each byte from the 0 to ``DEPTH`` bytes before it, as eight
+binary choices. In every context each choice, given the bits before it, has the
+Krichevsky-Trofimov estimate (n + 1/2) / (total + 1) of what followed there;
 context-tree weighting mixes the estimates of all depths by how well each depth
 explains the corpus. The contexts are a table that grows with the corpus. They
 are weighed from the longest up: subtrees below ``NEAR`` bytes in groups, the few
@@ -31,7 +32,6 @@ from poolscope.session import run_folder
 
 DEPTH = 5  # preceding bytes in the longest context
 NEAR = 2  # preceding bytes in the contexts that every task knows
-PRIOR = 1 / 256  # added to the count of each byte
 COMMON = 1_000_000  # most word counts sent to every task
 SLICE = 1 << 19  # bytes counted or scored together
 CHUNK = 1 << 23  # bytes of the texts whose contexts are looked up together
@@ -250,12 +250,13 @@ def _subtrees(rows: pa.Table) -> pa.Table:
 
 @dataclass
 class _Level:
-    """The contexts of one length: what followed them, how often, and how likely longer ones add nothing."""
+    """The contexts of one length: what followed them, how often up to each item, where each
+    context begins, and how likely longer ones add nothing."""
 
     items: np.ndarray
-    counts: np.ndarray
+    sums: np.ndarray
     contexts: np.ndarray
-    totals: np.ndarray
+    first: np.ndarray
     stop: np.ndarray
 
 
@@ -267,14 +268,14 @@ def _weigh(items: np.ndarray, counts: np.ndarray) -> list[tuple[_Level, np.ndarr
             items, at = np.unique((items >> 16 << 8) | (items & 255), return_inverse=True)
             counts = np.bincount(at, counts)
         contexts, first = np.unique(items >> 8, return_index=True)
-        totals = np.add.reduceat(counts, first).astype(np.float64)
-        own = _block(np.add.reduceat(_gain(counts), first), totals)
+        own = _block(items, counts)
         if out:
             below = np.bincount(np.searchsorted(contexts, out[0][0].contexts >> 8), out[0][1])
             stop, weighted = _stop(own, below), np.logaddexp(own, below) + np.log(0.5)
         else:
             stop, weighted = np.ones(len(own)), own
-        out.insert(0, (_Level(items, counts, contexts, totals, stop), weighted))
+        sums = np.concatenate(([0], np.cumsum(counts)))
+        out.insert(0, (_Level(items, sums, contexts, np.append(first, len(items)), stop), weighted))
     return out
 
 
@@ -289,15 +290,15 @@ def near_contexts(follows: pa.Table, below: pa.Table) -> tuple[np.ndarray, ...]:
     deeper = np.zeros(len(held))
     deeper[np.searchsorted(held, below["near"].to_numpy())] = below["below"].to_numpy()
 
-    own = _block(_gain(two).sum(1), two.sum(1))
+    chance, blocks = zip(*map(_estimates, (none, one, two)))
+    own = blocks[2]
     stop_two, weighted = _stop(own, deeper), np.logaddexp(own, deeper) + np.log(0.5)
     deeper = np.bincount(held >> 8, weighted, 256)
-    own = _block(_gain(one).sum(1), one.sum(1))
+    own = blocks[1]
     seen = one.sum(1) > 0
     stop_one, weighted = _stop(own, deeper), (np.logaddexp(own, deeper) + np.log(0.5)) * seen
-    stop_none = _stop(_block(_gain(none).sum(1), none.sum(1)), weighted.sum(keepdims=True))
+    stop_none = _stop(blocks[0], weighted.sum(keepdims=True))
 
-    chance = [(x + PRIOR) / (x.sum(1, keepdims=True) + 256 * PRIOR) for x in (none, one, two)]
     rest_one = (1 - stop_none) * (1 - stop_one)
     mixed_one = stop_none * chance[0] + ((1 - stop_none) * stop_one)[:, None] * chance[1]
     mixed_two = mixed_one[held >> 8] + (rest_one[held >> 8] * stop_two)[:, None] * chance[2]
@@ -305,24 +306,23 @@ def near_contexts(follows: pa.Table, below: pa.Table) -> tuple[np.ndarray, ...]:
     alone = np.where(seen[:, None], mixed_one + rest_one[:, None] * chance[1], chance[0])
     row = np.repeat(np.arange(256), 256) + len(held)
     row[held] = np.arange(len(held))
-    return (row, np.concatenate((mixed_two, alone)),
-            np.concatenate((rest_one[held >> 8] * (1 - stop_two), np.zeros(256))), np.concatenate((chance[2], alone)))
+    return (row, np.concatenate((mixed_two, alone)).astype(np.float32),
+            np.concatenate((rest_one[held >> 8] * (1 - stop_two), np.zeros(256))),
+            np.concatenate((chance[2], alone)).astype(np.float32))
 
 
 def chances(items: np.ndarray, near: tuple[np.ndarray, ...], levels: list[_Level]) -> np.ndarray:
     """The chance of each item's byte after its context."""
     row, mixed, rest, own = near
     at, byte = row[items >> 8 * (DEPTH - NEAR + 1)], items & 255
-    out, rest, last = mixed[at, byte], rest[at], own[at, byte]
+    out, rest, last = mixed[at, byte].astype(np.float64), rest[at], own[at, byte].astype(np.float64)
     for depth, level in enumerate(levels, NEAR + 1):
         wanted = _shorter(items, depth)
         at = np.minimum(np.searchsorted(level.contexts, wanted >> 8), len(level.contexts) - 1)
         held = level.contexts[at] == wanted >> 8
         out += np.where(held, 0, rest * last)
         rest = np.where(held, rest, 0)
-        place = np.minimum(np.searchsorted(level.items, wanted), len(level.items) - 1)
-        count = np.where(level.items[place] == wanted, level.counts[place], 0)
-        last = (count + PRIOR) / (level.totals[at] + 256 * PRIOR)
+        last = np.where(held, _estimate(level, wanted, at), last)
         out += rest * level.stop[at] * last
         rest = rest * (1 - level.stop[at])
     return out + rest * last
@@ -355,14 +355,42 @@ def _score(texts: pa.Table, logs: pa.Table, parts: int) -> pa.Table:
     return pa.table({"row": texts["row"], "score": score})
 
 
-def _gain(counts: np.ndarray) -> np.ndarray:
-    """What a byte seen so often adds to its context's log-probability."""
-    return _log_gamma(counts + PRIOR) - _log_gamma(np.float64(PRIOR))
+def _estimate(level: _Level, items: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The chance that the context at ``at`` alone gives to each item's byte, bit by bit."""
+    low, high, out = level.first[at], level.first[at + 1], np.ones(len(items))
+    total = level.sums[high] - level.sums[low]
+    for bit in range(7, -1, -1):
+        one = items >> bit & 1 == 1
+        middle = np.searchsorted(level.items, (items >> bit | 1) << bit)  # where this bit turns from 0 to 1
+        low, high = np.where(one, middle, low), np.where(one, high, middle)
+        n = level.sums[high] - level.sums[low]
+        out *= (n + 0.5) / (total + 1)
+        total = n
+    return out
 
 
-def _block(gains: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Log-probability that a context's estimator gave to all that followed it."""
-    return gains + _log_gamma(np.float64(256 * PRIOR)) - _log_gamma(totals + 256 * PRIOR)
+def _estimates(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows of 256 counts: the chances of all bytes, and the log-probability of what was counted."""
+    chance, block = np.ones(counts.shape), np.zeros(len(counts))
+    for bit in range(8):
+        total = counts.reshape(len(counts), -1, 2).sum(2)
+        chance *= np.repeat((counts + 0.5) / (np.repeat(total, 2, 1) + 1), 1 << bit, 1)
+        block += (_log_gamma(counts + 0.5) - _log_gamma(np.float64(0.5))).sum(1) - _log_gamma(total + 1).sum(1)
+        counts = total
+    return chance, block
+
+
+def _block(items: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Log-probability that each context's estimates gave to all that followed it; ``items`` are in order."""
+    keys, n, out = items, counts.astype(np.float64), 0.0
+    for bit in range(9):  # bits of the byte that are left out
+        gain = _log_gamma(n + 0.5) - _log_gamma(np.float64(0.5)) if bit < 8 else 0.0
+        if bit:
+            gain = gain - _log_gamma(n + 1)
+        out = out + np.add.reduceat(gain, np.flatnonzero(np.diff(keys >> (8 - bit), prepend=-1)))
+        first = np.flatnonzero(np.diff(keys >> 1, prepend=-1))
+        keys, n = keys[first] >> 1, np.add.reduceat(n, first)
+    return out
 
 
 def _stop(own: np.ndarray, below: np.ndarray) -> np.ndarray:
