@@ -31,12 +31,12 @@ def chargeback_hardware_asof(chargeback_fact: DataFrame, host_dim: DataFrame, ho
     def week(at: str) -> Column:
         return F.floor(F.unix_seconds(at) / BIN_SECONDS)
 
-    span = chargeback_fact.agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
+    first, last = (chargeback_fact.agg(least("loaded_at")).scalar() for least in (F.min, F.max))
     records = (host_hw.where(F.col("collected_at").isNotNull())
                .groupBy(host_key("host_name").alias("__key"), F.col("collected_at").alias("hw_collected_at"))
                .agg(F.min(F.struct(*HARDWARE)).alias("__hw"))
                .withColumn("__until", F.lead("hw_collected_at").over(Window.partitionBy("__key").orderBy("hw_collected_at")))
-               .crossJoin(F.broadcast(span))  # one row
+               .withColumns({"first": first, "last": last})
                .where((F.col("hw_collected_at") <= F.col("last")) & (F.coalesce("__until", "last") >= F.col("first")))
                .withColumn("__week", F.explode(F.sequence(week(F.greatest("hw_collected_at", "first")),
                                                           week(F.least(F.coalesce("__until", "last"), "last"))))))
