@@ -372,6 +372,11 @@ def fault_zone_failover(spark: SparkSession, root: str) -> DataFrame:
     return pools.fault_zone_failover(t.host_hw, t.capacity_feed, t.tag_assignment)
 
 
+def memory_relief_plan(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pools.memory_relief_plan(t.capacity_feed, t.tag_assignment)
+
+
 def fault_zone_suggestions(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return pools.fault_zone_suggestions(t.host_hw, t.tag_assignment, t.chargeback_fact, t.host_dim,
@@ -384,6 +389,19 @@ def storage_monthly_bill(spark: SparkSession, root: str) -> DataFrame:
                                         t.vm_cluster)
 
 
+def storage_bill_closing(spark: SparkSession, root: str,
+                         close_after: _dt.timedelta = _dt.timedelta(days=3)) -> DataFrame:
+    t = Tables(spark, root)
+    return billing.storage_bill_closing(t.chargeback_fact, t.host_dim, t.storage_dim, t.date_dim,
+                                        t.vm_cluster, close_after)
+
+
+def vm_storage_monthly_bill(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return billing.vm_storage_monthly_bill(t.chargeback_fact, t.host_dim, t.storage_dim, t.date_dim,
+                                           t.vm_placement_log, t.vm_storage)
+
+
 def vm_storage_showback(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return billing.vm_storage_showback(t.vm_inventory, t.vm_storage, t.chargeback_fact, t.host_dim,
@@ -510,6 +528,12 @@ def capacity_shortfall_alerts(spark: SparkSession, root: str) -> DataFrame:
         spark, root, run_folder(spark, "shortfall_alerts"), glob="capacity_feed.parque[t]")
 
 
+def silent_clusters_stream(spark: SparkSession, root: str,
+                           max_silence: _dt.timedelta = _dt.timedelta(hours=36)) -> DataFrame:
+    return capacity_stream.silent_clusters_stream(
+        spark, root, run_folder(spark, "silent_clusters"), glob="capacity_feed.parque[t]", max_silence=max_silence)
+
+
 def cluster_tags_stream(spark: SparkSession, root: str) -> DataFrame:
     return tags_stream.cluster_tags_stream(
         spark, root, run_folder(spark, "tags_stream"), glob="tag_assignment.parque[t]")

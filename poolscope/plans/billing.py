@@ -3,29 +3,42 @@ storage still charged though no VM uses it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.functions.names import short_hostname
 from poolscope.functions.units import MB_PER_TB, exact_sum, sum_mb_as_tb
 from poolscope.plans.jobs import merge_vm_inventory
 from poolscope.plans.storage import host_storage, latest_facts
+from poolscope.plans.timelines import host_key, vm_places
 
+MICROS_PER_DAY = 86400 * 1_000_000
+
+
+def _charged_days(chargeback_fact: DataFrame, storage_dim: DataFrame, date_dim: DataFrame) -> DataFrame:
+    """Every distinct chargeback row, one volume on one day, with its day, month and tier."""
+    return (chargeback_fact.distinct()
+            .join(date_dim.select("date_tk", "day", F.trunc("day", "month").alias("month")), "date_tk")
+            .join(storage_dim.select("storage_tk", "tier"), "storage_tk"))
+
+
+def _megabytes(*columns: str) -> list[Column]:
+    """Exact sums of megabyte columns, under their own names."""
+    return [F.sum(F.col(c).cast("decimal(38,0)")).alias(c) for c in columns]
 
-def storage_monthly_bill(chargeback_fact: DataFrame, host_dim: DataFrame, storage_dim: DataFrame,
-                         date_dim: DataFrame, vm_cluster: DataFrame) -> DataFrame:
-    """TB-days charged to each cluster per month and tier over all snapshots.
+
+def _charge_clusters(charged_days: DataFrame, months: Sequence[str], host_dim: DataFrame,
+                     vm_cluster: DataFrame) -> DataFrame:
+    """TB-days per ``months``, cluster and tier.
 
     A host placed in several clusters charges each an equal part; what belongs to
     no cluster is charged to a NULL cluster name, so every month adds up.  The
-    fact is summed per (month, host, tier) before it meets the clusters."""
-    mb = "decimal(38,0)"
-    per_host = (chargeback_fact.distinct()
-                .join(date_dim.select("date_tk", F.trunc("day", "month").alias("month")), "date_tk")
-                .join(storage_dim.select("storage_tk", "tier"), "storage_tk")
-                .groupBy("month", "host_tk", "tier")
-                .agg(F.sum(F.col("provisioned_mb").cast(mb)).alias("provisioned_mb"),
-                     F.sum(F.col("used_mb").cast(mb)).alias("used_mb")))
+    rows are summed per (months, host, tier) before they meet the clusters."""
+    per_host = (charged_days.groupBy(*months, "host_tk", "tier")
+                .agg(*_megabytes("provisioned_mb", "used_mb")))
     # The clusters of one host are few, whatever the number of its VMs.
     clusters = (vm_cluster.groupBy(short_hostname("host_name").alias("__host"))
                 .agg(F.collect_set("cluster_name").alias("__clusters")))
@@ -37,13 +50,87 @@ def storage_monthly_bill(chargeback_fact: DataFrame, host_dim: DataFrame, storag
     def charged(column: str):
         return F.sum(F.coalesce(F.col(column).cast("double"), F.lit(0.0)) / F.col("__parts"))
 
-    return (placed.select("month", "tier", "provisioned_mb", "used_mb", parts.alias("__parts"),
+    return (placed.select(*months, "tier", "provisioned_mb", "used_mb", parts.alias("__parts"),
                           F.explode_outer("__clusters").alias("cluster_name"))
-            .groupBy("month", "cluster_name", "tier")
+            .groupBy(*months, "cluster_name", "tier")
             .agg(charged("provisioned_mb").alias("allocated_tb_days"),
                  charged("used_mb").alias("used_tb_days")))
 
 
+def storage_monthly_bill(chargeback_fact: DataFrame, host_dim: DataFrame, storage_dim: DataFrame,
+                         date_dim: DataFrame, vm_cluster: DataFrame) -> DataFrame:
+    """TB-days charged to each cluster per month and tier over all snapshots."""
+    return _charge_clusters(_charged_days(chargeback_fact, storage_dim, date_dim), ["month"],
+                            host_dim, vm_cluster)
+
+
+def storage_bill_closing(chargeback_fact: DataFrame, host_dim: DataFrame, storage_dim: DataFrame,
+                         date_dim: DataFrame, vm_cluster: DataFrame,
+                         close_after: dt.timedelta = dt.timedelta(days=3)) -> DataFrame:
+    """Monthly bills that no later row changes: TB-days per bill, month of use, cluster and tier.
+
+    A month's bill closes ``close_after`` its end.  A row loaded after that goes on the
+    first bill still open, as an adjustment with a ``usage_month`` before ``bill_month``."""
+    # The last month whose end lies before the load less close_after has closed; the next is open.
+    in_time = F.unix_micros("loaded_at") - F.lit(close_after // dt.timedelta(microseconds=1)) - 1
+    first_open = F.trunc(F.date_from_unix_date(F.floor(in_time / F.lit(MICROS_PER_DAY)).cast("int")), "month")
+    billed = (_charged_days(chargeback_fact, storage_dim, date_dim)
+              .withColumn("bill_month", F.greatest("month", first_open))
+              .withColumnRenamed("month", "usage_month"))
+    return _charge_clusters(billed, ["bill_month", "usage_month"], host_dim, vm_cluster)
+
+
+def _vm_weights(vm_storage: DataFrame) -> DataFrame:
+    """Storage allocated to each VM name, in lower case; only amounts above zero count."""
+    amount = F.col("vm_allocated_tb")
+    return (vm_storage.distinct().groupBy(F.lower("vm_name").alias("__vm"))
+            .agg(F.sum(F.when((amount > 0) & ~F.isnan(amount), amount).otherwise(0.0))
+                 .alias("__weight")))
+
+
+def _vm_share() -> Column:
+    """A VM's part of its host: by weight, equal where no VM has any, all of it without VMs."""
+    return (F.when(F.col("__vms").isNull(), 1.0)
+            .when(F.col("__all") > 0, F.try_divide("__weight", "__all"))
+            .otherwise(F.try_divide(F.lit(1.0), "__vms")))
+
+
+def vm_storage_monthly_bill(chargeback_fact: DataFrame, host_dim: DataFrame, storage_dim: DataFrame,
+                            date_dim: DataFrame, vm_placement_log: DataFrame,
+                            vm_storage: DataFrame) -> DataFrame:
+    """TB-days charged to each VM per month, following it from host to host.
+
+    The VMs of a host on a day are those of the newest placement collection before the
+    day's end, or of the first collection for days before it.  They share the host's storage
+    as in ``vm_storage_showback``; storage of hosts without VMs goes to a NULL name.  The
+    fact is summed per host and collection before it meets the VMs."""
+    # One element per collection, not per row.
+    collections = vm_placement_log.agg(F.collect_set("collected_at")).scalar()
+    days = date_dim.withColumn("__collections", collections)
+    day_end = (F.unix_date("day").cast("bigint") + 1) * F.lit(MICROS_PER_DAY)
+    before = F.filter("__collections", lambda c: F.unix_micros(c) < day_end)
+    days = days.select("date_tk", "day", F.coalesce(F.array_max(before), F.array_min("__collections"))
+                       .alias("collected_at"))
+    place = ["collected_at", "host_key"]
+    charged = (_charged_days(chargeback_fact, storage_dim, days.select("date_tk", "day"))
+               .groupBy("date_tk", "month", "host_tk").agg(*_megabytes("provisioned_mb", "used_mb"))
+               .join(days.select("date_tk", "collected_at"), "date_tk")
+               .join(host_dim.select("host_tk", host_key("host_name").alias("host_key")), "host_tk", "left")
+               .groupBy("month", *place).agg(*_megabytes("provisioned_mb", "used_mb")))
+    vms = (vm_places(vm_placement_log)
+           .select("vm_name", "collected_at", "place.host_key", F.lower("vm_name").alias("__vm"))
+           .where(F.col("host_key").isNotNull())
+           .join(_vm_weights(vm_storage), "__vm", "left")
+           .select(*place, "vm_name", F.coalesce("__weight", F.lit(0.0)).alias("__weight")))
+    per_host = vms.groupBy(*place).agg(F.sum("__weight").alias("__all"), F.count(F.lit(1)).alias("__vms"))
+
+    def part(column: str) -> Column:
+        return F.sum(F.coalesce(F.col(column).cast("double"), F.lit(0.0)) / F.lit(float(MB_PER_TB)) * _vm_share())
+
+    return (charged.join(per_host, place, "left").join(vms, place, "left").groupBy("month", "vm_name")
+            .agg(part("provisioned_mb").alias("allocated_tb_days"), part("used_mb").alias("used_tb_days")))
+
+
 def vm_storage_showback(vm_inventory: DataFrame, vm_storage: DataFrame, chargeback_fact: DataFrame,
                         host_dim: DataFrame, storage_dim: DataFrame,
                         date_dim: DataFrame) -> DataFrame:
@@ -55,25 +142,18 @@ def vm_storage_showback(vm_inventory: DataFrame, vm_storage: DataFrame, chargeba
     totals = (host_storage(chargeback_fact, host_dim, storage_dim, date_dim).groupBy("host_name")
               .agg(F.coalesce(exact_sum("allocated_tb"), F.lit(0.0)).alias("__allocated"),
                    F.coalesce(exact_sum("used_tb"), F.lit(0.0)).alias("__used")))
-    amount = F.col("vm_allocated_tb")
-    weights = (vm_storage.distinct().groupBy(F.lower("vm_name").alias("__vm"))
-               .agg(F.sum(F.when((amount > 0) & ~F.isnan(amount), amount).otherwise(0.0))
-                    .alias("__weight")))
     vms = (merge_vm_inventory(None, vm_inventory).where(F.col("is_active") == 1)
            .select(short_hostname("host_name").alias("host_name"), "vm_uuid", "vm_name",
                    F.lower("vm_name").alias("__vm"))
-           .join(weights, "__vm", "left")
+           .join(_vm_weights(vm_storage), "__vm", "left")
            .select("host_name", "vm_uuid", "vm_name",
                    F.coalesce("__weight", F.lit(0.0)).alias("__weight")))
     per_host = vms.groupBy("host_name").agg(F.sum("__weight").alias("__all"),
                                             F.count(F.lit(1)).alias("__vms"))
-    share = (F.when(F.col("__vms").isNull(), 1.0)
-             .when(F.col("__all") > 0, F.try_divide("__weight", "__all"))
-             .otherwise(F.try_divide(F.lit(1.0), "__vms")))
     return (totals.join(per_host, "host_name", "left").join(vms, "host_name", "left")
             .select("host_name", "vm_uuid", "vm_name",
-                    (F.col("__allocated") * share).alias("allocated_tb"),
-                    (F.col("__used") * share).alias("used_tb")))
+                    (F.col("__allocated") * _vm_share()).alias("allocated_tb"),
+                    (F.col("__used") * _vm_share()).alias("used_tb")))
 
 
 def reclaimable_storage(chargeback_fact: DataFrame, host_dim: DataFrame, storage_dim: DataFrame,

@@ -63,6 +63,13 @@ def capacity_pools(host_hw: DataFrame, vm_inventory: DataFrame, capacity_feed: D
         "allocated_tb", "used_tb")
 
 
+def _free_memory(capacity_feed: DataFrame) -> DataFrame:
+    """Datacenter and allocable memory of each cluster name in the newest export."""
+    return (capacity_clean(capacity_feed).where(F.col("cluster_name").isNotNull())
+            .groupBy("cluster_name")
+            .agg(F.min("datacenter").alias("dc"), exact_sum("mem_allocable_gb", 2).alias("free")))
+
+
 def fault_zone_failover(host_hw: DataFrame, capacity_feed: DataFrame,
                         tag_assignment: DataFrame) -> DataFrame:
     """Per datacenter and fault zone, the memory in use and what the other zone has free.
@@ -70,9 +77,7 @@ def fault_zone_failover(host_hw: DataFrame, capacity_feed: DataFrame,
     A zone's load is the installed memory of its hosts less what the newest
     export calls allocable.  ``shortfall_gb`` above zero means that the other
     zone cannot take the load over."""
-    free = (capacity_clean(capacity_feed).where(F.col("cluster_name").isNotNull())
-            .groupBy("cluster_name")
-            .agg(F.min("datacenter").alias("dc"), exact_sum("mem_allocable_gb", 2).alias("free")))
+    free = _free_memory(capacity_feed)
     installed = (merge_host_hw(None, host_hw).groupBy("cluster_name")
                  .agg(F.sum("memory_gb").alias("installed")))
     zones = (free.join(installed, "cluster_name", "left")
@@ -94,6 +99,39 @@ def fault_zone_failover(host_hw: DataFrame, capacity_feed: DataFrame,
             .withColumn("shortfall_gb", F.col("load_gb") - F.col("other_free_gb")))
 
 
+def memory_relief_plan(capacity_feed: DataFrame, tag_assignment: DataFrame) -> DataFrame:
+    """Load moves from clusters below zero memory to clusters with free memory of the same
+    datacenter and fault zone, the largest needs and the largest offers first.
+
+    Needs and offers are each laid end to end on a line of gigabytes.  Between two
+    successive starts on that line one need meets one offer, so one pass in order finds
+    all moves.  A need beyond the last offer is a row without ``to_cluster``."""
+    group = ["dc", "fault_zone"]
+    clusters = (_free_memory(capacity_feed).where(F.col("free") != 0)
+                .join(_zone_per_cluster(tag_assignment), "cluster_name", "left")
+                .select("dc", F.coalesce("fault_zone", F.lit("none")).alias("fault_zone"), "cluster_name",
+                        (F.col("free") < 0).alias("needs"), F.abs("free").cast("decimal(38,2)").alias("gb")))
+    # The windows run over the clusters of one datacenter's zone, one row each.
+    largest_first = Window.partitionBy(*group, "needs").orderBy(F.desc("gb"), "cluster_name")
+    end = F.sum("gb").over(largest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    laid = clusters.withColumns({"end": end, "last": F.lead("gb").over(largest_first).isNull()})
+    begins = F.struct((F.col("end") - F.col("gb")).alias("at"), F.struct("cluster_name").alias("of"))
+    stops = F.struct(F.col("end").alias("at"), F.struct(F.lit(None).cast("string").alias("cluster_name")).alias("of"))
+    starts = (laid.select(*group, "needs", F.explode(F.when(F.col("last"), F.array(begins, stops))
+                                                     .otherwise(F.array(begins))).alias("start"))
+              .select(*group, "needs", "start.*"))
+    along = Window.partitionBy(*group).orderBy("at", "needs", F.col("of.cluster_name").isNotNull())
+    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def current(needs: bool) -> Column:
+        return F.last(F.when(F.col("needs") == needs, F.col("of")), ignorenulls=True).over(so_far)["cluster_name"]
+
+    return (starts.select(*group, current(True).alias("from_cluster"), current(False).alias("to_cluster"),
+                          (F.lead("at").over(along) - F.col("at")).alias("gb"))
+            .where(F.col("from_cluster").isNotNull() & (F.col("gb") > 0))
+            .select(*group, "from_cluster", "to_cluster", F.col("gb").cast("double").alias("moved_gb")))
+
+
 def fault_zone_suggestions(host_hw: DataFrame, tag_assignment: DataFrame,
                            chargeback_fact: DataFrame, host_dim: DataFrame,
                            storage_dim: DataFrame, date_dim: DataFrame, vm_cluster: DataFrame,

@@ -96,7 +96,7 @@ def simultaneous_shortfalls(capacity_feed: DataFrame) -> DataFrame:
         F.array_min(sums).alias("lowest_gb"))
 
 
-def _sightings(vm_placement_log: DataFrame) -> DataFrame:
+def vm_places(vm_placement_log: DataFrame) -> DataFrame:
     """One place (host_key, cluster_name) per VM and collection."""
     place = F.min(F.struct(host_key("host_name").alias("host_key"), "cluster_name")).alias("place")
     return vm_placement_log.groupBy("vm_name", "collected_at").agg(place)
@@ -106,7 +106,7 @@ def vm_placement_history(vm_placement_log: DataFrame) -> DataFrame:
     """Every VM's stays: successive collections that show it on one host and cluster."""
     by_time = Window.partitionBy("vm_name").orderBy("collected_at")
     moved = (F.row_number().over(by_time) == 1) | ~F.col("place").eqNullSafe(F.lag("place").over(by_time))
-    stays = (_sightings(vm_placement_log).withColumn("__moved", moved.cast("int"))
+    stays = (vm_places(vm_placement_log).withColumn("__moved", moved.cast("int"))
              .withColumn("__stay", F.sum("__moved").over(by_time))
              .groupBy("vm_name", "__stay")
              .agg(F.first("place").alias("place"), F.min("collected_at").alias("valid_from"),
@@ -120,7 +120,7 @@ def fault_zone_history(vm_placement_log: DataFrame, tag_assignment: DataFrame) -
     """VMs in each fault zone at every collection, and those that came or went since they were last seen."""
     zones = (fault_zone_tags(tag_assignment, CLUSTER_ENTITY_TYPE).groupBy(F.col("entity").alias("cluster_name"))
              .agg(F.when(F.count(F.lit(1)) > 1, "both").otherwise(F.max("zone")).alias("zone")))
-    seen = (_sightings(vm_placement_log).select("vm_name", "collected_at", "place.cluster_name")
+    seen = (vm_places(vm_placement_log).select("vm_name", "collected_at", "place.cluster_name")
             .join(zones, "cluster_name", "left").withColumn("zone", F.coalesce("zone", F.lit("none"))))
     before = F.lag("zone").over(Window.partitionBy("vm_name").orderBy("collected_at"))
     moves = seen.withColumn("before", before).withColumn("crossed", F.coalesce(F.col("before") != F.col("zone"), F.lit(False)))

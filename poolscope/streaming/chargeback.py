@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from poolscope.functions.units import sum_mb_as_tb
 from poolscope.sources.store import VersionedStore, read_if_written, replacing
 from poolscope.sources.tables import SCHEMAS
-from poolscope.streaming.sources import append_new, file_stream, run_available
+from poolscope.streaming.sources import append_new, file_stream, kept_on_disk, run_available
 
 FACT_SCHEMA = SCHEMAS["chargeback_fact"]
 FACT_COLUMNS = FACT_SCHEMA.fieldNames()
@@ -70,17 +70,17 @@ def chargeback_daily_stream_totals(spark: SparkSession, source: str, date_dim: D
     totals, closed = VersionedStore(spark, f"{state}/totals"), VersionedStore(spark, f"{state}/closed")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*FACT_COLUMNS).join(deadlines, "date_tk", "left")
         on_time = F.coalesce(F.unix_micros("loaded_at") <= F.col("__deadline"), F.lit(False))
-        append_new(spark, rows.where(~on_time), f"{state}/late", FACT_SCHEMA, "date_tk")
-        touched = append_new(spark, rows.where(on_time), on_time_path, FACT_SCHEMA, "date_tk")
+        with kept_on_disk(batch.select(*FACT_COLUMNS).join(deadlines, "date_tk", "left")) as rows:
+            append_new(spark, rows.where(~on_time), f"{state}/late", FACT_SCHEMA, "date_tk")
+            touched = append_new(spark, rows.where(on_time), on_time_path, FACT_SCHEMA, "date_tk")
+            newest = _newest_load(rows.select(F.unix_micros("loaded_at").alias("newest_load")))
         if touched:
             stored = spark.read.schema(FACT_SCHEMA).parquet(on_time_path)
             anew = daily_totals(stored.where(F.col("date_tk").isin(touched)))
             totals.update(replacing("date_tk", touched, anew), TOTALS_SCHEMA)
         before = _newest_load(read_if_written(spark, progress_path, PROGRESS_SCHEMA))
-        newest = max(before, _newest_load(
-            batch.select(F.unix_micros("loaded_at").alias("newest_load"))))
+        newest = max(before, newest)
         passed = F.col("__deadline") < newest
         changed = (F.col("__deadline") >= before) | F.col("date_tk").isin(touched)
         # At most one value per day of the calendar.

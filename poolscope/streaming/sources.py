@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +44,16 @@ def run_available(stream: DataFrame, checkpoint: str, handler: Callable[[DataFra
         raise query.exception()
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows that several steps of a batch read, computed once; lost parts are computed again."""
+    kept = rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def only_new(rows: DataFrame, existing: DataFrame | None, cols) -> DataFrame:
     """Rows not already present in ``existing`` (all ``cols`` equal, NULLs equal)."""
     if existing is None:
@@ -62,11 +74,11 @@ def append_new(spark: SparkSession, rows: DataFrame, table: str, schema: T.Struc
     the days of ``rows`` are read.  Returns those days, whether or not they
     gained a row."""
     columns = schema.fieldNames()
-    rows = rows.select(*columns).distinct()
-    days = [r[0] for r in rows.select(day).distinct().collect()]
-    if days:
-        existing = read_if_written(spark, table, schema)
-        if existing is not None:
-            existing = existing.where(F.col(day).isin(days))
-        only_new(rows, existing, columns).write.mode("append").partitionBy(day).parquet(table)
+    with kept_on_disk(rows.select(*columns).distinct()) as new:
+        days = [r[0] for r in new.select(day).distinct().collect()]
+        if days:
+            existing = read_if_written(spark, table, schema)
+            if existing is not None:
+                existing = existing.where(F.col(day).isin(days))
+            only_new(new, existing, columns).write.mode("append").partitionBy(day).parquet(table)
     return days

@@ -2,13 +2,14 @@
 the batch datasets over the whole table end."""
 
 import datetime as dt
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
 from compare import norm_rows
 from poolscope.plans import compute
-from poolscope.sources.tables import Tables, read_table
+from poolscope.sources.tables import SCHEMAS, Tables, read_table
 from poolscope.streaming import capacity as capacity_stream
 from poolscope.streaming import chargeback as chargeback_stream
 from poolscope.streaming import tags as tags_stream
@@ -132,3 +133,23 @@ def test_first_batch_of_late_rows_only(spark):
     assert found[0] == [] and [tuple(r) for r in found[1]] == [(1, 1, 1, 1.0, None)]
     assert chargeback_stream.late_rows(spark, f"{work}/s").count() == 1
     assert chargeback_stream.closed_days(spark, f"{work}/s").collect() == found[1]
+
+
+def test_silences_end_alike_in_any_order_of_landing(spark):
+    # Made-up exports in hours after midnight. One batch per file, each in a run of its own.
+    start = dt.datetime(2025, 3, 1)
+    exports = {"steady": range(0, 241, 24), "gone": [0, 24], "back": [0, 24, 96, 240], "edge": [204], "once": [203]}
+    rows = [(name, None, None, None, None, None, start + dt.timedelta(hours=h)) for name, hours in exports.items() for h in hours]
+    expected = set()
+    for name, hours in exports.items():
+        for seen, back in zip(hours, [*hours[1:], None]):
+            if (240 if back is None else back) - seen > 36:
+                expected.add((name, *[None if h is None else start + dt.timedelta(hours=h) for h in (seen, seen + 36, back)]))
+    order = random.Random(5)
+    for _ in range(2):
+        work = tempfile.mkdtemp(prefix="silences-", dir="/tmp")
+        order.shuffle(rows)
+        for k, part in enumerate((rows[::3], rows[1::3], rows[2::3] + rows[:4])):
+            spark.createDataFrame(part, SCHEMAS["capacity_feed"]).coalesce(1).write.parquet(f"{work}/landing/{k}")
+            got = capacity_stream.silent_clusters_stream(spark, f"{work}/landing", f"{work}/state").collect()
+        assert len(got) == len(expected) and {tuple(r) for r in got} == expected
