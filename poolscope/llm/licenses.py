@@ -11,9 +11,11 @@ Everything runs inside the scan: texts are neither shuffled nor kept.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -30,23 +32,73 @@ PHRASES = {
 
 #: Label, passage of the licence or its notice, and the key phrase that must stand in it.
 NOTICES = [
-    ("apache-2.0", "licensed under the apache license version 2 0 the license you may not use this file "
-     "except in compliance with the license", "apache license version 2 0"),
+    ("artistic-2.0", "artistic license 2 0", "artistic license 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted "
      "provided that the following conditions are met", "redistribution and use in source and binary forms"),
+    ("bsd-2-clause", "bsd 2 clause license", "bsd 2 clause"),
+    ("bsd-3-clause", "bsd 3 clause license", "bsd 3 clause"),
+    ("bsd-3-clause", "neither the name of the copyright holder nor the names of its contributors may be used to "
+     "endorse or promote products derived from this software without specific prior written permission",
+     "used to endorse or promote products derived from this software"),
+    ("bsl-1.0", "distributed under the boost software license version 1 0", "boost software license"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
+    ("cc-by-nc", "licensed under a creative commons attribution noncommercial license",
+     "creative commons attribution noncommercial"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
+    ("cc-by-sa", "licensed under a creative commons attribution sharealike license",
+     "creative commons attribution sharealike"),
     ("cc0", "creative commons cc0 1 0 universal", "cc0 1 0"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without "
      "fee is hereby granted", "distribute this software for any purpose with or without fee"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
      "associated documentation files the software", "free of charge to any person obtaining a copy"),
     ("mit", "released under the mit license", "mit license"),
-    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0",
-     "mozilla public license"),
+    ("ofl-1.1", "this font software is licensed under the sil open font license version 1 1", "sil open font license"),
     ("unlicense", "this is free and unencumbered software released into the public domain",
      "free and unencumbered software"),
+    ("zlib", "the origin of this software must not be misrepresented you must not claim that you wrote the original "
+     "software", "origin of this software must not be misrepresented"),
 ]
+
+#: Licences with versions: label, name, words of the notice before and after name and version, versions.
+VERSIONED = [
+    ("agpl", "gnu affero general public license", "you can redistribute it and or modify it under the terms of the", "",
+     ["3.0"]),
+    ("apache", "apache license", "licensed under the", "the license you may not use this file except in compliance "
+     "with the license", ["2.0"]),
+    ("cc-by", "cc by", "licensed under", "", ["3.0", "4.0"]),
+    ("cc-by", "creative commons attribution", "this work is licensed under a", "international license", ["3.0", "4.0"]),
+    ("epl", "eclipse public license", "this program and the accompanying materials are made available under the terms "
+     "of the", "", ["1.0", "2.0"]),
+    ("gpl", "gnu general public license", "you can redistribute it and or modify it under the terms of the", "",
+     ["2.0", "3.0"]),
+    ("lgpl", "gnu lesser general public license", "you can redistribute it and or modify it under the terms of the", "",
+     ["2.1", "3.0"]),
+    ("mpl", "mozilla public license", "this source code form is subject to the terms of the", "if a copy of the mpl was "
+     "not distributed with this file you can obtain one at", ["1.1", "2.0"]),
+]
+
+#: How a notice writes the version after the licence's name.
+VERSION_FORMS = ["{}", "v {}", "v{}", "version {}", "as published by the free software foundation version {}",
+                 "as published by the free software foundation either version {}"]
+
+
+def _versioned() -> Iterator[tuple[str, str, str]]:
+    """VERSIONED as notices. "Version 3" stands for 3.0; a bare number is a version only with its second part."""
+    for label, name, before, after, versions in VERSIONED:
+        for version, form in product(versions, VERSION_FORMS):
+            number = version.replace(".", " ")
+            key = form.format(number if form == "{}" else number.removesuffix(" 0"))
+            yield f"{label}-{version}", f"{before} {name} {form.format(number)} {after}", f"{name} {key}"
+
+
+def _templates() -> list[tuple[str, str, str]]:
+    """All notices, and for every label the one-line identifier that source files carry."""
+    notices = [*NOTICES, *_versioned()]
+    marks = [(label, "spdx license identifier " + re.sub("[-.]", " ", label)) for label in sorted({n[0] for n in notices})]
+    return notices + [(label, mark, mark) for label, mark in marks]
+
+
 RARE = 4  # indexed words of a template
 RESULT = ("doc_id bigint, n_words bigint, n_base bigint, first_word bigint, last_word bigint, "
           "base_labels string, labels string, score double")
@@ -55,7 +107,7 @@ RESULT = ("doc_id bigint, n_words bigint, n_base bigint, first_word bigint, last
 class _Index:
     def __init__(self) -> None:
         texts = [(label, words, words, True) for label, words in PHRASES.items()]
-        texts += [(*notice, False) for notice in NOTICES]
+        texts += [(*notice, False) for notice in _templates()]
         self.labels = [t[0] for t in texts]
         self.base = np.array([t[3] for t in texts])
         split = [t[1].split() for t in texts]
@@ -102,7 +154,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     n_base counts the places of PHRASES, first_word and last_word are the
     smallest and largest word at which one begins (from 0, null if none).
     base_labels and labels are distinct, sorted and comma-joined; labels also
-    holds those of NOTICES. score is the largest share of a template's words
+    holds those of NOTICES and VERSIONED. score is the largest share of a template's words
     that stand in their places, 0 without a label. A null text is empty."""
     return docs.select("doc_id", "text").mapInArrow(_scan, RESULT)
 
