@@ -297,6 +297,19 @@ def approx_hosts_per_array(spark: SparkSession, root: str) -> DataFrame:
     return chargeback.approx_hosts_per_array(Tables(spark, root).chargeback_fact)
 
 
+def hosts_per_array_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Saves the daily sketches, then merges them for each period."""
+    t = Tables(spark, root)
+    saved = f"{run_folder(spark, 'host_sketches')}/daily"
+    chargeback.daily_host_sketches(t.chargeback_fact, t.date_dim).write.parquet(saved)
+    return chargeback.hosts_per_array_by_period(spark.read.parquet(saved))
+
+
+def array_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return chargeback.array_level_shifts(t.chargeback_fact, t.storage_dim, t.date_dim)
+
+
 def approx_used_percentiles(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return chargeback.approx_used_percentiles(t.chargeback_fact, t.date_dim)

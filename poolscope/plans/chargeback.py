@@ -8,6 +8,8 @@ array costs one partial row per task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,6 +149,57 @@ def approx_hosts_per_array(chargeback_fact: DataFrame, rsd: float = 0.01) -> Dat
                  F.approx_count_distinct("host_tk", rsd).alias("hosts_estimate")))
 
 
+def daily_host_sketches(chargeback_fact: DataFrame, date_dim: DataFrame, precision: int = 14) -> DataFrame:
+    """A sketch of the distinct hosts charged on each array and day.
+
+    Sketches of any days can be merged later, so saved once, they answer for every
+    period without the fact.  ``precision`` is the log2 of a sketch's size: 14 errs
+    by about 1 %."""
+    return (chargeback_fact.join(date_dim.select("date_tk", "day"), "date_tk").groupBy("storage_tk", "day")
+            .agg(F.hll_sketch_agg("host_tk", precision).alias("hosts")))
+
+
+def hosts_per_array_by_period(sketches: DataFrame, periods: Sequence[int] = (7, 30, 90)) -> DataFrame:
+    """Approximate distinct hosts per array over the last ``periods`` days of ``sketches``.
+
+    An array without charges in a period has no row for it."""
+    newest = sketches.agg(F.max("day")).scalar()
+    each = F.explode(F.array(*map(F.lit, periods))).alias("last_days")
+    return (sketches.where(F.col("day") > F.date_sub(newest, max(periods)))
+            .select("storage_tk", "day", "hosts", each)
+            .where(F.col("day") > F.date_sub(newest, F.col("last_days")))
+            .groupBy("storage_tk", "last_days")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("hosts")).alias("hosts_estimate")))
+
+
+def array_level_shifts(chargeback_fact: DataFrame, storage_dim: DataFrame, date_dim: DataFrame) -> DataFrame:
+    """Per array, the day from which its used TB stand on another level than before.
+
+    It is the day that splits the history into the two parts with the least squared distance
+    from their means, the earliest on ties; ``explained`` is the share of the variance that
+    the split removes, near 1 for a clean step.  Arrays whose usage never changes have no
+    row.  The windows run over the snapshot days of one array; whole megabytes keep sums exact."""
+    trend = storage_daily_trend(chargeback_fact, storage_dim, date_dim).where(F.col("used_tb").isNotNull())
+    array, by_day = Window.partitionBy("storage_tk"), Window.partitionBy("storage_tk").orderBy("day")
+    days = trend.select(
+        "storage_tk", "used_tb", F.lead("day").over(by_day).alias("shift_day"),
+        F.row_number().over(by_day).cast("bigint").alias("k"), F.count(F.lit(1)).over(array).alias("n"),
+        F.sum("used_tb").over(by_day).alias("so_far"), F.sum("used_tb").over(array).alias("total"))
+    rest = F.col("n") - F.col("k")
+    apart = F.col("n") * F.col("so_far") - F.col("k") * F.col("total")
+    removed = F.try_divide(apart * apart, F.col("n") * F.col("k") * rest)
+    split = F.struct((-removed).alias("less"), "shift_day", F.col("k").alias("days_before"), rest.alias("days_after"),
+                     F.try_divide("so_far", "k").alias("used_tb_before"),
+                     F.try_divide(F.col("total") - F.col("so_far"), rest).alias("used_tb_after"))
+    from_mean = F.col("used_tb") - F.col("total") / F.col("n")
+    best = days.groupBy("storage_tk").agg(F.min(F.when(removed > 0, split)).alias("best"),
+                                          F.sum(from_mean * from_mean).alias("spread"))
+    return best.where(F.col("best").isNotNull()).select(
+        "storage_tk", *[F.col("best")[c].alias(c) for c in
+                        ("shift_day", "days_before", "days_after", "used_tb_before", "used_tb_after")],
+        (-F.col("best")["less"] / F.col("spread")).alias("explained"))
+
+
 def approx_used_percentiles(chargeback_fact: DataFrame, date_dim: DataFrame,
                             accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of used MB per array on the

@@ -61,3 +61,20 @@ def test_sampled_tier_usage_is_unbiased_enough(spark, roots):
         if r.n >= 20000:
             assert abs(est[r.tier].used_tb_estimate - r.tb) <= 0.15 * r.tb
     assert sum(r.sampled_rows for r in est.values()) < sum(r.n for r in exact)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_hosts_per_period_merge_to_the_distinct_hosts(spark, roots, scale):
+    root = roots[scale]
+    t = Tables(spark, root)
+    got = {(r.storage_tk, r.last_days): r.hosts_estimate
+           for r in datasets.hosts_per_array_by_period(spark, root).collect()}
+    charged = t.chargeback_fact.join(t.date_dim, "date_tk").select("storage_tk", "host_tk", "day").distinct().collect()
+    newest, exact = max(r.day for r in charged), {}
+    for r in charged:
+        for days in (7, 30, 90):
+            if (newest - r.day).days < days:
+                exact.setdefault((r.storage_tk, days), set()).add(r.host_tk)
+    assert got.keys() == exact.keys()
+    for k, hosts in exact.items():
+        assert abs(got[k] - len(hosts)) <= (1 if len(hosts) < 20 else 0.05 * len(hosts)), k

@@ -3,7 +3,7 @@
 import datetime as dt
 import math
 
-from poolscope.plans import storage, timelines
+from poolscope.plans import chargeback, storage, timelines
 from poolscope.sources.tables import SCHEMAS
 
 
@@ -41,3 +41,18 @@ def test_only_missing_amounts_are_skipped(spark):
     rows = storage.vm_storage_by_host(placed, spark.createDataFrame(amounts, SCHEMAS["vm_storage"])).collect()
     found = {r["host_name"]: r["vm_allocated_tb"] for r in rows}
     assert math.isnan(found["h1"]) and found["h2"] == math.inf and found["h3"] == 2.5
+
+
+def test_a_step_in_usage_is_found_where_it_happens(spark):
+    days = [dt.date(2025, 3, d) for d in range(1, 9)]
+    used = {1: [2, 2, 2, 6, 6, 6, 6, 6], 2: [3] * 8, 3: [1, None, 5], 4: [1], 5: [1, 2, 1, 2]}
+    tb = 1048576
+    facts = [(1, array, k, 1, tb, None if x is None else x * tb, at(9)) for array, xs in used.items() for k, x in enumerate(xs)]
+    arrays = [(k, "a", None, "NAS", None, None) for k in used]
+    rows = chargeback.array_level_shifts(
+        spark.createDataFrame(facts * 2, SCHEMAS["chargeback_fact"]), spark.createDataFrame(arrays, SCHEMAS["storage_dim"]),
+        spark.createDataFrame([(k, d, 0) for k, d in enumerate(days)], SCHEMAS["date_dim"])).collect()
+    found = {r["storage_tk"]: tuple(r)[1:] for r in rows}
+    assert found.keys() == {1, 3, 5}
+    assert found[1] == (days[3], 3, 5, 2.0, 6.0, 1.0) and found[3] == (days[2], 1, 1, 1.0, 5.0, 1.0)
+    assert found[5][:5] == (days[1], 1, 3, 1.0, 5 / 3) and 0 < found[5][5] < 1
