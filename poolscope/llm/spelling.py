@@ -65,12 +65,12 @@ def spelling_variants(docs: DataFrame, least_length: int = 7, least_count: int =
             .agg(F.count(F.lit(1)).alias("n_near"), F.min("near").alias("near")))
     form_n = -F.col("near.less")
     usual = form_n >= factor * F.col("n")
-    words.join(near, "word", "left").select(
+    words.join(near.hint("merge"), "word", "left").select(
         "word", F.when(usual, F.col("near.form")).alias("form"), "n",
         F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(usual, form_n).alias("form_n")).write.parquet(f"{out}/forms")
     forms = spark.read.parquet(f"{out}/forms")
     roots = _roots(forms.where(F.col("form").isNotNull()).select("word", "form"))
-    return forms.join(roots, "word", "left").select(
+    return forms.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
@@ -88,7 +88,8 @@ def near_pairs(words: DataFrame) -> DataFrame:
         return keyed.select(F.struct("word", "n").alias(name), F.col("last").alias(f"{name}_last"),
                             F.explode(keys).alias("key")).withColumn("key", F.xxhash64("key"))
 
-    found = (side("pivots", "a").join(side("prefix", "b"), "key")
+    # Words are small beside their keys, and Spark would take the keys for as small and broadcast them.
+    found = (side("pivots", "a").join(side("prefix", "b").hint("merge"), "key")
              .where((F.col("a_last") <= F.col("b_last")) & (F.levenshtein("a.word", "b.word", 1) == 1)))
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -98,7 +99,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     done, roots = False, forms.select("word", F.col("form").alias("root"))
     while not done:
         step = forms.select(F.col("word").alias("root"), F.col("form").alias("next"))
-        moved = roots.join(step, "root", "left").checkpoint()
+        moved = roots.join(step.hint("merge"), "root", "left").checkpoint()
         done = moved.where(F.col("next").isNotNull()).isEmpty()
         roots = moved.select("word", F.coalesce("next", "root").alias("root"))
     return roots

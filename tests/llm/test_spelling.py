@@ -38,6 +38,14 @@ def test_near_pairs_match_all_pairs(spark, length):
     assert len(pairs) == len(set(pairs)) and set(pairs) == want
 
 
+def test_keys_are_not_broadcast(spark, tmp_path):
+    """A word has dozens of keys, so they outgrow one process long before the words do."""
+    words = spark.createDataFrame([(w, 1) for w in made_up(1, 20, 7)], "word string, n bigint")
+    words.write.parquet(f"{tmp_path}/words")  # Spark knows the size of a file
+    plan = near_pairs(spark.read.parquet(f"{tmp_path}/words"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_variants(spark):
     rng = random.Random(3)
     words = made_up(5, 40, 7)
