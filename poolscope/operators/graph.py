@@ -4,9 +4,8 @@
 
 ``distinct_neighbour_counts`` counts, exactly, how many distinct nodes share
 at least one link with each node, without emitting node pairs: nodes get
-integer ids, each link target keeps a bitmap of its nodes (Spark's ``bitmap_*``
-aggregates, 32768 positions per chunk), and the bitmaps are combined once for
-every distinct set of targets.
+integer ids, each link target keeps a mask of its nodes for every 64 of them,
+and the masks are combined once for every distinct set of targets.
 """
 
 from __future__ import annotations
@@ -18,6 +17,9 @@ from pyspark.sql import functions as F
 
 from poolscope.session import checkpoint_root
 
+SET_BLOCK = 1024  # nodes whose sets of targets meet the masks together
+WORDS = 256  # masks of 64 nodes that lie in one row
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Components of an undirected graph given as rows (src, dst).
@@ -81,8 +83,8 @@ def number_nodes(nodes: DataFrame, key: Sequence[str], distinct: bool = True) ->
     Nodes are spread over as many hash buckets as the session has shuffle
     partitions and numbered within their bucket; each bucket's offset comes from
     the running total of the bucket sizes, one row per bucket.  No step
-    sees all nodes in one task, and dense ids keep the bitmaps of the
-    neighbour count to ceil(N / 32768) chunks.  With ``distinct=False`` the
+    sees all nodes in one task, and dense ids keep the masks of the
+    neighbour count short.  With ``distinct=False`` the
     rows are taken as already distinct on ``key`` and keep their other columns."""
     key = list(key)
     buckets = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -107,21 +109,42 @@ def distinct_neighbour_counts(edges: DataFrame, node: Sequence[str], via: str) -
     node key are values; links with a NULL target are left out.
 
     Nodes with the same targets have the same reach, so it is worked out once for
-    every distinct set of targets. The sets are gathered per node: use this
+    every distinct set of targets. The work is cut into cells of SET_BLOCK nodes' sets
+    and 64 * WORDS nodes, and each cell combines masks row by row: what a task holds
+    does not grow with the number of nodes. The sets are gathered per node: use this
     where a node has at most some thousands of targets."""
     node = list(node)
     checkpoint_root(edges.sparkSession)
-    sets = (edges.where(F.col(via).isNotNull()).groupBy(*node)
-            .agg(F.array_sort(F.collect_set(via)).alias("__targets")))
-    # Read three times below; saved once so that what produced the links runs once.
-    nodes = number_nodes(sets.checkpoint(), node, distinct=False)
-    bitmaps = (nodes.select("__id", F.explode("__targets").alias("__via"))
-               .groupBy("__via", F.bitmap_bucket_number("__id").alias("__chunk"))
-               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("__id")).alias("__bm")))
-    reach = (nodes.select("__targets").distinct()
-             .select("__targets", F.explode("__targets").alias("__via")).join(bitmaps, "__via")
-             .groupBy("__targets", "__chunk")
-             .agg(F.bitmap_count(F.bitmap_or_agg("__bm")).alias("__n"))
-             .groupBy("__targets").agg(F.sum("__n").alias("reach")))
-    return nodes.join(reach, "__targets").select(
+    saved = (edges.where(F.col(via).isNotNull()).groupBy(*node)
+             .agg(F.collect_set(via).alias("__targets")).checkpoint())  # so that what produced the links runs once
+    nodes = number_nodes(saved, node, distinct=False)
+    targets = (number_nodes(saved.select(F.explode("__targets").alias("__via")), ["__via"])
+               .select("__via", (F.col("__id") - 1).cast("int").alias("__t")))
+    links = (nodes.select("__id", F.explode("__targets").alias("__via")).join(targets, "__via")
+             .select("__id", "__t"))
+    last = saved.agg(F.count(F.lit(1))).scalar()  # the largest id
+
+    # For every 64 nodes, one mask per target, in the order of the targets: which of the nodes it links.
+    none = targets.select(F.explode(F.sequence(F.lit(0).cast("bigint"), F.shiftright(last, 6))).alias("__word"), "__t",
+                          F.lit(0).cast("bigint").alias("__bit"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("__id") % 64).cast("int"))
+    masks = (links.select(F.shiftright("__id", 6).alias("__word"), "__t", bit.alias("__bit")).unionByName(none)
+             .groupBy("__word", "__t").agg(F.bit_or("__bit").alias("__mask"))
+             .groupBy("__word").agg(F.array_sort(F.collect_list(F.struct("__t", "__mask")))["__mask"].alias("__masks"))
+             .groupBy(F.floor(F.col("__word") / WORDS).alias("__chunk")).agg(F.collect_list("__masks").alias("__words"))
+             .withColumn("__block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(last / SET_BLOCK)))))
+
+    sets = links.groupBy("__id").agg(F.array_sort(F.collect_list("__t")).alias("__set"))
+    cells = (sets.groupBy("__set").agg(F.floor(F.min("__id") / SET_BLOCK).alias("__block"))
+             .withColumn("__chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(last / (64 * WORDS))))))
+    # Cells are small and dear to work out, so they are dealt to a fixed number of tasks.
+    tasks = int(saved.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = cells.repartition(tasks, "__block", "__chunk")
+    zero = F.lit(0).cast("bigint")
+    linked = F.aggregate("__words", zero, lambda n, word: n + F.bit_count(
+        F.aggregate("__set", zero, lambda mask, t: mask.bitwiseOR(F.get(word, t)))))
+    # Every cell has its masks. A left join passes them on for one set at a time, not for all that match at once.
+    reach = (cells.join(masks, ["__block", "__chunk"], "left").select("__set", linked.alias("__n"))
+             .groupBy("__set").agg(F.sum("__n").alias("reach")))
+    return nodes.join(sets.join(reach, "__set"), "__id").select(
         *node, F.size("__targets").cast("bigint").alias("targets"), "reach")

@@ -2,6 +2,7 @@
 
 import random
 
+from poolscope.operators import graph
 from poolscope.operators.graph import connected_components
 
 
@@ -44,3 +45,16 @@ def test_random_graph_matches_union_find(spark):
         a, b = find(a), find(b)
         root[max(a, b)] = min(a, b)
     assert label(spark, edges) == {x: find(x) for x in root}
+
+
+def test_neighbour_counts_in_many_cells(spark, monkeypatch):
+    """Equal to a count over all pairs, and no step sorts a mask for every link."""
+    monkeypatch.setattr(graph, "SET_BLOCK", 50)
+    monkeypatch.setattr(graph, "WORDS", 1)
+    rng = random.Random(4)
+    used = {(k % 100, None if k < 100 else "x"): {rng.randrange(90) for _ in range(rng.randint(1, 3))} for k in range(200)}
+    rows = [(*node, via) for node, vias in used.items() for via in vias] * 2 + [(1000, "x", None)]
+    found = graph.distinct_neighbour_counts(spark.createDataFrame(rows, "a int, b string, via int"), ["a", "b"], "via")
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    want = {(*node, len(vias), sum(bool(vias & other) for other in used.values())) for node, vias in used.items()}
+    assert sorted(map(str, want)) == sorted(str(tuple(r)) for r in found.collect())
