@@ -373,7 +373,7 @@ def _estimates(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For rows of 256 counts: the chances of all bytes, and the log-probability of what was counted."""
     chance, block = np.ones(counts.shape), np.zeros(len(counts))
     for bit in range(8):
-        total = counts.reshape(len(counts), -1, 2).sum(2)
+        total = counts.reshape(len(counts), counts.shape[1] // 2, 2).sum(2)
         chance *= np.repeat((counts + 0.5) / (np.repeat(total, 2, 1) + 1), 1 << bit, 1)
         block += (_log_gamma(counts + 0.5) - _log_gamma(np.float64(0.5))).sum(1) - _log_gamma(total + 1).sum(1)
         counts = total
