@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolscope.functions.names import short_hostname
@@ -102,32 +102,38 @@ def vm_storage_monthly_bill(chargeback_fact: DataFrame, host_dim: DataFrame, sto
 
     The VMs of a host on a day are those of the newest placement collection before the
     day's end, or of the first collection for days before it.  They share the host's storage
-    as in ``vm_storage_showback``; storage of hosts without VMs goes to a NULL name.  The
-    fact is summed per host and collection before it meets the VMs."""
+    as in ``vm_storage_showback``; storage of hosts without VMs goes to a NULL name.
+
+    The fact is summed per host and collection before it meets the VMs.  Fact and placement
+    log are each shuffled first by a key that their next steps share."""
     # One element per collection, not per row.
     collections = vm_placement_log.agg(F.collect_set("collected_at")).scalar()
-    days = date_dim.withColumn("__collections", collections)
     day_end = (F.unix_date("day").cast("bigint") + 1) * F.lit(MICROS_PER_DAY)
     before = F.filter("__collections", lambda c: F.unix_micros(c) < day_end)
-    days = days.select("date_tk", "day", F.coalesce(F.array_max(before), F.array_min("__collections"))
-                       .alias("collected_at"))
+    days = (date_dim.withColumn("__collections", collections)
+            .select("date_tk", F.trunc("day", "month").alias("month"),
+                    F.coalesce(F.array_max(before), F.array_min("__collections")).alias("collected_at")))
     place = ["collected_at", "host_key"]
-    charged = (_charged_days(chargeback_fact, storage_dim, days.select("date_tk", "day"))
-               .groupBy("date_tk", "month", "host_tk").agg(*_megabytes("provisioned_mb", "used_mb"))
-               .join(days.select("date_tk", "collected_at"), "date_tk")
+    period = ["host_tk", "month", "collected_at"]
+    charged = (chargeback_fact.join(days, "date_tk").join(storage_dim.select("storage_tk"), "storage_tk")
+               .repartition(*period).distinct()
+               .groupBy(*period).agg(*_megabytes("provisioned_mb", "used_mb"))
                .join(host_dim.select("host_tk", host_key("host_name").alias("host_key")), "host_tk", "left")
                .groupBy("month", *place).agg(*_megabytes("provisioned_mb", "used_mb")))
-    vms = (vm_places(vm_placement_log)
-           .select("vm_name", "collected_at", "place.host_key", F.lower("vm_name").alias("__vm"))
+    on_host = Window.partitionBy(*place)
+    # The bill asks for a VM's host, not for its cluster.
+    log = vm_placement_log.withColumns({"cluster_name": F.lit(None).cast("string"), "__vm": F.lower("vm_name")})
+    vms = (vm_places(log, "__vm")
+           .select("__vm", "vm_name", "collected_at", "place.host_key")
            .where(F.col("host_key").isNotNull())
            .join(_vm_weights(vm_storage), "__vm", "left")
-           .select(*place, "vm_name", F.coalesce("__weight", F.lit(0.0)).alias("__weight")))
-    per_host = vms.groupBy(*place).agg(F.sum("__weight").alias("__all"), F.count(F.lit(1)).alias("__vms"))
+           .select(*place, "vm_name", F.coalesce("__weight", F.lit(0.0)).alias("__weight"))
+           .withColumns({"__all": F.sum("__weight").over(on_host), "__vms": F.count(F.lit(1)).over(on_host)}))
 
     def part(column: str) -> Column:
         return F.sum(F.coalesce(F.col(column).cast("double"), F.lit(0.0)) / F.lit(float(MB_PER_TB)) * _vm_share())
 
-    return (charged.join(per_host, place, "left").join(vms, place, "left").groupBy("month", "vm_name")
+    return (charged.join(vms, place, "left").groupBy("month", "vm_name")
             .agg(part("provisioned_mb").alias("allocated_tb_days"), part("used_mb").alias("used_tb_days")))
 
 

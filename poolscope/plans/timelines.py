@@ -96,10 +96,14 @@ def simultaneous_shortfalls(capacity_feed: DataFrame) -> DataFrame:
         F.array_min(sums).alias("lowest_gb"))
 
 
-def vm_places(vm_placement_log: DataFrame) -> DataFrame:
-    """One place (host_key, cluster_name) per VM and collection."""
-    place = F.min(F.struct(host_key("host_name").alias("host_key"), "cluster_name")).alias("place")
-    return vm_placement_log.groupBy("vm_name", "collected_at").agg(place)
+def vm_places(vm_placement_log: DataFrame, vm: str = "vm_name") -> DataFrame:
+    """One place (host_key, cluster_name) per VM and collection.
+
+    The log is shuffled by ``vm``, a column that the VM's name decides, so that later steps
+    over that column need no further shuffle."""
+    place = F.min(F.struct("host_key", "cluster_name")).alias("place")
+    return (vm_placement_log.withColumn("host_key", host_key("host_name")).repartition(vm)
+            .groupBy(*dict.fromkeys([vm, "vm_name"]), "collected_at").agg(place))
 
 
 def vm_placement_history(vm_placement_log: DataFrame) -> DataFrame:

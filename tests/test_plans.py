@@ -58,3 +58,9 @@ def test_days_are_chosen_before_the_distinct(spark, roots, name):
     fact = next(k for k, line in enumerate(tree) if "loaded_at" in line and "Relation" in line)
     above = [line for line in reversed(tree[:fact]) if "Join LeftSemi" in line or "Aggregate" in line]
     assert "Join LeftSemi" in above[0]
+
+
+def test_vm_bill_works_out_the_places_once(spark, roots):
+    df = datasets.vm_storage_monthly_bill(spark, roots["sf0.001"])
+    tree = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert len([line for line in tree if "Aggregate" in line and "min(struct(" in line]) == 1
