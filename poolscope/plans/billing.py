@@ -16,6 +16,7 @@ from poolscope.plans.storage import host_storage, latest_facts
 from poolscope.plans.timelines import host_key, vm_places
 
 MICROS_PER_DAY = 86400 * 1_000_000
+BITS = 64  # of a bigint, one per placement collection
 
 
 def _charged_days(chargeback_fact: DataFrame, storage_dim: DataFrame, date_dim: DataFrame) -> DataFrame:
@@ -104,37 +105,57 @@ def vm_storage_monthly_bill(chargeback_fact: DataFrame, host_dim: DataFrame, sto
     day's end, or of the first collection for days before it.  They share the host's storage
     as in ``vm_storage_showback``; storage of hosts without VMs goes to a NULL name.
 
-    The fact is summed per host and collection before it meets the VMs.  Fact and placement
-    log are each shuffled first by a key that their next steps share."""
+    The fact is summed per host and collection before it meets the VMs.  A VM mostly stays
+    where it is, so it travels to its host as one row per stay, with one bit per collection."""
     # One element per collection, not per row.
-    collections = vm_placement_log.agg(F.collect_set("collected_at")).scalar()
+    collections = vm_placement_log.select("collected_at").distinct().agg(F.collect_set("collected_at")).scalar()
     day_end = (F.unix_date("day").cast("bigint") + 1) * F.lit(MICROS_PER_DAY)
     before = F.filter("__collections", lambda c: F.unix_micros(c) < day_end)
     days = (date_dim.withColumn("__collections", collections)
             .select("date_tk", F.trunc("day", "month").alias("month"),
                     F.coalesce(F.array_max(before), F.array_min("__collections")).alias("collected_at")))
-    place = ["collected_at", "host_key"]
+    # The collections that decide some day, at most one row per day of the calendar.
+    number = F.row_number().over(Window.orderBy("collected_at"))
+    deciding = F.broadcast(days.select("collected_at").distinct().where(F.col("collected_at").isNotNull())
+                           .withColumn("__number", number)
+                           .select("collected_at", F.floor(F.col("__number") / BITS).alias("__block"),
+                                   F.expr(f"shiftleft(1L, __number % {BITS})").alias("__bit")))
+    host = ["host_key", "__block"]
+    place = ["month", "collected_at", *host]
+
+    def terabytes(column: str) -> Column:
+        return F.coalesce(F.col(column).cast("double"), F.lit(0.0)) / F.lit(float(MB_PER_TB))
+
     period = ["host_tk", "month", "collected_at"]
     charged = (chargeback_fact.join(days, "date_tk").join(storage_dim.select("storage_tk"), "storage_tk")
                .repartition(*period).distinct()
                .groupBy(*period).agg(*_megabytes("provisioned_mb", "used_mb"))
                .join(host_dim.select("host_tk", host_key("host_name").alias("host_key")), "host_tk", "left")
-               .groupBy("month", *place).agg(*_megabytes("provisioned_mb", "used_mb")))
-    on_host = Window.partitionBy(*place)
-    # The bill asks for a VM's host, not for its cluster.
-    log = vm_placement_log.withColumns({"cluster_name": F.lit(None).cast("string"), "__vm": F.lower("vm_name")})
-    vms = (vm_places(log, "__vm")
-           .select("__vm", "vm_name", "collected_at", "place.host_key")
-           .where(F.col("host_key").isNotNull())
-           .join(_vm_weights(vm_storage), "__vm", "left")
-           .select(*place, "vm_name", F.coalesce("__weight", F.lit(0.0)).alias("__weight"))
-           .withColumns({"__all": F.sum("__weight").over(on_host), "__vms": F.count(F.lit(1)).over(on_host)}))
-
-    def part(column: str) -> Column:
-        return F.sum(F.coalesce(F.col(column).cast("double"), F.lit(0.0)) / F.lit(float(MB_PER_TB)) * _vm_share())
-
-    return (charged.join(vms, place, "left").groupBy("month", "vm_name")
-            .agg(part("provisioned_mb").alias("allocated_tb_days"), part("used_mb").alias("used_tb_days")))
+               .groupBy("month", "collected_at", "host_key").agg(*_megabytes("provisioned_mb", "used_mb"))
+               .join(deciding, "collected_at", "left")
+               .select(*place, "__bit", F.xxhash64(*place).alias("__hash"), terabytes("provisioned_mb").alias("__allocated"),
+                       terabytes("used_mb").alias("__used"))
+               .repartition(*host))
+    # The bill asks for a VM's host, not for its cluster.  Hashes come before names in the
+    # keys because numbers sort faster.
+    log = (vm_placement_log.join(deciding, "collected_at", "left_semi")
+           .withColumns({"cluster_name": F.lit(None).cast("string"), "__hash": F.xxhash64("vm_name")}))
+    stays = (vm_places(log, "__hash").where(F.col("place.host_key").isNotNull()).join(deciding, "collected_at")
+             .groupBy("__hash", "vm_name", F.col("place.host_key").alias("host_key"), "__block")
+             .agg(F.bit_or("__bit").alias("__seen"))
+             .withColumn("__vm", F.lower("vm_name")).join(_vm_weights(vm_storage), "__vm", "left")
+             .select(*host, "__seen", "vm_name", F.coalesce("__weight", F.lit(0.0)).alias("__weight"))
+             .repartition(*host))
+    there = F.col("__seen").bitwiseAND(F.col("__bit")) != 0
+    on_host = Window.partitionBy("__hash", *place)
+    shared = (charged.alias("c").join(stays.alias("s"), [F.col(f"c.{k}") == F.col(f"s.{k}") for k in host] + [there], "left")
+              .select("c.*", "vm_name", "__seen", "__weight")
+              .withColumns({"__all": F.sum("__weight").over(on_host),
+                            "__vms": F.nullif(F.count("__seen").over(on_host), F.lit(0))}))
+
+    return (shared.groupBy("month", "vm_name")
+            .agg(F.sum(F.col("__allocated") * _vm_share()).alias("allocated_tb_days"),
+                 F.sum(F.col("__used") * _vm_share()).alias("used_tb_days")))
 
 
 def vm_storage_showback(vm_inventory: DataFrame, vm_storage: DataFrame, chargeback_fact: DataFrame,

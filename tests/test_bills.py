@@ -39,6 +39,27 @@ def test_bill_follows_a_vm_to_its_new_host(spark):
         == {("moves", 14.0, 7.0), ("stays", 10.0, 5.0), (None, 24.0, 12.0)}
 
 
+def test_bill_over_more_collections_than_a_bigint_has_bits(spark):
+    first = dt.date(2025, 1, 1)
+    days = [first + dt.timedelta(days=k) for k in range(150)]
+    hosts_of = {"stays": lambda k: 1, "moves": lambda k: 1 + k % 2, "late": lambda k: 2 if k >= 100 else None}
+    seen = [(vm, f"h{at(k)}", "c", dt.datetime(d.year, d.month, d.day, 4))
+            for vm, at in hosts_of.items() for k, d in enumerate(days) if at(k)]
+    fact, hosts, arrays, calendar, log, amounts = tables(
+        spark, chargeback_fact=[(h, 1, k, 1, h * TB, None, dt.datetime(2025, 7, 1)) for h in (1, 2) for k in range(150)],
+        host_dim=[(1, "h1"), (2, "h2")], storage_dim=[(1, "a", None, "NAS", None, None)],
+        date_dim=[(k, d, 0) for k, d in enumerate(days)], vm_placement_log=seen, vm_storage=[("stays", None)])
+    expected = {}
+    for k, d in enumerate(days):
+        for host in (1, 2):
+            there = [vm for vm, at in hosts_of.items() if at(k) == host] or [None]
+            for vm in there:
+                key = d.replace(day=1), vm
+                expected[key] = expected.get(key, 0) + host / len(there)
+    rows = billing.vm_storage_monthly_bill(fact, hosts, arrays, calendar, log, amounts).collect()
+    assert {(r["month"], r["vm_name"]): r["allocated_tb_days"] for r in rows} == expected
+
+
 def test_largest_needs_take_the_largest_offers(spark):
     def cluster(name, gb, datacenter="dc"):
         return (name, None, str(gb * 1024 ** 3), None, None, datacenter, dt.datetime(2025, 3, 1))

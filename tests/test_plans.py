@@ -64,3 +64,11 @@ def test_vm_bill_works_out_the_places_once(spark, roots):
     df = datasets.vm_storage_monthly_bill(spark, roots["sf0.001"])
     tree = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
     assert len([line for line in tree if "Aggregate" in line and "min(struct(" in line]) == 1
+
+
+def test_vm_bill_sends_stays_to_the_hosts(spark, roots):
+    df = datasets.vm_storage_monthly_bill(spark, roots["sf0.001"])
+    tree = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    stays = next((k for k, line in enumerate(tree) if "Aggregate" in line and "bit_or(" in line), 0)
+    to_hosts = [line for line in tree[:stays] if "RepartitionByExpression [host_key" in line]
+    assert len(to_hosts) == 2  # the charges and the stays, each before they meet
